@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may hold to be broadcast to every executor. Dimension tables
+# hold one row per symbol or resolution, far below this.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken at once (one small job over the side itself), so the
+    decision rests on the actual size. Larger sides are returned unmarked and
+    joined by shuffle, where adaptive execution still splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
