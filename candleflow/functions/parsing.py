@@ -20,7 +20,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # Landing file names: <symbol>_<request end>_<last candle time>.csv. The symbol
 # is everything before the last two underscore parts and may contain "_".
-FILE_NAME_PATTERN = r"^(.+)_([0-9]+)_([0-9]+)\.csv$"
+FILE_NAME_PATTERN = r"^(.+)_([0-9]+)_([0-9]+)\.csv\z"
 
 # Largest epoch second accepted for a candle time (ten digits).
 MAX_EPOCH_SECONDS = 9_999_999_999

@@ -144,3 +144,32 @@ __all__ = [
     "one_minute_series", "transform_landing_batch", "transformed_csv_export",
     "end_to_end_facts", "dash_symbol",
 ]
+
+
+def _distinct_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = cleaning.clean_candles(_lines(spark, tables_dir))
+    return clean.select("symbol", "timestamp").distinct()
+
+
+def detect_gaps(spark: SparkSession, tables_dir: str, step: int = 60) -> DataFrame:
+    """Missing minutes in each symbol's clean one-minute series."""
+    from candleflow.operators.gaps import detect_gaps as gaps
+
+    return gaps(_distinct_times(spark, tables_dir), step)
+
+
+def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's one-minute series completed with flat candles at the previous close."""
+    from candleflow.operators.gaps import fill_gaps as fill
+
+    series = resample.one_version_per_minute(cleaning.clean_candles(_lines(spark, tables_dir)))
+    return fill(series).select(
+        "symbol", "timestamp", "open", "high", "low", "close", "volume", "is_filled"
+    )
+
+
+def gap_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present and missing minutes and the longest gap per symbol and UTC day."""
+    from candleflow.operators.gaps import daily_completeness
+
+    return daily_completeness(_distinct_times(spark, tables_dir))

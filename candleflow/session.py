@@ -41,3 +41,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions handed to ``applyInPandas`` and friends are pickled by value, so
+    executors need only PySpark, pandas and NumPy. Deployments that install the
+    package on every node (or pass it with ``--py-files``) lose nothing.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    pkg = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(pkg)
+    except ValueError:
+        pass
