@@ -120,3 +120,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[f"`{f.name}`" for f in schema.fields])
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch.
+
+    File streams watch folders; a table stored as one file is watched through
+    a glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
