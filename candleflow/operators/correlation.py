@@ -84,7 +84,7 @@ def return_correlation(returns: DataFrame, min_days: int = 30, block: int = 64)
         F.greatest("_blk", "_other").alias("_bj"),
     )
 
-    def per_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = key
         out = _pairs_of_block(pdf, min_days)
         if bi != bj and len(out):
