@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import year_month
 from candleflow.operators.joins import broadcast_if_small
+from candleflow.session import checkpoint_root
 
 FACT_VALUES = ["open", "high", "low", "close", "volume"]
 
@@ -38,10 +39,14 @@ def new_members(values: DataFrame, dim: DataFrame, key: str) -> DataFrame:
         .join(known, key, "left_anti")
     )
     order = Window.orderBy(F.col(key))
-    return fresh.select(
+    numbered = fresh.select(
         (F.lit(base) + F.row_number().over(order)).cast("bigint").alias("id"),
         key,
     )
+    # The members are few; a reliable checkpoint (in spark.checkpoint.dir)
+    # computes them once and lets the size check and the key joins reuse them.
+    checkpoint_root(values.sparkSession)
+    return numbered.checkpoint(eager=True)
 
 
 def member_ids(dim: DataFrame, new: DataFrame, key: str) -> DataFrame:
