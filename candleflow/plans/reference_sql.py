@@ -392,3 +392,17 @@ BY_QUERY = {
     "enforce_constraints": ENFORCE_CONSTRAINTS,
     "month_partitioned_facts": MONTH_PARTITIONED_FACTS,
 }
+
+LATE_FILES = r"""
+WITH f AS (
+  SELECT file_name, regexp_extract(file_name, '^(.+)_([0-9]+)_([0-9]+)\.csv$', 1) AS symbol,
+         TRY_CAST(regexp_extract(file_name, '^(.+)_([0-9]+)_([0-9]+)\.csv$', 3) AS BIGINT) AS name_max_t,
+         modified_at
+  FROM landing_files WHERE regexp_full_match(file_name, '(.+)_([0-9]+)_([0-9]+)\.csv')
+)
+SELECT a.file_name, a.symbol, a.name_max_t, a.modified_at, count(*) AS newer
+FROM f a JOIN f b ON a.symbol = b.symbol AND b.name_max_t > a.name_max_t AND b.modified_at < a.modified_at
+GROUP BY a.file_name, a.symbol, a.name_max_t, a.modified_at
+"""
+
+BY_QUERY["late_files"] = LATE_FILES

@@ -285,3 +285,73 @@ def test_correlation_matches_pandas(spark):
                 assert row.correlation is None
             else:
                 assert row.correlation == pytest.approx(both[a].corr(both[b]), rel=1e-9)
+
+
+def test_late_files_match_brute_force(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(5)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for sym in ["X-A", "X-B"]:
+        for i in range(120):
+            # Mostly in order; some files re-fetched days later, some ties in arrival time.
+            maxt = 1704067200 + i * 3600
+            delay = int(rng.choice([0, 0, 0, 3600, 86400 * 3])) + int(rng.integers(0, 600))
+            mod = base + dt.timedelta(seconds=i * 3600 + delay)
+            rows.append((f"{sym}_{maxt + 60}_{maxt}.csv", 100, mod))
+    rows.append(("X-A_1_1704067200.csv", 100, base + dt.timedelta(days=9)))  # an old file arriving late
+    listing = spark.createDataFrame(rows, "file_name string, size_bytes bigint, modified_at timestamp")
+    got = {r.file_name: r.newer for r in file_ops.late_files(listing).collect()}
+    parsed = [(n, n.rsplit("_", 2)[0], int(n.rsplit("_", 1)[1][:-4]), m) for n, _, m in rows]
+    want = {}
+    for name, sym, t, m in parsed:
+        k = sum(1 for _, s2, t2, m2 in parsed if s2 == sym and t2 > t and m2 < m)
+        if k:
+            want[name] = k
+    assert got == want
+
+
+def test_calendar_fixture_rows(spark):
+    from candleflow.plans.calendar import calendar_range
+
+    cal = calendar_range(spark, 1667260860, 1698796801)
+    assert cal.count() == 525_600 and len(cal.columns) == 33
+    want = {
+        1667260860: ("1st", 2, 1, "2022-W44-2", "2022-10-31", "2022-12-31"),
+        1672531200: ("1st", 7, 1, "2022-W52-7", "2022-12-26", "2023-03-31"),
+        1676160000: ("12th", 7, 2, "2023-W06-7", "2023-02-06", "2023-03-31"),
+        1698796800: ("1st", 3, 1, "2023-W44-3", "2023-10-30", "2023-12-31"),
+    }
+    rows = cal.where(F.col("timestamp").isin(list(want))).collect()
+    for r in rows:
+        got = (r.day_suffix, r.day_of_week, r.week_of_month, r.week_of_year_iso,
+               str(r.first_day_of_week), str(r.last_day_of_quarter))
+        assert got == want[r.timestamp]
+    first = cal.orderBy("date_dim_id").first()
+    assert (first.date_dim_id, first.timestamp, first.mmddyyyy) == (1, 1667260860, "11012022")
+
+
+def test_fetch_isolates_failures(spark):
+    from candleflow.operators.fetch import fetch
+
+    def factory():
+        # A fake provider made up for the test: one symbol fails, one has no data.
+        def call(symbol, resolution, start, end):
+            if symbol == "BAD:X":
+                raise ConnectionError("refused")
+            if symbol == "EMPTY:X":
+                return {"s": "no_data"}
+            return {"s": "ok", "t": [start], "o": [1.0], "h": [2.0], "l": [0.5], "c": [1.5], "v": [3.0]}
+        return call
+
+    reqs = spark.createDataFrame(
+        [("OK:X", "1", 60, 600), ("BAD:X", "1", 60, 600), ("EMPTY:X", "1", 60, 600)],
+        "symbol string, resolution string, range_from bigint, range_to bigint",
+    )
+    answers = {r.symbol: r for r in fetch(reqs, factory, parallelism=2).collect()}
+    assert answers["OK:X"].s == "ok" and answers["OK:X"].t == [60]
+    assert answers["BAD:X"].s is None and "refused" in answers["BAD:X"].error
+    assert answers["EMPTY:X"].s == "no_data"
+    led = {r.symbol: r.range_to for r in payloads.ledger_rows(fetch(reqs, factory, 2)).collect()}
+    assert led == {"OK:X": 60, "EMPTY:X": 600}
