@@ -28,30 +28,59 @@ MAX_EPOCH_SECONDS = 9_999_999_999
 INF = float("inf")
 
 
+# The white space removed around values: space, tab, newline, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_spaces(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
-def parse_number(col: Column, drop_commas: bool = False) -> Column:
-    """Text to DOUBLE; NULL for NULL, empty, unreadable, NaN or infinite values."""
-    text = F.regexp_replace(col, ",", "") if drop_commas else col
-    text = strip_spaces(text)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+def number_text(col: Column, drop_commas: bool = False) -> Column:
+    """Text of a number: without thousands separators (optionally) and white space."""
+    return strip_spaces(F.replace(col, F.lit(","), F.lit("")) if drop_commas else col)
+
+
+def epoch_text(col: Column) -> Column:
+    """Text of a candle time without one trailing ``*`` and then one trailing ``.0``."""
+    return F.regexp_replace(F.regexp_replace(strip_spaces(col), r"\*$", ""), r"\.0$", "")
+
+
+def number_or_null(text: Column) -> Column:
+    """DOUBLE of a decimal or scientific number text, else NULL (may be infinite)."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) != F.lit(INF), value)
 
 
+def integer_or_null(text: Column) -> Column:
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+
+
+def epoch_in_range(value: Column) -> Column:
+    return F.when((value >= 0) & (value <= MAX_EPOCH_SECONDS), value)
+
+
+def parse_number(col: Column, drop_commas: bool = False) -> Column:
+    """Text to DOUBLE; NULL for NULL, empty, unreadable, NaN or infinite values.
+
+    A single expression for one-off use; bulk parsing stages the same steps
+    (see ``operators.cleaning.parse_lines``) so each runs once per value.
+    """
+    return finite_or_null(number_or_null(number_text(col, drop_commas)))
+
+
 def parse_epoch_seconds(col: Column) -> Column:
     """Candle time text to BIGINT epoch seconds, NULL when not valid.
 
     One trailing ``*`` and then one trailing ``.0`` are removed, as some
     providers write them; the rest must be an integer in [0, 9999999999].
     """
-    text = strip_spaces(col)
-    text = F.regexp_replace(text, r"\*$", "")
-    text = F.regexp_replace(text, r"\.0$", "")
-    value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-    return F.when((value >= 0) & (value <= MAX_EPOCH_SECONDS), value)
+    return epoch_in_range(integer_or_null(epoch_text(col)))
 
 
 def file_name_valid(name: Column) -> Column:

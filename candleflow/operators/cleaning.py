@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions.parsing import (
+    FILE_NAME_PATTERN,
+    epoch_in_range,
+    epoch_text,
     file_name_valid,
-    parse_epoch_seconds,
-    parse_number,
+    finite_or_null,
+    integer_or_null,
+    number_or_null,
+    number_text,
     symbol_from_file_name,
 )
 
@@ -29,29 +34,51 @@ REASONS = ["bad_name", "bad_price", "bad_time", "bad_volume"]
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add typed candle columns and ``reason`` (NULL for a good line) to landing lines.
 
-    Expects ``file_name`` and the text columns ``o, h, l, c, t, v``.
+    Expects ``file_name`` and the text columns ``o, h, l, c, t, v``. The steps
+    are separate projections (text, number, range check, reason) so that
+    every regular expression runs once per value: a later step refers to an
+    earlier column more than once, which keeps the optimizer from inlining it.
     """
-    name_ok = file_name_valid(F.col("file_name"))
-    parsed = lines.withColumns({
-        "symbol": symbol_from_file_name(F.col("file_name")),
-        "open": parse_number(F.col("o"), drop_commas=True),
-        "high": parse_number(F.col("h"), drop_commas=True),
-        "low": parse_number(F.col("l"), drop_commas=True),
-        "close": parse_number(F.col("c"), drop_commas=True),
-        "timestamp": parse_epoch_seconds(F.col("t")),
-        "volume": parse_number(F.col("v")),
+    name = F.col("file_name")
+    prices = {"o": "open", "h": "high", "l": "low", "c": "close"}
+    texts = lines.withColumns({
+        "_name_ok": file_name_valid(name),
+        "_sym": F.regexp_extract(name, FILE_NAME_PATTERN, 1),
+        **{f"_{k}": number_text(F.col(k), drop_commas=True) for k in prices},
+        "_v": number_text(F.col("v")),
+        "_t": epoch_text(F.col("t")),
+    })
+    numbers = texts.withColumns({
+        **{f"_{k}n": number_or_null(F.col(f"_{k}")) for k in prices},
+        "_vn": number_or_null(F.col("_v")),
+        "_tn": integer_or_null(F.col("_t")),
     })
     prices_ok = (
         F.col("open").isNotNull() & F.col("high").isNotNull()
         & F.col("low").isNotNull() & F.col("close").isNotNull()
     )
+    typed = {
+        "symbol": F.when(F.col("_name_ok"), F.col("_sym")),
+        **{col: finite_or_null(F.col(f"_{k}n")) for k, col in prices.items()},
+        "timestamp": epoch_in_range(F.col("_tn")),
+        "volume": finite_or_null(F.col("_vn")),
+    }
     reason = (
-        F.when(~name_ok, F.lit("bad_name"))
+        F.when(~F.col("_name_ok"), F.lit("bad_name"))
         .when(~prices_ok, F.lit("bad_price"))
         .when(F.col("timestamp").isNull(), F.lit("bad_time"))
         .when(F.col("volume").isNull(), F.lit("bad_volume"))
     )
-    return parsed.withColumn("reason", reason)
+    temp = ["_name_ok", "_sym", "_v", "_t", "_vn", "_tn"]
+    temp += [f"_{k}" for k in prices] + [f"_{k}n" for k in prices]
+    with_types = numbers.withColumns(typed)
+    # The final columns come out of a one-row generator. A later filter on
+    # them (such as "reason IS NULL") then stays above it instead of being
+    # pushed down and re-evaluating every parse expression inside the filter.
+    keep = [c for c in lines.columns]
+    return with_types.select(
+        *keep, F.inline(F.array(F.struct(*typed.keys(), reason.alias("reason"))))
+    )
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

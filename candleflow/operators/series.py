@@ -154,6 +154,7 @@ def exponential_scan(
     ship_code()
     c = _chunked(df, order, chunk)
     decay = 1.0 - alpha
+    group_cols = [*keys, CHUNK]
     local_fields = [
         T.StructField("_pos", T.LongType()),
         T.StructField("_n", T.LongType()),
@@ -161,19 +162,57 @@ def exponential_scan(
         *[T.StructField(f"_x0_{v}", T.DoubleType()) for v in values],
     ]
     local_schema = T.StructType(list(c.schema.fields) + local_fields)
+    out_cols = [f.name for f in local_schema.fields]
 
-    def smooth_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        pdf["_pos"] = np.arange(1, n + 1, dtype="int64")
-        pdf["_n"] = np.int64(n)
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Rows are sorted by (series, day, order); smooth every chunk from zero.
+        pdf = pdf.reset_index(drop=True)
+        starts = np.ones(len(pdf), dtype=bool)
+        if len(pdf) > 1:
+            same = np.ones(len(pdf) - 1, dtype=bool)
+            for g in group_cols:
+                col = pdf[g].to_numpy()
+                same &= (col[1:] == col[:-1]) | (pd.isna(col[1:]) & pd.isna(col[:-1]))
+            starts[1:] = ~same
+        gid = np.cumsum(starts) - 1
+        grouped = pdf.groupby(gid, sort=False)
+        pos = grouped.cumcount().to_numpy(dtype="int64") + 1
+        pdf["_pos"] = pos
+        pdf["_n"] = grouped[group_cols[0]].transform("size").to_numpy(dtype="int64")
+        weight = decay ** pos
         for v in values:
-            x = pdf[v].to_numpy(dtype=float)
-            pdf[f"_z_{v}"] = ewm_zero_start(x, alpha)
-            pdf[f"_x0_{v}"] = x[0] if n else np.nan
-        return pdf
+            x = pdf[v].astype(float)
+            seeded = x.groupby(gid).ewm(alpha=alpha, adjust=False).mean()
+            seeded = seeded.reset_index(level=0, drop=True).sort_index().to_numpy()
+            first = x.groupby(gid).transform("first").to_numpy()
+            # A zero-started smoothing is the first-seeded one minus the decayed seed.
+            pdf[f"_z_{v}"] = seeded - weight * first
+            pdf[f"_x0_{v}"] = first
+        return pdf[out_cols]
 
-    local = c.groupBy(*keys, CHUNK).applyInPandas(smooth_chunk, local_schema)
+    def smooth_partition(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            last = pdf.iloc[-1]
+            tail = np.ones(len(pdf), dtype=bool)
+            for g in group_cols:
+                tail &= (pdf[g] == last[g]).to_numpy()
+            # The last chunk of a batch may continue in the next batch.
+            carry = pdf[tail]
+            if (~tail).any():
+                yield smooth(pdf[~tail])
+        if carry is not None and len(carry):
+            yield smooth(carry)
+
+    local = (
+        c.repartition(*group_cols)
+        .sortWithinPartitions(*group_cols, order)
+        .mapInPandas(smooth_partition, local_schema)
+    )
 
     summary = local.where(F.col("_pos") == F.col("_n")).select(
         *keys, CHUNK, "_n",

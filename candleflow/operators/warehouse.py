@@ -114,10 +114,19 @@ def key_rows(
     rows: DataFrame,
     dim_symbols: DataFrame,
     dim_resolutions: DataFrame,
+    members: DataFrame | None = None,
 ) -> DataFrame:
-    """Key transformed rows directly (no staging): members from the rows themselves."""
-    new_sym = new_members(rows, dim_symbols, "symbol")
-    new_res = new_members(rows, dim_resolutions, "resolution")
+    """Key transformed rows directly (no staging): members from the rows themselves.
+
+    ``members`` may give the (symbol, resolution) pairs of ``rows`` more cheaply
+    than ``rows`` itself; they are reduced to distinct pairs in one pass and
+    checkpointed, and both dimensions are refreshed from that small table.
+    """
+    checkpoint_root(rows.sparkSession)
+    pairs = (members if members is not None else rows).select("symbol", "resolution")
+    pairs = pairs.distinct().checkpoint(eager=True)
+    new_sym = new_members(pairs, dim_symbols, "symbol")
+    new_res = new_members(pairs, dim_resolutions, "resolution")
     keyed = attach_keys(
         rows,
         member_ids(dim_symbols, new_sym, "symbol"),

@@ -125,11 +125,18 @@ def transformed_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def end_to_end_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines straight to keyed one- and five-minute facts in one run."""
-    rows = transform_landing_batch(spark, tables_dir)
+    clean = cleaning.clean_candles(_lines(spark, tables_dir))
+    rows = resample.staged_rows(clean)
+    # Every symbol with a clean candle has rows at both resolutions.
+    symbols = clean.select("symbol")
+    members = symbols.withColumn("resolution", F.lit("1min")).unionByName(
+        symbols.withColumn("resolution", F.lit("5min"))
+    )
     keyed = warehouse.key_rows(
         rows,
         read_table(spark, tables_dir, "dim_symbols"),
         read_table(spark, tables_dir, "dim_resolutions"),
+        members,
     )
     return keyed.select(
         "symbol_id", "resolution_id", "timestamp", "open", "high", "low", "close", "volume",

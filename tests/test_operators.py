@@ -355,3 +355,17 @@ def test_fetch_isolates_failures(spark):
     assert answers["EMPTY:X"].s == "no_data"
     led = {r.symbol: r.range_to for r in payloads.ledger_rows(fetch(reqs, factory, 2)).collect()}
     assert led == {"OK:X": 60, "EMPTY:X": 600}
+
+
+def test_ema_chunks_spanning_arrow_batches(spark):
+    closes = [float(x) for x in np.round(50 + np.sin(np.arange(200) / 7) * 5, 3)]
+    s = _series(spark, closes, step=60).unionByName(_series(spark, closes[::-1], step=60, symbol="DEMO-BBB"))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.symbol, r.timestamp): r.ema for r in indicators.ema(s, 9).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    for sym, series in [("DEMO-AAA", closes), ("DEMO-BBB", closes[::-1])]:
+        _, want, _ = _brute(series, 9)
+        assert [got[(sym, 1667260800 + i * 60)] for i in range(len(series))] == pytest.approx(want)
