@@ -406,3 +406,484 @@ GROUP BY a.file_name, a.symbol, a.name_max_t, a.modified_at
 """
 
 BY_QUERY["late_files"] = LATE_FILES
+
+# Warehouse series: facts with both keys resolved and all prices present; the
+# smallest fact id per (symbol, resolution, timestamp).
+FACT_SERIES_CTE = """
+named AS (
+  SELECT f.id, f.open, f.high, f.low, f.close, f.volume, f.timestamp, s.symbol, r.resolution
+  FROM fact_candles f
+  JOIN dim_symbols s ON s.id = f.symbol_id
+  JOIN dim_resolutions r ON r.id = f.resolution_id
+  WHERE f.open IS NOT NULL AND NOT isnan(f.open) AND f.high IS NOT NULL AND NOT isnan(f.high)
+    AND f.low IS NOT NULL AND NOT isnan(f.low) AND f.close IS NOT NULL AND NOT isnan(f.close)
+),
+ranked_facts AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, resolution, timestamp ORDER BY id) AS rn,
+         count(*) OVER (PARTITION BY symbol, resolution, timestamp) AS copies
+  FROM named
+),
+series AS (
+  SELECT symbol, resolution, timestamp, id AS fact_id, open, high, low, close, volume, copies
+  FROM ranked_facts WHERE rn = 1
+)
+"""
+
+FACT_SERIES = f"""
+WITH {FACT_SERIES_CTE}
+SELECT * FROM series
+"""
+
+SMA = f"""
+WITH {FACT_SERIES_CTE}
+SELECT symbol, resolution, timestamp, close,
+  CASE WHEN count(*) OVER w = 20 THEN avg(close) OVER w END AS sma
+FROM series
+WINDOW w AS (PARTITION BY symbol, resolution ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+CANDLESTICK_PATTERNS = f"""
+WITH {FACT_SERIES_CTE},
+p AS (
+  SELECT *, lag(open) OVER w AS po, lag(close) OVER w AS pc,
+         abs(close - open) AS body, high - greatest(open, close) AS upper,
+         least(open, close) - low AS lower, high - low AS rng
+  FROM series WINDOW w AS (PARTITION BY symbol, resolution ORDER BY timestamp)
+),
+f AS (
+  SELECT symbol, resolution, timestamp,
+    coalesce(rng > 0 AND body <= 0.1 * rng, false) AS doji,
+    coalesce(body > 0 AND lower >= 2 * body AND upper <= body, false) AS hammer,
+    coalesce(body > 0 AND upper >= 2 * body AND lower <= body, false) AS shooting_star,
+    coalesce(pc < po AND close > open AND open < pc AND close > po, false) AS bullish_engulfing,
+    coalesce(pc > po AND close < open AND open > pc AND close < po, false) AS bearish_engulfing
+  FROM p
+)
+SELECT * FROM f WHERE doji OR hammer OR shooting_star OR bullish_engulfing OR bearish_engulfing
+"""
+
+SMA_CROSSOVER_SIGNALS = f"""
+WITH {FACT_SERIES_CTE},
+m AS (
+  SELECT symbol, resolution, timestamp, close,
+    CASE WHEN count(*) OVER ws = 20 THEN avg(close) OVER ws END AS short_sma,
+    CASE WHEN count(*) OVER wl = 50 THEN avg(close) OVER wl END AS long_sma
+  FROM series
+  WINDOW ws AS (PARTITION BY symbol, resolution ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         wl AS (PARTITION BY symbol, resolution ORDER BY timestamp ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+d AS (
+  SELECT *, short_sma - long_sma AS d,
+         lag(short_sma - long_sma) OVER (PARTITION BY symbol, resolution ORDER BY timestamp) AS pd
+  FROM m
+)
+SELECT symbol, resolution, timestamp,
+       CASE WHEN pd <= 0 AND d > 0 THEN 'golden' ELSE 'death' END AS signal,
+       close, short_sma, long_sma
+FROM d WHERE (pd <= 0 AND d > 0) OR (pd >= 0 AND d < 0)
+"""
+
+DAILY_RETURNS_CTE = """
+minutes AS (
+  SELECT symbol, timestamp, close, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day
+  FROM series WHERE resolution = '1min' AND close > 0
+),
+moves AS (
+  SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, day ORDER BY timestamp)) AS r FROM minutes
+),
+daily AS (
+  SELECT symbol, day, arg_max(close, timestamp) AS close,
+         sqrt(coalesce(sum(r * r), 0)) AS realized_vol, count(*) AS minutes
+  FROM moves GROUP BY symbol, day
+),
+returns AS (
+  SELECT a.symbol, a.day, a.close, ln(a.close / b.close) AS day_return, a.realized_vol, a.minutes
+  FROM daily a LEFT JOIN daily b ON a.symbol = b.symbol AND b.day = a.day - 1
+)
+"""
+
+DAILY_RETURNS_VOLATILITY = f"""
+WITH {FACT_SERIES_CTE}, {DAILY_RETURNS_CTE}
+SELECT * FROM returns
+"""
+
+RETURN_CORRELATION = f"""
+WITH {FACT_SERIES_CTE}, {DAILY_RETURNS_CTE},
+r AS (SELECT symbol, day, day_return FROM returns WHERE day_return IS NOT NULL),
+pairs AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.day_return AS x, b.day_return AS y
+  FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol
+)
+SELECT symbol_a, symbol_b, count(*) AS days,
+       CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL ELSE corr(x, y) END AS correlation
+FROM pairs GROUP BY symbol_a, symbol_b HAVING count(*) >= 30
+"""
+
+TOP_MOVERS_DAILY = f"""
+WITH {FACT_SERIES_CTE},
+d AS (
+  SELECT symbol, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day,
+         arg_min(open, timestamp) AS first_open, arg_max(close, timestamp) AS last_close
+  FROM series WHERE resolution = '1min' GROUP BY 1, 2
+),
+c AS (
+  SELECT *, (last_close - first_open) / first_open AS change FROM d WHERE first_open <> 0
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY abs(change) DESC, symbol) AS rank FROM c
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, symbol, first_open, last_close, change FROM r WHERE rank <= 10
+"""
+
+VWAP_DAILY = f"""
+WITH {FACT_SERIES_CTE},
+d AS (
+  SELECT symbol, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day,
+         sum((high + low + close) / 3 * volume) AS pv, sum(volume) AS volume, count(*) AS minutes
+  FROM series
+  WHERE resolution = '1min' AND volume IS NOT NULL AND NOT isnan(volume) AND volume >= 0
+  GROUP BY 1, 2
+)
+SELECT symbol, day, CASE WHEN volume <> 0 THEN pv / volume END AS vwap, volume, minutes FROM d
+"""
+
+PRICE_SPIKE_DETECTION = f"""
+WITH {FACT_SERIES_CTE},
+m AS (
+  SELECT symbol, timestamp,
+         ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY timestamp)) AS r
+  FROM series WHERE resolution = '1min' AND close > 0
+),
+t AS (SELECT symbol, median(abs(r)) AS typical FROM m WHERE r IS NOT NULL GROUP BY symbol)
+SELECT m.symbol, m.timestamp, m.r, t.typical, abs(m.r) / t.typical AS ratio
+FROM m JOIN t USING (symbol)
+WHERE m.r IS NOT NULL AND t.typical > 0 AND abs(m.r) > 10 * t.typical
+"""
+
+LATEST_CANDLES = f"""
+WITH {FACT_SERIES_CTE}
+SELECT symbol, resolution, max(timestamp) AS timestamp, arg_max(close, timestamp) AS close,
+       arg_max_null(volume, timestamp) AS volume, count(*) AS candles,
+       1767225600 - max(timestamp) AS lag_seconds
+FROM series GROUP BY symbol, resolution
+"""
+
+HISTORY_REPORT = """
+WITH f AS (
+  SELECT f.*, s.symbol, DATE '1970-01-01' + CAST(floor(f.timestamp / 86400) AS INTEGER) AS day
+  FROM fact_candles f JOIN dim_symbols s ON s.id = f.symbol_id
+  WHERE f.resolution_id IN (SELECT id FROM dim_resolutions WHERE resolution = '1min')
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY timestamp, id) AS rf,
+            row_number() OVER (PARTITION BY symbol, day ORDER BY timestamp DESC, id DESC) AS rl
+  FROM f
+)
+SELECT symbol, day, max(CASE WHEN rf = 1 THEN open END) AS open, max(high) AS high, min(low) AS low,
+       max(CASE WHEN rl = 1 THEN close END) AS close, sum(volume) AS volume, count(*) AS candles
+FROM r GROUP BY symbol, day
+"""
+
+CANDLE_RANGE_READ = """
+SELECT id, timestamp, open, high, low, close, volume FROM fact_candles
+WHERE symbol_id IN (SELECT id FROM dim_symbols WHERE symbol = 'ZEPHEX-VOLTUSDT')
+  AND resolution_id IN (SELECT id FROM dim_resolutions WHERE resolution = '1min')
+  AND timestamp >= 1388534400 AND timestamp < 1767225600
+"""
+
+KEY_INTEGRITY = """
+SELECT 'null_symbol_id' AS kind, id FROM fact_candles WHERE symbol_id IS NULL
+UNION ALL SELECT 'null_resolution_id', id FROM fact_candles WHERE resolution_id IS NULL
+UNION ALL SELECT 'orphan_symbol_id', id FROM fact_candles
+  WHERE symbol_id IS NOT NULL AND symbol_id NOT IN (SELECT id FROM dim_symbols WHERE id IS NOT NULL)
+UNION ALL SELECT 'orphan_resolution_id', id FROM fact_candles
+  WHERE resolution_id IS NOT NULL AND resolution_id NOT IN (SELECT id FROM dim_resolutions WHERE id IS NOT NULL)
+UNION ALL SELECT 'duplicate_candle', id FROM (
+  SELECT id, min(id) OVER (PARTITION BY symbol_id, resolution_id, timestamp) AS first FROM fact_candles
+) WHERE id > first
+"""
+
+STAGING_REPLAYS = """
+SELECT id, first_id, isloaded FROM (
+  SELECT id, isloaded, first_value(id) OVER (
+    PARTITION BY symbol, resolution, timestamp, open, high, low, close, volume
+    ORDER BY create_time IS NULL, create_time, id) AS first_id
+  FROM staged_candles
+) WHERE id <> first_id
+"""
+
+FACT_STAGING_RECONCILE = """
+WITH both_sides AS (
+  SELECT symbol, resolution, timestamp, open, high, low, close, volume, 1 AS d
+  FROM staged_candles WHERE isloaded = true
+  UNION ALL
+  SELECT s.symbol, r.resolution, f.timestamp, f.open, f.high, f.low, f.close, f.volume, -1 AS d
+  FROM fact_candles f
+  LEFT JOIN dim_symbols s ON s.id = f.symbol_id
+  LEFT JOIN dim_resolutions r ON r.id = f.resolution_id
+),
+diff AS (
+  SELECT symbol, resolution, timestamp, open, high, low, close, volume, sum(d) AS n
+  FROM both_sides GROUP BY ALL
+)
+SELECT CASE WHEN n > 0 THEN 'staging' ELSE 'fact' END AS side,
+       symbol, resolution, timestamp, open, high, low, close, volume, abs(n) AS rows
+FROM diff WHERE n <> 0
+"""
+
+# New dimension members: staged values missing from the dimension, numbered after its maximum id.
+DIM_SYMBOLS_REFRESH = """
+WITH fresh AS (
+  SELECT DISTINCT symbol FROM staged_candles
+  WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM dim_symbols WHERE symbol IS NOT NULL)
+)
+SELECT (SELECT coalesce(max(id), 0) FROM dim_symbols) + row_number() OVER (ORDER BY symbol) AS id, symbol
+FROM fresh
+"""
+
+DIM_RESOLUTIONS_REFRESH = """
+WITH fresh AS (
+  SELECT DISTINCT resolution FROM staged_candles
+  WHERE resolution IS NOT NULL
+    AND resolution NOT IN (SELECT resolution FROM dim_resolutions WHERE resolution IS NOT NULL)
+)
+SELECT (SELECT coalesce(max(id), 0) FROM dim_resolutions) + row_number() OVER (ORDER BY resolution) AS id,
+       resolution
+FROM fresh
+"""
+
+MEMBER_LOOKUP = """
+sym_new AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM dim_symbols) + row_number() OVER (ORDER BY symbol) AS id, symbol
+  FROM (SELECT DISTINCT symbol FROM keyed_input WHERE symbol IS NOT NULL
+        AND symbol NOT IN (SELECT symbol FROM dim_symbols WHERE symbol IS NOT NULL))
+),
+res_new AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM dim_resolutions) + row_number() OVER (ORDER BY resolution) AS id,
+         resolution
+  FROM (SELECT DISTINCT resolution FROM keyed_input WHERE resolution IS NOT NULL
+        AND resolution NOT IN (SELECT resolution FROM dim_resolutions WHERE resolution IS NOT NULL))
+),
+sym_ids AS (
+  SELECT symbol, min(id) AS id FROM dim_symbols WHERE symbol IS NOT NULL GROUP BY symbol
+  UNION ALL SELECT symbol, id FROM sym_new
+),
+res_ids AS (
+  SELECT resolution, min(id) AS id FROM dim_resolutions WHERE resolution IS NOT NULL GROUP BY resolution
+  UNION ALL SELECT resolution, id FROM res_new
+)
+"""
+
+WAREHOUSE_LOAD = f"""
+WITH keyed_input AS (SELECT * FROM staged_candles), {MEMBER_LOOKUP}
+SELECT c.id AS staged_id, s.id AS symbol_id, r.id AS resolution_id, c.open, c.high, c.low, c.close,
+       c.volume, c.timestamp,
+       CAST(year(DATE '1970-01-01' + CAST(floor(c.timestamp / 86400) AS INTEGER)) * 100
+            + month(DATE '1970-01-01' + CAST(floor(c.timestamp / 86400) AS INTEGER)) AS INTEGER) AS year_month
+FROM staged_candles c
+LEFT JOIN sym_ids s ON s.symbol = c.symbol
+LEFT JOIN res_ids r ON r.resolution = c.resolution
+WHERE c.isloaded = false
+"""
+
+END_TO_END_FACTS = f"""
+WITH {LANDING_JUDGED}, {CLEAN_BUCKETS},
+keyed_input AS (
+  SELECT symbol, '1min' AS resolution, timestamp, open, high, low, close, volume FROM clean
+  UNION ALL
+  SELECT symbol, '5min', timestamp, open, high, low, close, volume FROM buckets
+),
+{MEMBER_LOOKUP}
+SELECT s.id AS symbol_id, r.id AS resolution_id, k.timestamp, k.open, k.high, k.low, k.close, k.volume,
+       CAST(year(DATE '1970-01-01' + CAST(floor(k.timestamp / 86400) AS INTEGER)) * 100
+            + month(DATE '1970-01-01' + CAST(floor(k.timestamp / 86400) AS INTEGER)) AS INTEGER) AS year_month
+FROM keyed_input k
+LEFT JOIN sym_ids s ON s.symbol = k.symbol
+LEFT JOIN res_ids r ON r.resolution = k.resolution
+"""
+
+EVENT_TICKS = """
+ticks AS (
+  SELECT 'DEMO:' || upper(event_type) AS symbol,
+         CAST(epoch(date_trunc('minute', ts)) AS BIGINT) AS t, ts, event_id, value
+  FROM events
+  WHERE ts IS NOT NULL AND event_type IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+),
+ranked_ticks AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, t ORDER BY ts, event_id, value) AS rf,
+            row_number() OVER (PARTITION BY symbol, t ORDER BY ts DESC, event_id DESC, value DESC) AS rl
+  FROM ticks
+),
+candles AS (
+  SELECT symbol, t, max(CASE WHEN rf = 1 THEN value END) AS o, max(value) AS h, min(value) AS l,
+         max(CASE WHEN rl = 1 THEN value END) AS c, CAST(count(*) AS DOUBLE) AS v
+  FROM ranked_ticks GROUP BY symbol, t
+)
+"""
+
+EVENT_TICK_CANDLES = f"""
+WITH {EVENT_TICKS}
+SELECT * FROM candles
+"""
+
+EVENT_ENTRY_FACTS = f"""
+WITH {EVENT_TICKS},
+clean AS (
+  SELECT replace(symbol, ':', '-') AS symbol, t AS timestamp, o AS open, h AS high, l AS low, c AS close,
+         v AS volume FROM candles
+),
+{CLEAN_BUCKETS},
+rows AS (
+  SELECT symbol, '1min' AS resolution, timestamp, open, high, low, close, volume FROM clean
+  UNION ALL
+  SELECT symbol, '5min', timestamp, open, high, low, close, volume FROM buckets
+),
+ids AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS symbol_id FROM (SELECT DISTINCT symbol FROM rows))
+SELECT ids.symbol_id, CASE WHEN resolution = '1min' THEN 1 ELSE 2 END AS resolution_id,
+       timestamp, open, high, low, close, volume
+FROM rows JOIN ids USING (symbol)
+"""
+
+CATALOG_CHECK = r"""
+WITH c AS (
+  SELECT id, symbol, regexp_replace(symbol, '^[ \t\n\r\v\f]+|[ \t\n\r\v\f]+$', '', 'g') AS trimmed
+  FROM symbol_catalog
+),
+f AS (SELECT *, min(id) OVER (PARTITION BY trimmed) AS first FROM c)
+SELECT id, symbol, 'untrimmed' AS problem FROM f WHERE trimmed <> symbol
+UNION ALL SELECT id, symbol, 'bad_form' FROM f WHERE NOT regexp_full_match(trimmed, '[A-Za-z0-9]+:[A-Za-z0-9_]+')
+UNION ALL SELECT id, symbol, 'duplicate' FROM f WHERE id > first
+"""
+
+PAYLOAD_ANOMALIES = f"""
+WITH {ANSWER_OUTCOME},
+ok AS (SELECT * FROM judged WHERE outcome = 'ok'),
+flags AS (
+  SELECT request_id,
+    len(list_filter(t, lambda x: x < req_from)) > 0 AS before_range,
+    len(list_filter(t, lambda x: x > req_to)) > 0 AS after_range,
+    len(list_filter(range(2, len(t) + 1), lambda i: t[i] <= t[i - 1])) > 0 AS unsorted,
+    (len(list_filter(o, lambda x: x IS NULL OR isnan(x))) + len(list_filter(h, lambda x: x IS NULL OR isnan(x)))
+     + len(list_filter(l, lambda x: x IS NULL OR isnan(x))) + len(list_filter(c, lambda x: x IS NULL OR isnan(x)))
+     + len(list_filter(v, lambda x: x IS NULL OR isnan(x)))) > 0 AS missing_values,
+    CAST(len(t) AS INTEGER) AS candles
+  FROM ok
+)
+SELECT * FROM flags WHERE before_range OR after_range OR unsorted OR missing_values
+"""
+
+FILES_BY_SYMBOL = r"""
+SELECT regexp_extract(file_name, '^(.+)_([0-9]+)_([0-9]+)\.csv$', 1) AS symbol, count(*) AS files,
+       min(file_name) AS first_file, list(file_name ORDER BY file_name) AS files_list
+FROM landing_files WHERE regexp_full_match(file_name, '(.+)_([0-9]+)_([0-9]+)\.csv')
+GROUP BY 1
+"""
+
+MULTI_RESOLUTION_CANDLES = f"""
+WITH {LANDING_JUDGED},
+widths(resolution, width) AS (VALUES ('5min', 300), ('15min', 900), ('1h', 3600), ('4h', 14400), ('1d', 86400)),
+b AS (SELECT c.*, w.resolution, c.timestamp - c.timestamp % w.width AS bucket FROM clean c, widths w),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, resolution, bucket
+                               ORDER BY timestamp, open, high, low, close, volume) AS rf,
+            row_number() OVER (PARTITION BY symbol, resolution, bucket
+                               ORDER BY timestamp DESC, open DESC, high DESC, low DESC, close DESC, volume DESC) AS rl
+  FROM b
+)
+SELECT symbol, resolution, bucket AS timestamp, max(CASE WHEN rf = 1 THEN open END) AS open,
+       max(high) AS high, min(low) AS low, max(CASE WHEN rl = 1 THEN close END) AS close,
+       sum(volume) AS volume, count(*) AS candles
+FROM r GROUP BY symbol, resolution, bucket
+"""
+
+FILL_GAPS = f"""
+WITH {LANDING_JUDGED},
+one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, timestamp ORDER BY open, high, low, close, volume) AS rn
+    FROM clean) WHERE rn = 1
+),
+p AS (
+  SELECT *, lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS pt,
+            lag(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS pc
+  FROM one
+)
+SELECT symbol, timestamp, open, high, low, close, volume, false AS is_filled FROM p
+UNION ALL
+SELECT symbol, unnest(range(pt + 60, timestamp, 60)) AS timestamp, pc, pc, pc, pc, 0.0, true
+FROM p WHERE timestamp - pt > 60
+"""
+
+LEDGER_POINTS = """
+ranges AS (SELECT symbol, "from" AS lo, "to" AS hi FROM fetch_ledger WHERE "from" <= "to"),
+deltas AS (
+  SELECT symbol, lo AS point, 1 AS d FROM ranges UNION ALL SELECT symbol, hi + 1, -1 FROM ranges
+),
+points AS (SELECT symbol, point, sum(d) AS d FROM deltas GROUP BY symbol, point),
+cover AS (
+  SELECT symbol, point,
+         sum(d) OVER (PARTITION BY symbol ORDER BY point ROWS UNBOUNDED PRECEDING) AS covering,
+         lead(point) OVER (PARTITION BY symbol ORDER BY point) AS next_point
+  FROM points
+)
+"""
+
+LEDGER_COVERAGE_GAPS = f"""
+WITH {LEDGER_POINTS}
+SELECT symbol, point AS gap_from, next_point - 1 AS gap_to, next_point - point AS seconds
+FROM cover WHERE covering = 0 AND next_point IS NOT NULL
+"""
+
+LEDGER_OVERLAPS = f"""
+WITH {LEDGER_POINTS},
+req AS (SELECT symbol, count(*) AS requests, sum(hi - lo + 1) AS requested_seconds FROM ranges GROUP BY symbol),
+cov AS (SELECT symbol, sum(next_point - point) AS covered_seconds FROM cover WHERE covering > 0 GROUP BY symbol)
+SELECT req.symbol, requests, requested_seconds, coalesce(covered_seconds, 0) AS covered_seconds,
+       requested_seconds - coalesce(covered_seconds, 0) AS overlap_seconds
+FROM req LEFT JOIN cov USING (symbol)
+"""
+
+TRANSFORMED_CSV_EXPORT = f"""
+WITH {LANDING_JUDGED}, {CLEAN_BUCKETS},
+rows AS (
+  SELECT symbol, '1min' AS resolution, timestamp, open, high, low, close, volume FROM clean
+  UNION ALL
+  SELECT symbol, '5min', timestamp, open, high, low, close, volume FROM buckets
+),
+ext AS (SELECT symbol, min(timestamp) AS f, max(timestamp) AS l FROM clean GROUP BY symbol)
+SELECT symbol || '_' || CAST(f AS VARCHAR) || '_' || CAST(l AS VARCHAR) || '.csv' AS label,
+       symbol, resolution, timestamp, open, high, low, close, volume
+FROM rows JOIN ext USING (symbol)
+"""
+
+BY_QUERY.update({
+    "fact_series": FACT_SERIES,
+    "sma": SMA,
+    "candlestick_patterns": CANDLESTICK_PATTERNS,
+    "sma_crossover_signals": SMA_CROSSOVER_SIGNALS,
+    "daily_returns_volatility": DAILY_RETURNS_VOLATILITY,
+    "return_correlation": RETURN_CORRELATION,
+    "top_movers_daily": TOP_MOVERS_DAILY,
+    "vwap_daily": VWAP_DAILY,
+    "price_spike_detection": PRICE_SPIKE_DETECTION,
+    "latest_candles": LATEST_CANDLES,
+    "history_report": HISTORY_REPORT,
+    "candle_range_read": CANDLE_RANGE_READ,
+    "key_integrity": KEY_INTEGRITY,
+    "staging_replays": STAGING_REPLAYS,
+    "fact_staging_reconcile": FACT_STAGING_RECONCILE,
+    "dim_symbols_refresh": DIM_SYMBOLS_REFRESH,
+    "dim_resolutions_refresh": DIM_RESOLUTIONS_REFRESH,
+    "warehouse_load": WAREHOUSE_LOAD,
+    "end_to_end_facts": END_TO_END_FACTS,
+    "event_tick_candles": EVENT_TICK_CANDLES,
+    "event_entry_facts": EVENT_ENTRY_FACTS,
+    "catalog_check": CATALOG_CHECK,
+    "payload_anomalies": PAYLOAD_ANOMALIES,
+    "files_by_symbol": FILES_BY_SYMBOL,
+    "multi_resolution_candles": MULTI_RESOLUTION_CANDLES,
+    "fill_gaps": FILL_GAPS,
+    "ledger_coverage_gaps": LEDGER_COVERAGE_GAPS,
+    "ledger_overlaps": LEDGER_OVERLAPS,
+    "transformed_csv_export": TRANSFORMED_CSV_EXPORT,
+})
