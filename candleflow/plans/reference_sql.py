@@ -887,3 +887,17 @@ BY_QUERY.update({
     "ledger_overlaps": LEDGER_OVERLAPS,
     "transformed_csv_export": TRANSFORMED_CSV_EXPORT,
 })
+
+STREAM_RESAMPLE = f"""
+WITH {LANDING_JUDGED}, {CLEAN_BUCKETS}
+SELECT symbol, bucket AS window_start, timestamp, open, high, low, close, volume FROM buckets
+"""
+
+# A stream consumed as one arrival and stopped ends with exactly the batch result.
+BY_QUERY.update({
+    "stream_dedup": CLEAN_LANDING_ROWS,
+    "stream_resample": STREAM_RESAMPLE,
+    "stream_ingest": TRANSFORM_LANDING_BATCH,
+    "stream_gap_alerts": DETECT_GAPS,
+    "stream_warehouse_load": WAREHOUSE_LOAD,
+})
