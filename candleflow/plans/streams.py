@@ -23,14 +23,17 @@ from candleflow.streaming import load as load_stream
 
 
 def _run_to_end(spark: SparkSession, work_dir: str, start) -> list:
-    """Run ``start()`` (returning started queries) over all input, then close all windows."""
-    queries = start()
-    for q in queries:
-        q.awaitTermination()
+    """Run ``start()`` (returning started queries) over one complete arrival.
+
+    The input is declared complete before the run, so the marker arrives with
+    the data and the following micro-batch closes every window. Rows dropped
+    as late are recorded per batch in ``<work_dir>/late_rows``.
+    """
     ls.finish(spark, work_dir)
     queries = start()
     for q in queries:
         q.awaitTermination()
+    ls.record_late_rows(spark, queries, os.path.join(work_dir, "late_rows"))
     return queries
 
 

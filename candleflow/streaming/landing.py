@@ -127,6 +127,16 @@ def late_rows(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def record_late_rows(spark: SparkSession, queries: list[StreamingQuery], path: str) -> None:
+    """Append the per-batch late-row counts of finished queries to a small table."""
+    rows = [
+        (q.name or str(q.id), int(r["batch_id"]), int(r["late_rows"]))
+        for q in queries for r in late_rows(q)
+    ]
+    schema = "query string, batch_id bigint, late_rows bigint"
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+
+
 def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_cols=(),
                   available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet table (exactly once through the sink's commit log)."""
