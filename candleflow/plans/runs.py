@@ -77,14 +77,16 @@ def run_transform(
     replace_partitions(taken, consumed_path, ["run_id"])
 
     written = spark.read.parquet(staging_path).where(F.col("run_id") == run_id)
-    counts = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-    _log(counts, TRANSFORM_STAGE, audit_message("%d rows of %s saved to staging", F.col("n"), F.col("symbol")),
+    unreadable = files.unreadable(listing, lines)
+    bad_names = listing.where(~files.file_name_valid(F.col("file_name"))).select("file_name")
+    counts = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).select(
+        audit_message("%d rows of %s saved to staging", F.col("n"), F.col("symbol")).alias("m")
+    )
+    skipped = unreadable.select(audit_message("file %s ignored", F.col("file_name")).alias("m"))
+    misnamed = bad_names.select(audit_message("file %s has no valid name", F.col("file_name")).alias("m"))
+    _log(counts.unionByName(skipped).unionByName(misnamed), TRANSFORM_STAGE, F.col("m"),
          now, audit_path, "run_id", run_id)
-    return {
-        "staged": written,
-        "unreadable": files.unreadable(listing, lines),
-        "bad_names": listing.where(~files.file_name_valid(F.col("file_name"))).select("file_name"),
-    }
+    return {"staged": written, "unreadable": unreadable, "bad_names": bad_names}
 
 
 DIM_SCHEMA = "id bigint, {key} string, create_time timestamp, load_id bigint"

@@ -125,3 +125,68 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     assert sorted((r.resolution, r.timestamp) for r in rows) == [
         ("1min", 1667260800), ("1min", 1667260860), ("5min", 1667260800)]
     assert {r.symbol for r in rows} == {"DEMO-AAA"}
+
+
+def test_transform_logs_skipped_files(spark, work_dir):
+    cols = "file_name string, line int, c string, h string, l string, o string, t string, v string, note string"
+    lines = spark.createDataFrame([("A-B_1_2.csv", 1, "1", "1", "1", "1", "60", "1", None)], cols)
+    listing = spark.createDataFrame(
+        [("A-B_1_2.csv", 10, None), ("A-B_3_4.csv", 10, None), ("notes-1.csv", 5, None)],
+        "file_name string, size_bytes bigint, modified_at timestamp",
+    )
+    paths = {k: os.path.join(work_dir, k) for k in ["staging", "consumed", "audit"]}
+    out = runs.run_transform(spark, lines, listing, paths["staging"], paths["consumed"], paths["audit"], 7, NOW)
+    assert [r.file_name for r in out["unreadable"].collect()] == ["A-B_3_4.csv"]
+    assert [r.file_name for r in out["bad_names"].collect()] == ["notes-1.csv"]
+    messages = {r.message for r in spark.read.parquet(paths["audit"]).collect()}
+    assert "file A-B_3_4.csv ignored" in messages and "2 rows of A-B saved to staging" in messages
+    consumed = {r.file_name for r in spark.read.parquet(paths["consumed"]).collect()}
+    assert consumed == {"A-B_1_2.csv"}
+
+
+def test_quarantine_and_constraint_splits(spark, work_dir):
+    folder = tables_dir("odd")
+    lines = read_table(spark, folder, "landing_candles")
+    runs.write_quarantine(lines, os.path.join(work_dir, "clean"), os.path.join(work_dir, "rejected"))
+    clean = spark.read.parquet(os.path.join(work_dir, "clean"))
+    rejected = spark.read.parquet(os.path.join(work_dir, "rejected"))
+    assert clean.count() == landing.clean_landing_rows(spark, folder).count()
+    assert rejected.count() == landing.rejected_landing_lines(spark, folder).count()
+    staged = read_table(spark, folder, "staged_candles")
+    runs.split_staged(staged, os.path.join(work_dir, "ok"), os.path.join(work_dir, "bad"), upper=1700000000)
+    ok = spark.read.parquet(os.path.join(work_dir, "ok"))
+    bad = spark.read.parquet(os.path.join(work_dir, "bad"))
+    assert ok.count() + bad.count() == staged.count()
+    assert bad.where("reject_reason IS NULL").count() == 0
+    assert ok.where("timestamp >= 1700000000").count() == 0
+
+
+def test_csv_export_one_folder_per_label(spark, work_dir):
+    folder = tables_dir("sf0.001")
+    rows = landing.transformed_csv_export(spark, folder)
+    path = os.path.join(work_dir, "export")
+    runs.export_csv(rows, path)
+    labels = {r.label for r in rows.select("label").distinct().collect()}
+    folders = {d[len("label="):] for d in os.listdir(path) if d.startswith("label=")}
+    assert folders == labels
+    back = spark.read.option("header", True).csv(path)
+    assert back.count() == rows.count()
+    assert "_c0" not in back.columns and "index" not in back.columns
+
+
+def test_extract_round_rerun_lands_nothing_twice(spark, work_dir):
+    folder = tables_dir("sf0.001")
+    answers = read_table(spark, folder, "api_responses")
+    paths = {k: os.path.join(work_dir, k) for k in ["landing", "ledger", "audit"]}
+    landed = runs.run_extract_round(spark, answers, paths["landing"], paths["ledger"], paths["audit"], 1, NOW)
+    n = landed.count()
+    runs.run_extract_round(spark, answers, paths["landing"], paths["ledger"], paths["audit"], 1, NOW)
+    back = spark.read.option("header", True).csv(paths["landing"])
+    assert back.count() == n
+    ledger_rows = spark.read.parquet(paths["ledger"])
+    from candleflow.plans import extract
+
+    assert ledger_rows.count() == extract.route_fetch_status(spark, folder).count()
+    failures = extract.fetch_failures(spark, folder).count()
+    logged = spark.read.parquet(paths["audit"]).where("message LIKE 'request %'").count()
+    assert logged == failures
