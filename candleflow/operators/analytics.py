@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import utc_day
+from candleflow.operators.quantiles import exact_median
 from candleflow.operators.series import with_previous
 
 
@@ -86,7 +87,8 @@ def price_spikes(one_minute: DataFrame, k: float = 10.0) -> DataFrame:
     moves = prev.withColumn("r", F.log(F.col("close") / F.col("prev_close"))).where(
         F.col("r").isNotNull()
     )
-    typical = moves.groupBy("symbol").agg(F.median(F.abs(F.col("r"))).alias("typical"))
+    absolute = moves.select("symbol", F.abs(F.col("r")).alias("_a"))
+    typical = exact_median(absolute, "symbol", "_a", "typical")
     return (
         moves.join(typical, "symbol")
         .where((F.col("typical") > 0) & (F.abs(F.col("r")) > k * F.col("typical")))

@@ -369,3 +369,19 @@ def test_ema_chunks_spanning_arrow_batches(spark):
     for sym, series in [("DEMO-AAA", closes), ("DEMO-BBB", closes[::-1])]:
         _, want, _ = _brute(series, 9)
         assert [got[(sym, 1667260800 + i * 60)] for i in range(len(series))] == pytest.approx(want)
+
+
+def test_exact_median_matches_numpy(spark):
+    from candleflow.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for key, n in [("odd", 2001), ("even", 3000), ("one", 1), ("two", 2)]:
+        vals = np.round(rng.lognormal(0, 1, n), 2)  # rounding makes ties
+        rows += [(key, float(v)) for v in vals]
+    rows += [("odd", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: r.median for r in exact_median(df, "k", "x", accuracy=100).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "x"]).dropna()
+    want = pdf.groupby("k")["x"].median().to_dict()
+    assert got == pytest.approx(want)
