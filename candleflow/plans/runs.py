@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candleflow.operators import cleaning, files, payloads, quality, resample, warehouse
 from candleflow.operators.audit import audit_message
 from candleflow.session import path_exists
-from candleflow.sources.sinks import replace_partitions, write_csv_folders
+from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
 
 TRANSFORM_STAGE = 2
 LOAD_STAGE = 3
@@ -69,7 +69,10 @@ def run_transform(
         "create_time": F.lit(now).cast("timestamp"),
         "run_id": F.lit(run_id).cast("bigint"),
     })
-    replace_partitions(staged, staging_path, ["year_month", "run_id"])
+    replace_partitions(
+        clustered(staged, ["year_month", "run_id"], ["symbol", "resolution", "timestamp"]),
+        staging_path, ["year_month", "run_id"],
+    )
 
     taken = files.archivable(listing, fresh).select("file_name").withColumn(
         "run_id", F.lit(run_id).cast("bigint")
@@ -161,8 +164,7 @@ def write_month_partitions(facts: DataFrame, path: str, extra_partitions=()) ->
     symbol dominates, and the sort makes Parquet row-group statistics on
     ``symbol_id`` and ``timestamp`` selective for range reads.
     """
-    order = ["year_month", "symbol_id", "resolution_id", "timestamp"]
-    laid = facts.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid = clustered(facts, ["year_month", *extra_partitions], ["symbol_id", "resolution_id", "timestamp"])
     replace_partitions(laid, path, ["year_month", *extra_partitions])
 
 

@@ -20,6 +20,16 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def clustered(df: DataFrame, partition_cols: list[str], order_cols: list[str] = ()) -> DataFrame:
+    """Rows range-partitioned by the folder columns (then ``order_cols``) and sorted.
+
+    Each task then holds a contiguous slice of folders, so a write produces
+    few, large, sorted files per folder instead of one file per task and folder.
+    """
+    cols = [*partition_cols, *order_cols]
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 

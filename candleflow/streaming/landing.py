@@ -140,6 +140,10 @@ def record_late_rows(spark: SparkSession, queries: list[StreamingQuery], path: s
 def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_cols=(),
                   available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet table (exactly once through the sink's commit log)."""
+    if partition_cols:
+        # One task per output folder per micro-batch: otherwise every task
+        # writes a small file into every folder its rows touch.
+        df = df.repartition(*partition_cols)
     writer = df.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
     )
