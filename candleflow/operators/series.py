@@ -128,6 +128,11 @@ def ewm_zero_start(x: np.ndarray, alpha: float) -> np.ndarray:
     return s.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
 
 
+def _fold(field: str, alpha: float):
+    """``acc * (1 - alpha) + alpha * row.field``, the smoothing step for ``F.aggregate``."""
+    return lambda acc, row: acc * (1.0 - alpha) + alpha * row[field]
+
+
 def exponential_scan(
     df: DataFrame,
     keys: list[str],
@@ -214,10 +219,19 @@ def exponential_scan(
         .mapInPandas(smooth_partition, local_schema)
     )
 
-    summary = local.where(F.col("_pos") == F.col("_n")).select(
-        *keys, CHUNK, "_n",
-        *[F.col(f"_z_{v}") for v in values],
-        *[F.col(f"_x0_{v}") for v in values],
+    # Per-day summaries on the JVM: each day's rows sorted and folded from a
+    # zero start. A day holds one series' rows of one day, so it is small.
+    days = c.groupBy(*group_cols).agg(
+        F.array_sort(F.collect_list(F.struct(order, *values))).alias("_rows")
+    )
+    summary = days.select(
+        *group_cols,
+        F.size("_rows").cast("long").alias("_n"),
+        *[
+            F.aggregate("_rows", F.lit(0.0), _fold(v, alpha)).alias(f"_z_{v}")
+            for v in values
+        ],
+        *[F.element_at("_rows", 1)[v].cast("double").alias(f"_x0_{v}") for v in values],
     )
     key_fields = [f for f in c.schema.fields if f.name in keys]
     carry_schema = T.StructType(
@@ -226,22 +240,40 @@ def exponential_scan(
         + [T.StructField(f"_s_{v}", T.DoubleType()) for v in values]
     )
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK, kind="stable").reset_index(drop=True)
-        counts = pdf["_n"].to_numpy(dtype="int64")
-        out = pdf[[*keys, CHUNK]].copy()
-        out["_off"] = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype("int64")
-        for v in values:
-            state = float(pdf[f"_x0_{v}"].iloc[0]) if seed_with_first else 0.0
-            z = pdf[f"_z_{v}"].to_numpy(dtype=float)
-            starts = np.empty(len(pdf))
-            for i in range(len(pdf)):
-                starts[i] = state
-                state = z[i] + decay ** counts[i] * state
-            out[f"_s_{v}"] = starts
-        return out
-
-    carried = summary.groupBy(*keys).applyInPandas(carry, carry_schema)
+    def carry_sorted(batches):
+        # Summaries arrive sorted by (series, day): one pass carries each
+        # series' state from day to day and restarts it at the next series.
+        current, offset = None, 0
+        state = dict.fromkeys(values, 0.0)
+        for pdf in batches:
+            n = len(pdf)
+            series = list(zip(*[pdf[k].tolist() for k in keys]))
+            counts = pdf["_n"].to_numpy(dtype="int64")
+            z = {v: pdf[f"_z_{v}"].to_numpy(dtype=float) for v in values}
+            x0 = {v: pdf[f"_x0_{v}"].to_numpy(dtype=float) for v in values}
+            offsets = np.empty(n, dtype="int64")
+            starts = {v: np.empty(n) for v in values}
+            for i in range(n):
+                if series[i] != current:
+                    current, offset = series[i], 0
+                    for v in values:
+                        state[v] = float(x0[v][i]) if seed_with_first else 0.0
+                offsets[i] = offset
+                offset += int(counts[i])
+                for v in values:
+                    starts[v][i] = state[v]
+                    state[v] = z[v][i] + decay ** counts[i] * state[v]
+            out = pdf[[*keys, CHUNK]].copy()
+            out["_off"] = offsets
+            for v in values:
+                out[f"_s_{v}"] = starts[v]
+            yield out
+
+    carried = (
+        summary.repartition(*keys)
+        .sortWithinPartitions(*keys, CHUNK)
+        .mapInPandas(carry_sorted, carry_schema)
+    )
     joined = local.join(carried, [*keys, CHUNK], "left")
     result = joined.withColumns({
         **{
