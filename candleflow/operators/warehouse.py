@@ -174,3 +174,13 @@ def fact_series(
             "copies",
         )
     )
+
+
+def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks; present columns keep their values.
+
+    Staging defaults are ``isloaded`` false and ``create_time`` the run time;
+    audit rows default ``server_id`` to the extract stage.
+    """
+    missing = {k: (v if hasattr(v, "alias") else F.lit(v)) for k, v in defaults.items() if k not in df.columns}
+    return df.withColumns(missing) if missing else df

@@ -227,7 +227,11 @@ def run_extract_round(
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).partitionBy("round_id", "label").csv(landing_path)
     )
-    ledger_rows = payloads.ledger_rows(answers).withColumn("round_id", F.lit(round_id).cast("bigint"))
+    ledger_rows = payloads.ledger_rows(answers).select(
+        "at", F.col("range_from").alias("from"), F.col("range_to").alias("to"),
+        "symbol", "resolution", "result", "request_id",
+        F.lit(round_id).cast("bigint").alias("round_id"),
+    )
     replace_partitions(ledger_rows, ledger_path, ["round_id"])
     failed = payloads.failures(answers)
     msg = audit_message("request %d for %s failed: %s %s", F.col("request_id"), F.col("symbol"),
@@ -237,3 +241,35 @@ def run_extract_round(
     logs = failed.select(msg.alias("m")).unionByName(counts.select(received.alias("m")))
     _log(logs, EXTRACT_STAGE, F.col("m"), now, audit_path, "round_id", round_id)
     return landed
+
+
+def run_incremental_extract(
+    spark: SparkSession,
+    catalog: DataFrame,
+    ledger_path: str,
+    client_factory,
+    landing_path: str,
+    audit_path: str,
+    round_id: int,
+    now: int,
+    parallelism: int = 8,
+) -> DataFrame:
+    """One extract round: plan ranges from the ledger, call the provider, land, record.
+
+    Each catalog symbol is requested from just after its last covered second
+    (or a first-run lookback). The answers are checkpointed once, so landing
+    and ledger writes never call the provider a second time; the ledger rows
+    are appended only after the candles have landed.
+    """
+    from candleflow.operators.fetch import fetch
+    from candleflow.operators.ledger import next_ranges
+    from candleflow.session import checkpoint_root
+    from candleflow.sources.tables import read_ledger
+
+    history = read_ledger(spark, ledger_path).drop("round_id")
+    requests = next_ranges(catalog, history, now)
+    checkpoint_root(spark)
+    answers = fetch(requests, client_factory, parallelism).checkpoint(eager=True)
+    at = dt.datetime.fromtimestamp(now, dt.timezone.utc)
+    run_extract_round(spark, answers, landing_path, ledger_path, audit_path, round_id, at)
+    return answers

@@ -134,3 +134,17 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The symbol catalog as shipped: CSV with an ``id,symbol`` header."""
+    return spark.read.schema(SCHEMAS["symbol_catalog"]).option("header", True).csv(path)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The fetch ledger table; a ledger that does not exist yet reads as empty."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], SCHEMAS["fetch_ledger"])
+    return spark.read.schema(SCHEMAS["fetch_ledger"]).parquet(path)

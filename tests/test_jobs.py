@@ -190,3 +190,38 @@ def test_extract_round_rerun_lands_nothing_twice(spark, work_dir):
     failures = extract.fetch_failures(spark, folder).count()
     logged = spark.read.parquet(paths["audit"]).where("message LIKE 'request %'").count()
     assert logged == failures
+
+
+def test_two_extract_rounds_neither_overlap_nor_skip(spark, work_dir):
+    from candleflow.sources.tables import read_catalog_csv, read_ledger
+
+    catalog_path = os.path.join(work_dir, "symbols.csv")
+    with open(catalog_path, "w") as f:
+        f.write("id,symbol\n1,DEMO:AAA\n2,DEMO:BBB\n")
+
+    def factory():
+        # A made-up provider for the test: every minute of the range, one price.
+        def call(symbol, resolution, start, end):
+            times = list(range(-(-start // 60) * 60, end + 1, 60))
+            if not times:
+                return {"s": "no_data"}
+            n = len(times)
+            return {"s": "ok", "t": times, "o": [1.0] * n, "h": [1.0] * n, "l": [1.0] * n,
+                    "c": [1.0] * n, "v": [1.0] * n}
+        return call
+
+    paths = {k: os.path.join(work_dir, k) for k in ["ledger", "landing", "audit"]}
+    catalog = read_catalog_csv(spark, catalog_path)
+    first_now, second_now = 1_700_000_000, 1_700_000_600
+    runs.run_incremental_extract(spark, catalog, paths["ledger"], factory, paths["landing"],
+                                 paths["audit"], 1, first_now)
+    runs.run_incremental_extract(spark, catalog, paths["ledger"], factory, paths["landing"],
+                                 paths["audit"], 2, second_now)
+    led = read_ledger(spark, paths["ledger"]).orderBy("symbol", "from").collect()
+    for sym in ["DEMO:AAA", "DEMO:BBB"]:
+        rows = [r for r in led if r.symbol == sym]
+        assert len(rows) == 2
+        assert rows[1]["from"] == rows[0]["to"] + 1  # no overlap, no hole
+        assert rows[1]["to"] <= second_now - 60
+    landed = spark.read.option("header", True).csv(paths["landing"])
+    assert landed.select("t", "label").distinct().count() == landed.count()
