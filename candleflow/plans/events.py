@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.parsing import dash_symbol
 from candleflow.operators import resample
+from candleflow.operators.warehouse import key_rows
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -53,15 +54,15 @@ def event_entry_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("l").alias("low"), F.col("c").alias("close"), F.col("v").alias("volume"),
     )
     rows = resample.staged_rows(candles)
-    from candleflow.operators.warehouse import attach_keys, new_members
-
+    symbols = candles.select("symbol")
+    members = symbols.withColumn("resolution", F.lit("1min")).unionByName(
+        symbols.withColumn("resolution", F.lit("5min"))
+    )
     empty_sym = spark.createDataFrame([], "id bigint, symbol string")
+    # The resolution dimension starts empty too; listing 1min before 5min in
+    # text order numbers them 1 and 2.
     empty_res = spark.createDataFrame([], "id bigint, resolution string")
-    keyed = attach_keys(
-        rows,
-        new_members(rows, empty_sym, "symbol"),
-        new_members(rows, empty_res, "resolution"),
-    )
+    keyed = key_rows(rows, empty_sym, empty_res, members)
     return keyed.select(
         "symbol_id", "resolution_id", "timestamp", "open", "high", "low", "close", "volume"
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.functions.parsing import dash_symbol
 from candleflow.functions.timeparts import bucket_start
-from candleflow.operators import cleaning, resample, warehouse
+from candleflow.operators import cleaning, gaps, resample, warehouse
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -149,7 +148,7 @@ __all__ = [
     "revised_candles", "landing_file_quality", "batch_extent", "split_buckets",
     "resample_ohlcv", "resample_market_convention", "multi_resolution_candles",
     "one_minute_series", "transform_landing_batch", "transformed_csv_export",
-    "end_to_end_facts", "dash_symbol",
+    "end_to_end_facts", "detect_gaps", "fill_gaps", "gap_summary_daily",
 ]
 
 
@@ -160,23 +159,17 @@ def _distinct_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_gaps(spark: SparkSession, tables_dir: str, step: int = 60) -> DataFrame:
     """Missing minutes in each symbol's clean one-minute series."""
-    from candleflow.operators.gaps import detect_gaps as gaps
-
-    return gaps(_distinct_times(spark, tables_dir), step)
+    return gaps.detect_gaps(_distinct_times(spark, tables_dir), step)
 
 
 def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's one-minute series completed with flat candles at the previous close."""
-    from candleflow.operators.gaps import fill_gaps as fill
-
     series = resample.one_version_per_minute(cleaning.clean_candles(_lines(spark, tables_dir)))
-    return fill(series).select(
+    return gaps.fill_gaps(series).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "is_filled"
     )
 
 
 def gap_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Present and missing minutes and the longest gap per symbol and UTC day."""
-    from candleflow.operators.gaps import daily_completeness
-
-    return daily_completeness(_distinct_times(spark, tables_dir))
+    return gaps.daily_completeness(_distinct_times(spark, tables_dir))

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from candleflow.operators import cleaning, files, payloads, quality, resample, warehouse
 from candleflow.operators.audit import audit_message
-from candleflow.session import path_exists
+from candleflow.operators.fetch import fetch
+from candleflow.operators.ledger import next_ranges
+from candleflow.session import checkpoint_root, path_exists
+from candleflow.sources.tables import read_ledger
 from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
 
 TRANSFORM_STAGE = 2
@@ -261,11 +264,6 @@ def run_incremental_extract(
     and ledger writes never call the provider a second time; the ledger rows
     are appended only after the candles have landed.
     """
-    from candleflow.operators.fetch import fetch
-    from candleflow.operators.ledger import next_ranges
-    from candleflow.session import checkpoint_root
-    from candleflow.sources.tables import read_ledger
-
     history = read_ledger(spark, ledger_path).drop("round_id")
     requests = next_ranges(catalog, history, now)
     checkpoint_root(spark)
