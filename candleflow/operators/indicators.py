@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.operators.series import exponential_scan, rolling_mean, with_index, with_previous
+from candleflow.operators.series import (
+    exponential_scan,
+    join_on_keys,
+    rolling_mean,
+    with_index,
+    with_previous,
+)
 
 SERIES = ["symbol", "resolution"]
 
@@ -51,7 +57,7 @@ def rsi(series: DataFrame, n: int = 14) -> DataFrame:
         F.max(F.when(idx == n + 1, F.col("_ema__gain"))).alias("_zg"),
         F.max(F.when(idx == n + 1, F.col("_ema__loss"))).alias("_zl"),
     )
-    joined = scanned.join(seeds, SERIES, "left")
+    joined = join_on_keys(scanned, seeds, SERIES)
     decay = F.pow(F.lit(1.0 - alpha), idx - (n + 1))
     g = F.col("_ema__gain") + decay * (F.col("_sg") - F.col("_zg"))
     loss = F.col("_ema__loss") + decay * (F.col("_sl") - F.col("_zl"))

@@ -21,6 +21,17 @@ from candleflow.session import ship_code
 CHUNK = "_chunk"
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` with NULL equal to NULL, keeping one copy of the keys.
+
+    Series keys come from data (a dimension text may be NULL); a plain
+    equi-join would drop such rows' day-to-day links.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def _chunked(df: DataFrame, order: str, chunk: Column | None) -> DataFrame:
     return df.withColumn(CHUNK, chunk if chunk is not None else day_number(F.col(order)))
 
@@ -56,7 +67,7 @@ def with_previous(
         *keys, CHUNK,
         F.lag("_tail").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_before"),
     )
-    joined = marked.join(heads, [*keys, CHUNK], "left")
+    joined = join_on_keys(marked, heads, [*keys, CHUNK])
     out = joined.withColumns({
         f"{prefix}{x}": F.when(F.col("_is_first"), F.col(f"_before.{x}"))
         .otherwise(F.col(f"_lag_{x}"))
@@ -80,7 +91,7 @@ def with_index(
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
-        numbered.join(offsets, [*keys, CHUNK], "left")
+        join_on_keys(numbered, offsets, [*keys, CHUNK])
         .withColumn("_idx", (F.col("_off") + F.col("_pos")).cast("bigint"))
         .drop("_off", "_pos", CHUNK)
     )
@@ -202,10 +213,11 @@ def exponential_scan(
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if len(pdf) == 0:
                 continue
-            last = pdf.iloc[-1]
             tail = np.ones(len(pdf), dtype=bool)
             for g in group_cols:
-                tail &= (pdf[g] == last[g]).to_numpy()
+                col = pdf[g]
+                last = col.iloc[-1]
+                tail &= col.isna().to_numpy() if pd.isna(last) else (col == last).to_numpy()
             # The last chunk of a batch may continue in the next batch.
             carry = pdf[tail]
             if (~tail).any():
@@ -274,7 +286,7 @@ def exponential_scan(
         .sortWithinPartitions(*keys, CHUNK)
         .mapInPandas(carry_sorted, carry_schema)
     )
-    joined = local.join(carried, [*keys, CHUNK], "left")
+    joined = join_on_keys(local, carried, [*keys, CHUNK])
     result = joined.withColumns({
         **{
             f"_ema_{v}": F.col(f"_z_{v}") + F.pow(F.lit(decay), F.col("_pos")) * F.col(f"_s_{v}")
@@ -308,7 +320,7 @@ def running_sum(
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, CHUNK, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
     return (
-        inner.join(offsets, [*keys, CHUNK], "left")
+        join_on_keys(inner, offsets, [*keys, CHUNK])
         .withColumn(out, F.col("_off") + F.col("_in"))
         .drop("_in", "_off", CHUNK)
     )

@@ -383,3 +383,16 @@ def test_exact_median_matches_numpy(spark):
     pdf = pd.DataFrame(rows, columns=["k", "x"]).dropna()
     want = pdf.groupby("k")["x"].median().to_dict()
     assert got == pytest.approx(want)
+
+
+def test_series_with_null_symbol(spark):
+    # A series whose dimension text is NULL still chains across days.
+    rows = [(None, "1min", 1667260800 + i * 43200, float(10 + i), float(11 + i), float(9 + i), float(10 + i), 1.0)
+            for i in range(8)]
+    s = spark.createDataFrame(rows, "symbol string, resolution string, timestamp bigint, open double, "
+                                    "high double, low double, close double, volume double")
+    closes = [float(10 + i) for i in range(8)]
+    want_sma, want_ema, want_rsi = _brute(closes, 3)
+    assert [r.ema for r in indicators.ema(s, 3).orderBy("timestamp").collect()] == pytest.approx(want_ema)
+    assert [r.sma for r in indicators.sma(s, 3).orderBy("timestamp").collect()][2:] == pytest.approx(want_sma[2:])
+    assert [r.rsi for r in indicators.rsi(s, 3).orderBy("timestamp").collect()][3:] == pytest.approx(want_rsi[3:])
