@@ -124,10 +124,11 @@ def transformed_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def end_to_end_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines straight to keyed one- and five-minute facts in one run."""
-    clean = cleaning.clean_candles(_lines(spark, tables_dir))
-    rows = resample.staged_rows(clean)
-    # Every symbol with a clean candle has rows at both resolutions.
-    symbols = clean.select("symbol")
+    lines = _lines(spark, tables_dir)
+    rows = resample.staged_rows(cleaning.clean_candles(lines))
+    # Every symbol with a good line has rows at both resolutions; listing the
+    # symbols needs no deduplication of the candles themselves.
+    symbols = cleaning.good_lines(lines).select("symbol")
     members = symbols.withColumn("resolution", F.lit("1min")).unionByName(
         symbols.withColumn("resolution", F.lit("5min"))
     )
