@@ -901,3 +901,92 @@ BY_QUERY.update({
     "stream_gap_alerts": DETECT_GAPS,
     "stream_warehouse_load": WAREHOUSE_LOAD,
 })
+
+STAGED_FIVE_MINUTE_CHECK = """
+WITH one AS (
+  SELECT DISTINCT symbol, timestamp, open, high, low, close, volume
+  FROM staged_candles WHERE resolution = '1min'
+),
+ranked AS (
+  SELECT *, timestamp - timestamp % 300 AS bucket,
+    row_number() OVER (PARTITION BY symbol, timestamp - timestamp % 300
+                       ORDER BY timestamp, open, high, low, close, volume) AS rf,
+    row_number() OVER (PARTITION BY symbol, timestamp - timestamp % 300
+                       ORDER BY timestamp DESC, open DESC, high DESC, low DESC, close DESC, volume DESC) AS rl
+  FROM one
+),
+expected AS (
+  SELECT symbol, bucket, min(timestamp) AS e_ts, max(CASE WHEN rf = 1 THEN open END) AS e_open,
+         max(high) AS e_high, min(low) AS e_low, max(CASE WHEN rl = 1 THEN close END) AS e_close,
+         avg(volume) AS e_volume
+  FROM ranked GROUP BY symbol, bucket
+),
+five AS (
+  SELECT DISTINCT symbol, timestamp, open, high, low, close, volume
+  FROM staged_candles WHERE resolution = '5min'
+),
+staged AS (
+  SELECT symbol, timestamp - timestamp % 300 AS bucket, count(*) AS staged_rows,
+         min(timestamp) AS s_ts, min(open) AS s_open, min(high) AS s_high, min(low) AS s_low,
+         min(close) AS s_close, min(volume) AS s_volume
+  FROM five GROUP BY 1, 2
+),
+j AS (
+  SELECT coalesce(e.symbol, s.symbol) AS symbol, coalesce(e.bucket, s.bucket) AS bucket, e.*, s.*
+  FROM expected e FULL JOIN staged s ON e.symbol = s.symbol AND e.bucket = s.bucket
+),
+judged AS (
+  SELECT symbol, bucket, staged_rows,
+    CASE WHEN staged_rows IS NULL THEN 'missing'
+         WHEN e_ts IS NULL THEN 'extra'
+         WHEN staged_rows >= 2 THEN 'split'
+         WHEN e_ts <> s_ts OR (e_ts IS NULL) <> (s_ts IS NULL)
+           OR (e_open IS NULL) <> (s_open IS NULL)
+           OR coalesce(NOT (isnan(e_open) AND isnan(s_open)) AND (isnan(e_open) <> isnan(s_open) OR abs(e_open - s_open) > 1e-9 * greatest(abs(e_open), abs(s_open))), false)
+           OR (e_high IS NULL) <> (s_high IS NULL)
+           OR coalesce(NOT (isnan(e_high) AND isnan(s_high)) AND (isnan(e_high) <> isnan(s_high) OR abs(e_high - s_high) > 1e-9 * greatest(abs(e_high), abs(s_high))), false)
+           OR (e_low IS NULL) <> (s_low IS NULL)
+           OR coalesce(NOT (isnan(e_low) AND isnan(s_low)) AND (isnan(e_low) <> isnan(s_low) OR abs(e_low - s_low) > 1e-9 * greatest(abs(e_low), abs(s_low))), false)
+           OR (e_close IS NULL) <> (s_close IS NULL)
+           OR coalesce(NOT (isnan(e_close) AND isnan(s_close)) AND (isnan(e_close) <> isnan(s_close) OR abs(e_close - s_close) > 1e-9 * greatest(abs(e_close), abs(s_close))), false)
+           OR (e_volume IS NULL) <> (s_volume IS NULL)
+           OR coalesce(NOT (isnan(e_volume) AND isnan(s_volume)) AND (isnan(e_volume) <> isnan(s_volume) OR abs(e_volume - s_volume) > 1e-9 * greatest(abs(e_volume), abs(s_volume))), false)
+           THEN 'mismatch' END AS status
+  FROM j
+)
+SELECT symbol, bucket, status, coalesce(staged_rows, 0) AS staged_rows FROM judged WHERE status IS NOT NULL
+"""
+
+# Calendar rows for the minutes holding facts; date_dim_id is the minute's
+# position from 1970-01-01 00:00 UTC, counted from 1.
+DIM_TIMES = """
+WITH m AS (SELECT DISTINCT timestamp - timestamp % 60 AS ts FROM fact_candles),
+c AS (SELECT ts, DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER) AS d, ts % 86400 AS sod FROM m)
+SELECT ts // 60 + 1 AS date_dim_id, ts AS timestamp, d AS date_actual,
+  lpad(CAST(sod // 3600 AS VARCHAR), 2, '0') || ':' || lpad(CAST(sod % 3600 // 60 AS VARCHAR), 2, '0') || ':00' AS time_actual,
+  CAST(d AS TIMESTAMP) + to_seconds(sod) AS datetime,
+  CAST(sod // 3600 AS INTEGER) AS hour_actual, CAST(sod % 3600 // 60 AS INTEGER) AS minute_actual,
+  CAST(sod // 60 AS INTEGER) AS minute_of_day,
+  CAST(day(d) AS VARCHAR) || CASE WHEN day(d) % 100 BETWEEN 11 AND 13 THEN 'th'
+                                  WHEN day(d) % 10 = 1 THEN 'st' WHEN day(d) % 10 = 2 THEN 'nd'
+                                  WHEN day(d) % 10 = 3 THEN 'rd' ELSE 'th' END AS day_suffix,
+  dayname(d) AS day_name, CAST(isodow(d) AS INTEGER) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_month,
+  CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST((day(d) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
+  CAST(week(d) AS INTEGER) AS week_of_year,
+  CAST(isoyear(d) AS VARCHAR) || '-W' || lpad(CAST(week(d) AS VARCHAR), 2, '0') || '-' || CAST(isodow(d) AS VARCHAR) AS week_of_year_iso,
+  CAST(month(d) AS INTEGER) AS month_actual, monthname(d) AS month_name, left(monthname(d), 3) AS month_name_abbreviated,
+  CAST(quarter(d) AS INTEGER) AS quarter_actual,
+  ['First', 'Second', 'Third', 'Fourth'][quarter(d)] AS quarter_name, CAST(year(d) AS INTEGER) AS year_actual,
+  d - CAST(isodow(d) - 1 AS INTEGER) AS first_day_of_week, d + CAST(7 - isodow(d) AS INTEGER) AS last_day_of_week,
+  CAST(date_trunc('month', d) AS DATE) AS first_day_of_month, last_day(d) AS last_day_of_month,
+  CAST(date_trunc('quarter', d) AS DATE) AS first_day_of_quarter,
+  last_day(CAST(date_trunc('quarter', d) + INTERVAL 2 MONTH AS DATE)) AS last_day_of_quarter,
+  CAST(date_trunc('year', d) AS DATE) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
+  strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy, isodow(d) >= 6 AS weekend_indr
+FROM c
+"""
+
+BY_QUERY.update({
+    "staged_five_minute_check": STAGED_FIVE_MINUTE_CHECK,
+    "dim_times": DIM_TIMES,
+})
