@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.operators.joins import broadcast_if_small
+from candleflow.operators.series import join_on_keys
 
 SYMBOL_FORM = r"^[A-Za-z0-9]+:[A-Za-z0-9_]+$"
 MAX_NAME_LENGTH = 100
@@ -77,10 +78,13 @@ def key_problems(facts: DataFrame, dim_symbols: DataFrame, dim_resolutions: Data
         f.where(F.col("resolution_id").isNotNull()).join(res_ids, "resolution_id", "left_anti")
         .select(F.lit("orphan_resolution_id").alias("kind"), "id")
     )
-    # Window partitions treat NULL keys as equal, as the check requires.
-    same = Window.partitionBy("symbol_id", "resolution_id", "timestamp")
+    # The first id per key comes from a partial aggregation (copies of one
+    # candle collapse before the shuffle); grouping and the NULL-safe join
+    # back both treat NULL keys as equal, as the check requires.
+    key = ["symbol_id", "resolution_id", "timestamp"]
+    firsts = f.groupBy(*key).agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     dup = (
-        f.withColumn("_first", F.min("id").over(same))
+        join_on_keys(f, firsts.where(F.col("_n") > 1).drop("_n"), key, "inner")
         .where(F.col("id") > F.col("_first"))
         .select(F.lit("duplicate_candle").alias("kind"), "id")
     )
@@ -111,14 +115,20 @@ CANDLE_TUPLE = ["symbol", "resolution", "timestamp", "open", "high", "low", "clo
 def replays(staged: DataFrame) -> DataFrame:
     """Staged rows repeating an earlier staged candle: id, first id of the group, flag.
 
-    Candles match on every field with NULL equal to NULL and NaN equal to NaN
-    (window partitioning groups both); rows are ordered by (create_time, id)
-    with a NULL time last. Groups hold the copies of one candle only.
+    Candles match on every field with NULL equal to NULL and NaN equal to NaN;
+    rows are ordered by (create_time, id) with a NULL time last. The first row
+    of each group comes from a partial aggregation, so however many copies one
+    candle has, they collapse before the shuffle; the join back is NULL-safe.
     """
-    same = Window.partitionBy(*CANDLE_TUPLE)
     first = F.min(F.struct(F.col("create_time").isNull().alias("_late"), "create_time", "id"))
+    groups = (
+        staged.groupBy(*CANDLE_TUPLE)
+        .agg(first["id"].alias("first_id"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
     return (
-        staged.withColumn("first_id", first.over(same)["id"])
+        join_on_keys(staged, groups, CANDLE_TUPLE, "inner")
         .where(F.col("id") != F.col("first_id"))
         .select("id", "first_id", "isloaded")
     )
