@@ -110,6 +110,7 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     landing_dir = os.path.join(work_dir, "landing")
     archive = os.path.join(work_dir, "archive")
     os.makedirs(landing_dir)
+    # A landing file made up for the test.
     with open(os.path.join(landing_dir, "DEMO-AAA_1667261940_1667261760.csv"), "w") as f:
         f.write("c,h,l,o,t,v\n101,102,99,100,1667260800,10\n103,104,100,101,1667260860,20\n")
     staging = os.path.join(work_dir, "staging")
@@ -195,6 +196,7 @@ def test_extract_round_rerun_lands_nothing_twice(spark, work_dir):
 def test_two_extract_rounds_neither_overlap_nor_skip(spark, work_dir):
     from candleflow.sources.tables import read_catalog_csv, read_ledger
 
+    # A catalog made up for the test.
     catalog_path = os.path.join(work_dir, "symbols.csv")
     with open(catalog_path, "w") as f:
         f.write("id,symbol\n1,DEMO:AAA\n2,DEMO:BBB\n")

@@ -13,7 +13,7 @@ from candleflow.operators.series import with_index, with_previous
 
 LINE_COLS = "file_name string, line int, c string, h string, l string, o string, t string, v string, note string"
 
-# A dirty landing file: a repeat that differs only in the stray column, a
+# A dirty landing file, made up for the test: a repeat that differs only in the stray column, a
 # thousands separator, a starred time, a bad price, an empty volume, a revised
 # minute, a NaN, a bad time and two lines out of order.
 DIRTY_FILE = "DEMO-AAA_1667261940_1667261760.csv"
@@ -180,6 +180,7 @@ def test_candlestick_patterns(spark):
 
 
 def test_ledger_fixture(spark):
+    # Ledger rows and catalog made up for the test.
     ledger_rows = [
         (1667261040, 1667260800, 1667260920, "DEMO:AAA", "1", "ok"),
         (1667261340, 1667260921, 1667261100, "DEMO:AAA", "1", "ok"),
@@ -229,6 +230,7 @@ PAYLOAD_COLS = ("request_id bigint, symbol string, resolution string, req_from b
 
 
 def test_payload_routing(spark):
+    # Provider answers made up for the test, including a client error.
     ok = (1, "DEMO:AAA", "1", 1667260800, 1667261040, "ok", [1667260800, 1667260860],
           [100.0, 101.0], [102.0, 104.0], [99.0, 100.0], [101.0, 103.0], [10.0, 20.0], None)
     rows = [

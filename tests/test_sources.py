@@ -22,6 +22,7 @@ def _write(folder, name, text):
 
 @pytest.fixture
 def landing_dir(work_dir):
+    # Landing files made up for the test.
     folder = os.path.join(work_dir, "landing")
     os.makedirs(folder)
     _write(folder, "DEMO-AAA_1667261940_1667261760.csv",
