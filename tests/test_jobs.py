@@ -126,6 +126,9 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     assert sorted((r.resolution, r.timestamp) for r in rows) == [
         ("1min", 1667260800), ("1min", 1667260860), ("5min", 1667260800)]
     assert {r.symbol for r in rows} == {"DEMO-AAA"}
+    archived = [f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
+    assert archived == ["DEMO-AAA_1667261940_1667261760.csv"]
+    assert not [f for f in os.listdir(landing_dir) if f.endswith(".csv")]
 
 
 def test_transform_logs_skipped_files(spark, work_dir):
