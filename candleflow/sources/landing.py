@@ -46,6 +46,15 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     and ``note`` (a ``note`` column, or else the first field past the header).
     """
     whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return lines_of_files(whole)
+
+
+def lines_of_files(whole: DataFrame) -> DataFrame:
+    """Split whole landing files (text rows with ``_metadata``) into named data lines.
+
+    Works on a batch or a streaming DataFrame alike: every step is a
+    per-row expression or a generator.
+    """
     files = whole.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.split(F.regexp_replace(F.col("value"), "\r\n?", "\n"), "\n").alias("_lines"),

@@ -15,12 +15,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions.timeparts import year_month
 from candleflow.operators import cleaning
 from candleflow.session import make_dirs
+from candleflow.sources.landing import lines_of_files
 from candleflow.sources.tables import SCHEMAS
 
 LATENESS = "10 minutes"
@@ -29,30 +29,23 @@ END_OF_INPUT_NAME = "\u0000end-of-input"
 END_OF_INPUT_TIME = "9999999999"
 
 LINE_SCHEMA = SCHEMAS["landing_candles"]
-CSV_SCHEMA = T.StructType([
-    T.StructField(name, T.StringType()) for name in ["c", "h", "l", "o", "t", "v", "note"]
-])
 
 
 def read_lines(spark: SparkSession, source: str, fmt: str = "parquet",
                archive_dir: str | None = None) -> DataFrame:
     """Landing lines as a stream.
 
-    ``fmt="csv"`` reads landing CSV files with an explicit all-text schema and
-    their header, taking ``file_name`` from the file itself; ``archive_dir``
-    then moves each consumed file there once its batch is committed.
-    ``fmt="parquet"`` reads landing lines already held as a table.
+    ``fmt="csv"`` reads landing CSV files as they arrive, each file whole as
+    text (an all-text schema), and binds each to its own header, so files with
+    different column orders mix freely; ``archive_dir`` then moves each
+    consumed file there once its batch is committed. ``fmt="parquet"`` reads
+    landing lines already held as a table.
     """
     reader = spark.readStream
     if archive_dir is not None:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if fmt == "csv":
-        raw = reader.schema(CSV_SCHEMA).option("header", True).option("enforceSchema", False).csv(source)
-        return raw.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("int").alias("line"),
-            "c", "h", "l", "o", "t", "v", "note",
-        )
+        return lines_of_files(reader.text(source, wholetext=True))
     return reader.schema(LINE_SCHEMA).parquet(source)
 
 

@@ -110,9 +110,11 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     landing_dir = os.path.join(work_dir, "landing")
     archive = os.path.join(work_dir, "archive")
     os.makedirs(landing_dir)
-    # A landing file made up for the test.
+    # Landing files made up for the test, with two column orders.
     with open(os.path.join(landing_dir, "DEMO-AAA_1667261940_1667261760.csv"), "w") as f:
-        f.write("c,h,l,o,t,v\n101,102,99,100,1667260800,10\n103,104,100,101,1667260860,20\n")
+        f.write("c,h,l,o,t,v\n101,102,99,100,1667260800,10\n")
+    with open(os.path.join(landing_dir, "DEMO-AAA_1667261940_1667260860.csv"), "w") as f:
+        f.write("t,o,h,l,c,v\n1667260860,101,104,100,103,20\n")
     staging = os.path.join(work_dir, "staging")
     ckpt = os.path.join(work_dir, "ckpt")
     from candleflow.streaming import landing as ls
@@ -126,8 +128,10 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     assert sorted((r.resolution, r.timestamp) for r in rows) == [
         ("1min", 1667260800), ("1min", 1667260860), ("5min", 1667260800)]
     assert {r.symbol for r in rows} == {"DEMO-AAA"}
-    archived = [f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
-    assert archived == ["DEMO-AAA_1667261940_1667261760.csv"]
+    archived = sorted(f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".csv"))
+    assert archived == ["DEMO-AAA_1667261940_1667260860.csv", "DEMO-AAA_1667261940_1667261760.csv"]
+    five = [r for r in rows if r.resolution == "5min"][0]
+    assert (five.open, five.high, five.low, five.close, five.volume) == (100.0, 104.0, 99.0, 103.0, 15.0)
     assert not [f for f in os.listdir(landing_dir) if f.endswith(".csv")]
 
 
