@@ -19,11 +19,16 @@ ACCURACY = 10_000
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median",
-                 accuracy: int = ACCURACY) -> DataFrame:
+                 accuracy: int = ACCURACY, margin: float | None = None) -> DataFrame:
     """Per ``key``: the median of non-NULL ``value`` (mean of the two middle values
-    for an even count)."""
+    for an even count).
+
+    ``margin`` is the band's half-width in quantile terms (default three times
+    the sketch's rank error); a narrower band ranks fewer values but falls
+    back to full ranking more often.
+    """
     vals = df.select(key, value).where(F.col(value).isNotNull())
-    margin = 3.0 / accuracy
+    margin = 3.0 / accuracy if margin is None else margin
     stats = vals.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),

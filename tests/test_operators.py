@@ -398,3 +398,17 @@ def test_series_with_null_symbol(spark):
     assert [r.ema for r in indicators.ema(s, 3).orderBy("timestamp").collect()] == pytest.approx(want_ema)
     assert [r.sma for r in indicators.sma(s, 3).orderBy("timestamp").collect()][2:] == pytest.approx(want_sma[2:])
     assert [r.rsi for r in indicators.rsi(s, 3).orderBy("timestamp").collect()][3:] == pytest.approx(want_rsi[3:])
+
+
+def test_exact_median_falls_back_when_band_misses(spark):
+    from candleflow.operators.quantiles import exact_median
+
+    # A zero-width band around a coarse sketch misses the middle ranks of the
+    # even-count groups, which are then ranked in full.
+    rng = np.random.default_rng(13)
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 1000)]
+    rows += [("b", float(v)) for v in rng.integers(0, 5, 999)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: r.median for r in exact_median(df, "k", "x", accuracy=10, margin=0.0).collect()}
+    want = pd.DataFrame(rows, columns=["k", "x"]).groupby("k")["x"].median().to_dict()
+    assert got == pytest.approx(want)
