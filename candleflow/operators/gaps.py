@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import utc_day
+from candleflow.operators.joins import broadcast_if_small
 from candleflow.operators.series import with_previous
 
 
@@ -26,23 +27,26 @@ def detect_gaps(times: DataFrame, step: int = 60, key: str = "symbol") -> DataFr
 
 
 def fill_gaps(series: DataFrame, step: int = 60, key: str = "symbol") -> DataFrame:
-    """Complete each series with flat candles at the previous close.
+    """Complete each series on the grid of its first time, t0 + k * step, up to its last time.
 
-    ``series`` holds one candle per (key, timestamp). Missing times between two
-    present ones get open = high = low = close = the earlier close, volume 0
-    and ``is_filled`` true; present rows keep their values.
+    ``series`` holds one candle per (key, timestamp). Present grid times keep
+    their candle with ``is_filled`` false; missing grid times get open = high =
+    low = close = the close of the latest earlier present row, volume 0 and
+    ``is_filled`` true. A present time off the grid only carries its close.
     """
     values = ["open", "high", "low", "close", "volume"]
+    first = broadcast_if_small(series.groupBy(key).agg(F.min("timestamp").alias("_t0")))
     prev = with_previous(series.select(key, "timestamp", *values), [key], "timestamp", ["close"])
-    present = prev.select(key, "timestamp", *values, F.lit(False).alias("is_filled"))
-    gap = F.col("timestamp") - F.col("prev_timestamp")
+    prev = prev.join(first, key)
+    on_grid = F.pmod(F.col("timestamp") - F.col("_t0"), F.lit(step)) == 0
+    present = prev.where(on_grid).select(key, "timestamp", *values, F.lit(False).alias("is_filled"))
+    # First grid time after the previous present row.
+    after = F.col("prev_timestamp") + step - F.pmod(F.col("prev_timestamp") - F.col("_t0"), F.lit(step))
     filled = (
-        prev.where(gap > step)
+        prev.where(after < F.col("timestamp"))
         .select(
             key,
-            F.explode(
-                F.sequence(F.col("prev_timestamp") + step, F.col("timestamp") - 1, F.lit(step).cast("bigint"))
-            ).alias("timestamp"),
+            F.explode(F.sequence(after, F.col("timestamp") - 1, F.lit(step).cast("bigint"))).alias("timestamp"),
             F.col("prev_close").alias("_c"),
         )
         .select(

@@ -772,13 +772,16 @@ one AS (
 ),
 p AS (
   SELECT *, lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS pt,
-            lag(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS pc
+            lag(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS pc,
+            min(timestamp) OVER (PARTITION BY symbol) AS t0
   FROM one
-)
-SELECT symbol, timestamp, open, high, low, close, volume, false AS is_filled FROM p
+),
+g AS (SELECT *, pt + 60 - ((pt - t0) % 60 + 60) % 60 AS nxt FROM p)
+SELECT symbol, timestamp, open, high, low, close, volume, false AS is_filled FROM g
+WHERE ((timestamp - t0) % 60 + 60) % 60 = 0
 UNION ALL
-SELECT symbol, unnest(range(pt + 60, timestamp, 60)) AS timestamp, pc, pc, pc, pc, 0.0, true
-FROM p WHERE timestamp - pt > 60
+SELECT symbol, unnest(range(nxt, timestamp, 60)) AS timestamp, pc, pc, pc, pc, 0.0, true
+FROM g WHERE nxt < timestamp
 """
 
 LEDGER_POINTS = """

@@ -412,3 +412,11 @@ def test_exact_median_falls_back_when_band_misses(spark):
     got = {r.k: r.median for r in exact_median(df, "k", "x", accuracy=10, margin=0.0).collect()}
     want = pd.DataFrame(rows, columns=["k", "x"]).groupby("k")["x"].median().to_dict()
     assert got == pytest.approx(want)
+
+
+def test_fill_gaps_follows_first_time_grid(spark):
+    cols = "symbol string, timestamp bigint, open double, high double, low double, close double, volume double"
+    # Made-up series with one present time off the grid of the first time.
+    rows = [("S", 0, 1.0, 1.0, 1.0, 1.0, 1.0), ("S", 90, 2.0, 2.0, 2.0, 2.0, 1.0), ("S", 240, 3.0, 3.0, 3.0, 3.0, 1.0)]
+    got = sorted((r.timestamp, r.close, r.is_filled) for r in gaps.fill_gaps(spark.createDataFrame(rows, cols)).collect())
+    assert got == [(0, 1.0, False), (60, 1.0, True), (120, 2.0, True), (180, 2.0, True), (240, 3.0, False)]
