@@ -37,6 +37,7 @@ def tick_candles(events: DataFrame) -> DataFrame:
 
 
 def event_tick_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stand-in one-minute candles from the shared events table, one series per event type."""
     use_utc(spark)
     return tick_candles(read_table(spark, tables_dir, "events"))
 
