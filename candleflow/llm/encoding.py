@@ -77,12 +77,15 @@ class LengthTable:
         return sum(map(self._lengths.__getitem__, self._pieces(text)))
 
 
-_length_tables: dict[int, LengthTable] = {}
+_length_tables: dict[str, LengthTable] = {}
 
 
-def length_table(path: str, frequent) -> LengthTable:
-    """The worker's table for a broadcast variable of frequent pre-token lengths, with what earlier tasks cached."""
-    if frequent.id not in _length_tables:
+def length_table(path: str, frequent, name: str) -> LengthTable:
+    """The worker's table for a broadcast variable of frequent pre-token lengths, with what earlier tasks cached.
+
+    `name` tells the tables of different corpora apart.
+    """
+    if name not in _length_tables:
         _length_tables.clear()
-        _length_tables[frequent.id] = LengthTable(path, frequent.value)
-    return _length_tables[frequent.id]
+        _length_tables[name] = LengthTable(path, frequent.value)
+    return _length_tables[name]

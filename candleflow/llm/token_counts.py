@@ -8,6 +8,7 @@ the worker that meets it and kept in that worker's cache.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,10 +39,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT)
     by row. Columns of `docs` other than doc_id and text are ignored.
     """
     docs = docs.select("doc_id", "text")
-    table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, tokenizer_path))
+    table, name = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, tokenizer_path)), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = length_table(tokenizer_path, table)
+        lengths = length_table(tokenizer_path, table, name)
         for batch in batches:
             counts = [lengths.count(text.as_py()) for text in batch["text"]]
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())

@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "ids": [total]})
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(write, "part int, path string, ids long").collect()
+    files = ordered.mapInArrow(write, "part long, path string, ids long").collect()
     return [(r["path"], r["ids"]) for r in sorted(files, key=lambda r: r["part"])]
 
 
