@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.llm.components import connected_components
@@ -138,11 +138,17 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     shingle_sets(asked, words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
+    def differing(one: str, two: str) -> Column:
+        return sum((F.bit_count(F.col(one)[k].bitwiseXOR(F.col(two)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+
     for turn in range(PIVOT_ROUNDS):
-        members = buckets.select("bucket", "doc").join(labels, "doc")
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("order"), F.col(c).alias("pivot"), F.col("label").alias("group"))
-        pivots = members.groupBy("bucket").agg(F.min(order("doc")).alias("p"))
-        asks = members.join(pivots, "bucket").where("label <> p.group").groupBy("doc").agg(F.min("p").alias("p"))
+        # Buckets have pivots of their own, and a document asks the one whose sketch is closest.
+        members = buckets.join(labels, "doc")
+        pivots = members.groupBy("bucket").agg(F.min(F.struct(
+            F.xxhash64("doc", "bucket", F.lit(turn)).alias("order"), F.col("doc").alias("pivot"), F.col("label").alias("group"), "sketch")).alias("p"))
+        asks = members.join(pivots.select("bucket", "p.pivot", "p.group", F.col("p.sketch").alias("other")), "bucket").where("label <> group")
+        asks = asks.withColumn("far", differing("sketch", "other")).where(F.col("far") <= most_differing_bits(percent))
+        asks = asks.groupBy("doc").agg(F.min(F.struct("far", "pivot")).alias("p"))
         links = confirmed(asks.select(F.col("doc").alias("a"), F.col("p.pivot").alias("b")), sets, percent)
         labels = _merged(labels, links)
 
@@ -152,8 +158,7 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     left = members.join(main, "bucket")
     one = left.where("label <> main").select("bucket", F.col("doc").alias("a"), F.col("label").alias("x"), F.col("sketch").alias("s"))
     two = left.select("bucket", F.col("doc").alias("b"), F.col("label").alias("y"), F.col("sketch").alias("t"))
-    differing = sum((F.bit_count(F.col("s")[k].bitwiseXOR(F.col("t")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    close = one.join(two, "bucket").where("x <> y").where(differing <= most_differing_bits(percent))
+    close = one.join(two, "bucket").where("x <> y").where(differing("s", "t") <= most_differing_bits(percent))
     pairs = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     labels = _merged(labels, confirmed(pairs, sets, percent))
 
