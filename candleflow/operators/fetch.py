@@ -38,8 +38,6 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-MAX_ERROR_CHARS = 5000
-
 
 def fetch(requests: DataFrame, client_factory: Callable[[], Client], parallelism: int = 8) -> DataFrame:
     """One answer row per request row (``symbol, resolution, range_from, range_to``)."""
@@ -67,7 +65,7 @@ def fetch(requests: DataFrame, client_factory: Callable[[], Client], parallelism
                     row["error"] = None
                 except Exception as exc:  # a failed call is an answer, not a failed task
                     row.update({k: None for k in ["s", "t", "o", "h", "l", "c", "v"]})
-                    row["error"] = f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS]
+                    row["error"] = f"{type(exc).__name__}: {exc}"
                 row["received_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
                 out.append(row)
             yield pd.DataFrame(out, columns=[f.name for f in ANSWER_SCHEMA.fields])

@@ -184,3 +184,24 @@ def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     """
     missing = {k: (v if hasattr(v, "alias") else F.lit(v)) for k, v in defaults.items() if k not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def numbered_rows(rows: DataFrame, first_id: int) -> DataFrame:
+    """``rows`` with an ``id`` counted up from ``first_id``, the same for the same rows.
+
+    Rows are numbered within each symbol and month; only the counts of those
+    groups are added up in one place.
+    """
+    group = ["year_month", "symbol"]
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        F.col("year_month").alias("_month"), F.col("symbol").alias("_symbol"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+    )
+    order = Window.partitionBy(*group).orderBy("resolution", "timestamp", "open", "high", "low", "close", "volume")
+    placed = rows.withColumn("_at", F.row_number().over(order)).join(
+        starts, F.col("year_month").eqNullSafe(F.col("_month")) & F.col("symbol").eqNullSafe(F.col("_symbol"))
+    )
+    number = F.lit(first_id) + F.col("_start") + F.col("_at") - 1
+    return placed.withColumn("id", number.cast("bigint")).drop("_at", "_start", "_month", "_symbol")

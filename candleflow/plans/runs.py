@@ -59,15 +59,18 @@ def run_transform(
     ``now``) partitioned by ``year_month`` and ``run_id``; then records the
     consumed files; then logs row counts per symbol. Files that are listed but
     have no lines, and names that do not parse, are reported and not consumed.
-    Rerunning ``run_id`` after a stop stages nothing twice.
+    Rerunning ``run_id`` after a stop stages nothing twice. Run ids ascend: a
+    run's staging ids continue from those of the runs before it, and a rerun
+    gives every row the id it had.
     """
     consumed = _read_or_empty(spark, consumed_path, "file_name string, run_id bigint").where(
         F.col("run_id") != run_id
     )
     fresh = lines.join(consumed.select("file_name"), "file_name", "left_anti")
     rows = resample.staged_rows(cleaning.clean_candles(fresh))
-    staged = warehouse.with_year_month(rows).withColumns({
-        "id": F.monotonically_increasing_id(),
+    earlier = _read_or_empty(spark, staging_path, "id bigint, run_id bigint").where(F.col("run_id") < run_id)
+    last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
+    staged = warehouse.numbered_rows(warehouse.with_year_month(rows), last_id + 1).withColumns({
         "isloaded": F.lit(False),
         "create_time": F.lit(now).cast("timestamp"),
         "run_id": F.lit(run_id).cast("bigint"),
@@ -140,7 +143,8 @@ def run_warehouse_load(
     facts = warehouse.with_year_month(
         warehouse.attach_keys(todo, dims["symbol"], dims["resolution"])
     ).select(
-        F.col("id").alias("staged_id"), "symbol_id", "resolution_id", *warehouse.FACT_VALUES,
+        # Each staged row becomes one fact, so its id serves the fact as well.
+        "id", F.col("id").alias("staged_id"), "symbol_id", "resolution_id", *warehouse.FACT_VALUES,
         "timestamp", "year_month", F.lit(now).cast("timestamp").alias("create_time"),
         F.lit(load_id).cast("bigint").alias("load_id"),
     )
@@ -227,6 +231,7 @@ def run_extract_round(
         landed.select("round_id", "label", F.col("close").alias("c"), F.col("high").alias("h"),
                       F.col("low").alias("l"), F.col("open").alias("o"),
                       F.col("timestamp").alias("t"), F.col("volume").alias("v"))
+        .repartition("label").sortWithinPartitions("label", "t")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).partitionBy("round_id", "label").csv(landing_path)
     )

@@ -134,8 +134,8 @@ def _differs(a: str, b: str, rel: float = 1e-9):
     x, y = F.col(a), F.col(b)
     both_nan = F.isnan(x) & F.isnan(y)
     one_nan = F.isnan(x) != F.isnan(y)
-    far = F.abs(x - y) > F.lit(rel) * F.greatest(F.abs(x), F.abs(y))
-    return F.when(both_nan, F.lit(False)).when(one_nan, F.lit(True)).otherwise(F.coalesce(far, x.isNull() != y.isNull()))
+    far = (F.abs(x - y) > F.lit(rel) * F.greatest(F.abs(x), F.abs(y))) | (F.abs(x - y) == F.lit(float("inf")))
+    return F.when(both_nan | (x == y), F.lit(False)).when(one_nan, F.lit(True)).otherwise(F.coalesce(far, x.isNull() != y.isNull()))
 
 
 def staged_five_minute_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ decides what is acceptable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REQUIRED_COLUMNS = ["c", "h", "l", "o", "t", "v"]
@@ -25,6 +25,17 @@ def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df
 
 
+def landing_name(path: Column) -> Column:
+    """The landing file name of a path: the file's own, or that of its ``label=`` folder.
+
+    The extract writes each answer as one file in a folder named by its label.
+    """
+    label = F.regexp_extract(path, "/label=([^/]+)/[^/]+$", 1)
+    return F.when(label != "", F.concat(F.regexp_replace(F.url_decode(label), r"\.csv$", ""), F.lit(".csv"))).otherwise(
+        F.element_at(F.split(path, "/"), -1)
+    )
+
+
 def list_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The landing folder as a table: file name, size and modification time.
 
@@ -32,7 +43,7 @@ def list_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return listing.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        landing_name(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
@@ -56,7 +67,7 @@ def lines_of_files(whole: DataFrame) -> DataFrame:
     per-row expression or a generator.
     """
     files = whole.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        landing_name(F.col("_metadata.file_path")).alias("file_name"),
         F.split(F.regexp_replace(F.col("value"), "\r\n?", "\n"), "\n").alias("_lines"),
     )
     header = F.transform(F.split(F.element_at("_lines", 1), ","), lambda h: F.trim(h))
@@ -90,6 +101,6 @@ def files_missing_columns(spark: SparkSession, path: str) -> DataFrame:
     )
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     return whole.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        landing_name(F.col("_metadata.file_path")).alias("file_name"),
         F.array_except(required, header).alias("missing"),
     ).where(F.size("missing") > 0)

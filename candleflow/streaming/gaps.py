@@ -63,4 +63,6 @@ def gap_alert_batch(work_dir: str, step: int = 60):
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(alerts_path(work_dir)).select("symbol", "gap_from", "gap_to", "missing")
+    """All alerts so far; none at all if no series has a gap."""
+    schema = "symbol string, gap_from bigint, gap_to bigint, missing bigint"
+    return spark.read.schema(schema).parquet(alerts_path(work_dir))

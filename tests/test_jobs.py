@@ -7,9 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from candleflow.functions.parsing import file_name_valid
 from candleflow.operators import cleaning, resample
 from candleflow.plans import landing, runs, streams, warehouse
+from candleflow.sources import landing as landing_files
 from candleflow.sources.tables import read_table
+from candleflow.streaming import gaps
 from tests.conftest import assert_same_rows, tables_dir
 
 NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -234,3 +237,42 @@ def test_two_extract_rounds_neither_overlap_nor_skip(spark, work_dir):
         assert rows[1]["to"] <= second_now - 60
     landed = spark.read.option("header", True).csv(paths["landing"])
     assert landed.select("t", "label").distinct().count() == landed.count()
+
+
+def test_two_transforms_and_two_loads_lose_no_row(spark, work_dir):
+    folder = tables_dir("sf0.001")
+    lines, listing = read_table(spark, folder, "landing_candles"), read_table(spark, folder, "landing_files")
+    paths = {k: os.path.join(work_dir, k) for k in ["staging", "consumed", "audit", "dims", "facts", "loads"]}
+    half = F.pmod(F.xxhash64("file_name"), F.lit(2))
+    for run in (1, 2):
+        for _ in range(2):  # The second pass is a rerun.
+            part = [t.where(half == run - 1) for t in (lines, listing)]
+            runs.run_transform(spark, *part, paths["staging"], paths["consumed"], paths["audit"], run, NOW)
+        staged = spark.read.parquet(paths["staging"])
+        runs.run_warehouse_load(spark, staged, paths["dims"], paths["facts"], paths["loads"], run, NOW)
+    ids = [r["id"] for r in spark.read.parquet(paths["staging"]).select("id").collect()]
+    assert sorted(ids) == list(range(len(ids)))
+    assert sorted(r["id"] for r in spark.read.parquet(paths["facts"]).select("id").collect()) == sorted(ids)
+
+
+def test_landed_answers_can_be_transformed(spark, work_dir):
+    answers = read_table(spark, tables_dir("sf0.001"), "api_responses")
+    paths = {k: os.path.join(work_dir, k) for k in ["landing", "ledger", "audit"]}
+    landed = runs.run_extract_round(spark, answers, paths["landing"], paths["ledger"], paths["audit"], 1, NOW)
+    lines = landing_files.read_landing_files(spark, paths["landing"])
+    names = {r["file_name"] for r in lines.select("file_name").distinct().collect()}
+    assert names == {r["file_name"] for r in landing_files.list_landing_folder(spark, paths["landing"]).select("file_name").collect()}
+    assert lines.count() == landed.count()
+    assert lines.where(~file_name_valid(F.col("file_name"))).count() == 0
+    assert cleaning.clean_candles(lines).count() > 0
+
+
+def test_equal_infinite_values_do_not_differ(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = spark.createDataFrame([(inf, inf), (nan, nan), (1.0, 1.0), (inf, -inf), (1.0, nan)], "a double, b double")
+    assert [r[0] for r in rows.select(warehouse._differs("a", "b")).collect()] == [False, False, False, True, True]
+
+
+def test_alerts_of_a_stream_without_gaps_are_empty(spark, work_dir):
+    os.makedirs(gaps.alerts_path(work_dir))
+    assert gaps.read_alerts(spark, work_dir).count() == 0
