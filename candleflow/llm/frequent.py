@@ -15,7 +15,8 @@ def frequent_items(rows: DataFrame, item: Column, k: int, tracked: int, by: str
     depends on the number of tasks, not of rows. Every value with a share above about 4 / tracked
     of the rows is among them if `k` is large enough. NULL values are not counted.
     """
-    keys = [by] if by else []
+    # Without a key, tasks that have no rows would add sketches of no type, so there is always one.
+    rows, keys = (rows, [by]) if by else (rows.withColumn("_all", F.lit(0)), ["_all"])
     parts = (
         rows.select(*keys, item.alias("_item"), F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_part"))
         .groupBy(*keys, "_part")
@@ -24,4 +25,4 @@ def frequent_items(rows: DataFrame, item: Column, k: int, tracked: int, by: str
     best = parts.groupBy(*keys).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {k})").alias("_top")
     )
-    return best.select(*keys, F.explode("_top.item").alias("item")).where("item IS NOT NULL")
+    return best.select(*([by] if by else []), F.explode("_top.item").alias("item")).where("item IS NOT NULL")
