@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import utc_day
-from candleflow.operators.joins import broadcast_if_small
 from candleflow.operators.series import with_previous
 
 
@@ -35,7 +34,7 @@ def fill_gaps(series: DataFrame, step: int = 60, key: str = "symbol") -> DataFra
     ``is_filled`` true. A present time off the grid only carries its close.
     """
     values = ["open", "high", "low", "close", "volume"]
-    first = broadcast_if_small(series.groupBy(key).agg(F.min("timestamp").alias("_t0")))
+    first = series.groupBy(key).agg(F.min("timestamp").alias("_t0"))
     prev = with_previous(series.select(key, "timestamp", *values), [key], "timestamp", ["close"])
     prev = prev.join(first, key)
     on_grid = F.pmod(F.col("timestamp") - F.col("_t0"), F.lit(step)) == 0

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleflow.operators.joins import broadcast_if_small
 from candleflow.operators.series import join_on_keys
 
 SYMBOL_FORM = r"^[A-Za-z0-9]+:[A-Za-z0-9_]+$"
@@ -63,8 +62,8 @@ def ohlc_flags(facts: DataFrame) -> DataFrame:
 
 def key_problems(facts: DataFrame, dim_symbols: DataFrame, dim_resolutions: DataFrame) -> DataFrame:
     """Facts with NULL or dangling surrogate keys, or repeating an earlier fact's key."""
-    sym_ids = broadcast_if_small(dim_symbols.select(F.col("id").alias("symbol_id")).distinct())
-    res_ids = broadcast_if_small(dim_resolutions.select(F.col("id").alias("resolution_id")).distinct())
+    sym_ids = dim_symbols.select(F.col("id").alias("symbol_id")).distinct()
+    res_ids = dim_resolutions.select(F.col("id").alias("resolution_id")).distinct()
     f = facts.select("id", "symbol_id", "resolution_id", "timestamp")
     null_sym = f.where(F.col("symbol_id").isNull()).select(F.lit("null_symbol_id").alias("kind"), "id")
     null_res = f.where(F.col("resolution_id").isNull()).select(

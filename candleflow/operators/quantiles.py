@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleflow.operators.joins import broadcast_if_small
 
 ACCURACY = 10_000
 
@@ -38,8 +37,7 @@ def exact_median(df: DataFrame, key: str, value: str, out: str = "median",
         F.floor((F.col("_n") + 1) / 2).alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
     )
-    bands = broadcast_if_small(stats)
-    tagged = vals.join(bands, key)
+    tagged = vals.join(stats, key)
     below = tagged.where(F.col(value) < F.col("_lo")).groupBy(key).agg(F.count(F.lit(1)).alias("_below"))
     inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
     order = Window.partitionBy(key).orderBy(value)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import year_month
-from candleflow.operators.joins import broadcast_if_small
 from candleflow.session import checkpoint_root
 
 FACT_VALUES = ["open", "high", "low", "close", "volume"]
@@ -65,10 +64,8 @@ def attach_keys(
     Left joins: a row whose text has no member keeps a NULL key rather than
     being lost.
     """
-    sym = broadcast_if_small(symbol_ids.select(F.col("symbol"), F.col("id").alias("symbol_id")))
-    res = broadcast_if_small(
-        resolution_ids.select(F.col("resolution"), F.col("id").alias("resolution_id"))
-    )
+    sym = symbol_ids.select(F.col("symbol"), F.col("id").alias("symbol_id"))
+    res = resolution_ids.select(F.col("resolution"), F.col("id").alias("resolution_id"))
     return rows.join(sym, "symbol", "left").join(res, "resolution", "left")
 
 
@@ -142,10 +139,8 @@ def resolve_fact_keys(
     how: str = "inner",
 ) -> DataFrame:
     """Facts with the dimension texts for their surrogate keys."""
-    sym = broadcast_if_small(dim_symbols.select(F.col("id").alias("symbol_id"), "symbol"))
-    res = broadcast_if_small(
-        dim_resolutions.select(F.col("id").alias("resolution_id"), "resolution")
-    )
+    sym = dim_symbols.select(F.col("id").alias("symbol_id"), "symbol")
+    res = dim_resolutions.select(F.col("id").alias("resolution_id"), "resolution")
     return facts.join(sym, "symbol_id", how).join(res, "resolution_id", how)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from candleflow.functions.timeparts import year_month
 from candleflow.operators import analytics, indicators, warehouse
 from candleflow.operators.correlation import return_correlation as correlate
-from candleflow.operators.joins import broadcast_if_small
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -98,10 +97,8 @@ def price_spike_detection(spark: SparkSession, tables_dir: str, k: float = 10.0)
 def history_report(spark: SparkSession, tables_dir: str, resolution: str = "1min") -> DataFrame:
     """Daily candle per symbol at one resolution, from facts with known keys."""
     facts, dim_s, dim_r = _star(spark, tables_dir)
-    res_ids = broadcast_if_small(
-        dim_r.where(F.col("resolution") == resolution).select(F.col("id").alias("resolution_id"))
-    )
-    sym = broadcast_if_small(dim_s.select(F.col("id").alias("symbol_id"), "symbol"))
+    res_ids = dim_r.where(F.col("resolution") == resolution).select(F.col("id").alias("resolution_id"))
+    sym = dim_s.select(F.col("id").alias("symbol_id"), "symbol")
     named = facts.join(res_ids, "resolution_id", "left_semi").join(sym, "symbol_id")
     return analytics.daily_history(named).select(
         "symbol", "day", "open", "high", "low", "close", "volume", "candles"

@@ -1,9 +1,11 @@
 """Streaming jobs run over a table that arrives as one input, then stopped.
 
 Each job runs its stream with ``availableNow`` triggers on a fresh checkpoint
-below the session's checkpoint folder, declares the input complete, and
-returns the rows its sink committed. ``work_dir`` may name an existing folder
-to resume a stopped run from its checkpoint instead.
+below the session's checkpoint folder and returns the rows its sink committed.
+``work_dir`` may name an existing folder to resume a stopped run from its
+checkpoint instead. Jobs with windows take ``complete``: by default the input
+is over and all windows close; if more will arrive, pass False, and
+windows still open wait in the checkpoint for the next run.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions.parsing import file_name_valid
 from candleflow.operators import cleaning
@@ -21,20 +24,15 @@ from candleflow.streaming import gaps as gap_stream
 from candleflow.streaming import landing as ls
 from candleflow.streaming import load as load_stream
 
+STAGED = (
+    "symbol string, timestamp bigint, open double, high double, low double, close double, volume double, "
+    "resolution string, year_month int"
+)
 
-def _run_to_end(spark: SparkSession, work_dir: str, start) -> list:
-    """Run ``start()`` (returning started queries) over one complete arrival.
 
-    The input is declared complete before the run, so the marker arrives with
-    the data and the following micro-batch closes every window. Rows dropped
-    as late are recorded per batch in ``<work_dir>/late_rows``.
-    """
-    ls.finish(spark, work_dir)
-    queries = start()
-    for q in queries:
-        q.awaitTermination()
-    ls.record_late_rows(spark, queries, os.path.join(work_dir, "late_rows"))
-    return queries
+def _clean_stream(spark: SparkSession, tables_dir: str, control: DataFrame | None = None) -> DataFrame:
+    source = stream_source_path(spark, table_path(tables_dir, "landing_candles"))
+    return ls.dedup(ls.clean_events(ls.read_lines(spark, source), control))
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -42,77 +40,58 @@ def stream_dedup(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     use_utc(spark)
     work_dir = work_dir or new_work_dir(spark, "stream_dedup")
     out = os.path.join(work_dir, "out")
+    rows = _clean_stream(spark, tables_dir).drop("event_time").withColumn("resolution", F.lit("1min"))
+    query = ls.start_parquet(rows, out, os.path.join(work_dir, "ckpt"))
+    ls.follow(spark, query, os.path.join(work_dir, "late_rows"))
+    return spark.read.schema(rows.schema).parquet(out).select(*cleaning.CANDLE_COLUMNS)
 
-    def start():
-        events = ls.clean_events(
-            ls.read_lines(spark, stream_source_path(spark, table_path(tables_dir, "landing_candles"))),
-            ls.read_control(spark, work_dir),
-        )
-        rows = ls.dedup(events).drop("event_time").withColumn("resolution", F.lit("1min"))
-        return [ls.start_parquet(rows, out, os.path.join(work_dir, "ckpt"))]
-
-    _run_to_end(spark, work_dir, start)
-    return spark.read.parquet(out).select(*cleaning.CANDLE_COLUMNS)
 
-
-def stream_resample(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_resample(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                    complete: bool = True) -> DataFrame:
     """Closed tumbling five-minute windows of the arriving landing stream."""
     use_utc(spark)
     work_dir = work_dir or new_work_dir(spark, "stream_resample")
     out = os.path.join(work_dir, "out")
-
-    def start():
-        events = ls.clean_events(
-            ls.read_lines(spark, stream_source_path(spark, table_path(tables_dir, "landing_candles"))),
-            ls.read_control(spark, work_dir),
-        )
-        windows = ls.five_minute_windows(ls.dedup(events))
-        return [ls.start_parquet(windows, out, os.path.join(work_dir, "ckpt"))]
-
-    _run_to_end(spark, work_dir, start)
-    return spark.read.parquet(out).select(
+    if complete:
+        ls.finish(spark, work_dir)
+    windows = ls.five_minute_windows(_clean_stream(spark, tables_dir, ls.read_control(spark, work_dir)))
+    query = ls.start_parquet(windows, out, os.path.join(work_dir, "ckpt"))
+    ls.follow(spark, query, os.path.join(work_dir, "late_rows"))
+    return spark.read.schema(windows.schema).parquet(out).select(
         "symbol", "window_start", "timestamp", "open", "high", "low", "close", "volume"
     )
 
 
 def run_ingest(spark: SparkSession, source: str, staging: str, work_dir: str, fmt: str = "parquet",
-               archive_dir: str | None = None, available_now: bool = True) -> list:
+               archive_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the streaming transform: one-minute and five-minute rows appended to staging.
 
-    Staging holds one exactly-once Parquet sink per resolution, each
-    partitioned by ``year_month``.
+    One query writes both resolutions, so a batch commits both or neither, and
+    a landing file is archived only after that. Staging is one
+    exactly-once Parquet sink partitioned by ``resolution`` and ``year_month``.
     """
-
-    def events():
-        return ls.clean_events(
-            ls.read_lines(spark, source, fmt, archive_dir), ls.read_control(spark, work_dir)
-        )
-
-    one = ls.staged_one_minute(ls.dedup(events()))
-    five = ls.staged_five_minute(ls.five_minute_windows(ls.dedup(events())))
-    return [
-        ls.start_parquet(one, os.path.join(staging, "resolution=1min"),
-                         os.path.join(work_dir, "ckpt_1min"), ["year_month"], available_now),
-        ls.start_parquet(five, os.path.join(staging, "resolution=5min"),
-                         os.path.join(work_dir, "ckpt_5min"), ["year_month"], available_now),
-    ]
+    lines = ls.read_lines(spark, source, fmt, archive_dir)
+    rows = ls.staged_rows(ls.clean_events(lines, ls.read_control(spark, work_dir)))
+    return ls.start_parquet(
+        rows, staging, os.path.join(work_dir, "ckpt"), ["resolution", "year_month"], available_now
+    )
 
 
 def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    parts = [
-        spark.read.parquet(os.path.join(staging, f"resolution={r}")).withColumn("resolution", F.lit(r))
-        for r in ("1min", "5min")
-    ]
-    return parts[0].unionByName(parts[1])
+    """Staged rows of both resolutions; none if nothing was staged yet."""
+    return spark.read.schema(STAGED).parquet(staging)
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                  complete: bool = True) -> DataFrame:
     """Streaming transform of the landing lines into staged one- and five-minute rows."""
     use_utc(spark)
     work_dir = work_dir or new_work_dir(spark, "stream_ingest")
     staging = os.path.join(work_dir, "staging")
-    source = stream_source_path(spark, table_path(tables_dir, "landing_candles"))
-    _run_to_end(spark, work_dir, lambda: run_ingest(spark, source, staging, work_dir))
+    if complete:
+        ls.finish(spark, work_dir)
+    query = run_ingest(spark, stream_source_path(spark, table_path(tables_dir, "landing_candles")), staging, work_dir)
+    ls.follow(spark, query, os.path.join(work_dir, "late_rows"))
     return read_staging(spark, staging).select(
         "symbol", "resolution", "timestamp", "open", "high", "low", "close", "volume"
     )

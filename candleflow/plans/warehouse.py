@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import bucket_start
 from candleflow.operators import approx, quality, resample, warehouse
-from candleflow.operators.joins import broadcast_if_small
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -61,11 +60,11 @@ def candle_range_read(
 ) -> DataFrame:
     """One symbol's candles of one resolution in [start, end)."""
     facts = _t(spark, tables_dir, "fact_candles")
-    sym = broadcast_if_small(
+    sym = (
         _t(spark, tables_dir, "dim_symbols").where(F.col("symbol") == symbol)
         .select(F.col("id").alias("symbol_id"))
     )
-    res = broadcast_if_small(
+    res = (
         _t(spark, tables_dir, "dim_resolutions").where(F.col("resolution") == resolution)
         .select(F.col("id").alias("resolution_id"))
     )

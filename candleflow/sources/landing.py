@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REQUIRED_COLUMNS = ["c", "h", "l", "o", "t", "v"]
-# Most fields a data line may hold; fields beyond the header go to ``note``.
-MAX_FIELDS = 16
+# One field of a CSV line that starts with a comma: quoted (a doubled quote stands for one) or plain.
+FIELD = r',("[^"]*(?:""[^"]*)*+"|[^,]*)'
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,6 +60,15 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     return lines_of_files(whole)
 
 
+def csv_fields(line: Column) -> Column:
+    """All fields of a CSV line, however many; an empty one is NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+    ).when(f != "", f))
+
+
 def lines_of_files(whole: DataFrame) -> DataFrame:
     """Split whole landing files (text rows with ``_metadata``) into named data lines.
 
@@ -76,15 +85,13 @@ def lines_of_files(whole: DataFrame) -> DataFrame:
         header.alias("_header"),
         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_text"),
     ).where(F.length("_text") > 0)
-    field_schema = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
-    parsed = data.withColumn("_f", F.from_csv(F.col("_text"), field_schema))
-    fields = F.array(*[F.col(f"_f._c{i}") for i in range(MAX_FIELDS)])
+    # A generator keeps the fields from being parsed anew for every column that uses them.
+    parsed = data.select("file_name", "_header", "_pos", F.inline(F.array(F.struct(csv_fields(F.col("_text")).alias("_fields")))))
 
     def named(name: str):
-        at = F.array_position(F.col("_header"), name).cast("int")
-        return F.when(at > 0, F.element_at(fields, at))
+        return F.get("_fields", F.array_position(F.col("_header"), name).cast("int") - 1)
 
-    extra = F.when(F.size("_header") < MAX_FIELDS, F.element_at(fields, F.size("_header") + 1))
+    extra = F.get("_fields", F.size("_header"))
     return parsed.select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line"),

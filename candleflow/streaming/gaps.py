@@ -65,4 +65,5 @@ def gap_alert_batch(work_dir: str, step: int = 60):
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """All alerts so far; none at all if no series has a gap."""
     schema = "symbol string, gap_from bigint, gap_to bigint, missing bigint"
-    return spark.read.schema(schema).parquet(alerts_path(work_dir))
+    path = alerts_path(work_dir)
+    return spark.read.schema(schema).parquet(path).drop("batch") if path_exists(spark, path) else spark.createDataFrame([], schema)

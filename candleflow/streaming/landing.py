@@ -3,8 +3,8 @@
 Arriving lines are cleaned with the same column expressions as the batch
 transform. Event time is the candle time; the lateness allowance (10 minutes
 by default) bounds the deduplication and window state. Windows are emitted in
-append mode, i.e. once the watermark has passed them. When an input is
-complete, ``finish`` drops an end-of-input marker into a control folder read as
+append mode, i.e. once the watermark has passed them. When no more input will
+ever come, ``finish`` drops an end-of-input marker into a control folder read as
 a second source: it carries a far-future event time, which closes every open
 window, and is itself never a candle.
 """
@@ -27,6 +27,9 @@ LATENESS = "10 minutes"
 WINDOW = "5 minutes"
 END_OF_INPUT_NAME = "\u0000end-of-input"
 END_OF_INPUT_TIME = "9999999999"
+# Event times lie this many seconds (a whole number of windows) after candle
+# times: watermarks start at 1970, and a candle of that moment is not late.
+EVENT_SHIFT = 86_400
 
 LINE_SCHEMA = SCHEMAS["landing_candles"]
 
@@ -72,7 +75,9 @@ def clean_events(lines: DataFrame, control: DataFrame | None = None,
     """Good candles of arriving lines with ``event_time`` and a watermark."""
     src = lines.unionByName(control) if control is not None else lines
     parsed = cleaning.parse_lines(src).where(F.col("timestamp").isNotNull())
-    timed = parsed.withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
+    # The end-of-input marker lies a day past the last time a candle may have.
+    ahead = F.when(F.col("file_name") == END_OF_INPUT_NAME, 2 * EVENT_SHIFT).otherwise(EVENT_SHIFT)
+    timed = parsed.withColumn("event_time", F.timestamp_seconds(F.col("timestamp") + ahead))
     # The filter names event_time so that it stays above the watermark: a
     # filter on other columns alone would be pushed below it, and the
     # end-of-input marker would then never move the watermark.
@@ -102,7 +107,7 @@ def five_minute_windows(distinct: DataFrame) -> DataFrame:
     )
     return agg.select(
         "symbol",
-        F.unix_seconds(F.col("window.start")).alias("window_start"),
+        (F.unix_seconds(F.col("window.start")) - EVENT_SHIFT).alias("window_start"),
         "timestamp",
         F.col("_first.open").alias("open"),
         "high", "low",
@@ -111,32 +116,39 @@ def five_minute_windows(distinct: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(query: StreamingQuery) -> list[dict]:
-    """Rows dropped by the watermark, per completed batch of ``query``."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
-        out.append({"batch_id": p["batchId"], "late_rows": dropped})
-    return out
+def late_rows(query: StreamingQuery) -> dict[int, int]:
+    """Rows dropped by the watermark in each recent batch of ``query``."""
+    return {
+        p["batchId"]: sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
+        for p in query.recentProgress if "addBatch" in p["durationMs"]
+    }
 
 
-def record_late_rows(spark: SparkSession, queries: list[StreamingQuery], path: str) -> None:
-    """Append the per-batch late-row counts of finished queries to a small table."""
-    rows = [
-        (q.name or str(q.id), int(r["batch_id"]), int(r["late_rows"]))
-        for q in queries for r in late_rows(q)
-    ]
-    schema = "query string, batch_id bigint, late_rows bigint"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+def follow(spark: SparkSession, query: StreamingQuery, late_path: str, every: int = 5) -> None:
+    """Wait until ``query`` ends, and append each batch's late-row count to a small table.
+
+    Spark remembers only the latest batches, so they are read every few seconds.
+    """
+    last, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(every)
+        fresh = [(str(query.id), b, n) for b, n in late_rows(query).items() if b > last]
+        if fresh:
+            last = max(b for _, b, _ in fresh)
+            spark.createDataFrame(fresh, "query string, batch_id bigint, late_rows bigint").coalesce(
+                1).write.mode("append").parquet(late_path)
 
 
 def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_cols=(),
-                  available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet table (exactly once through the sink's commit log)."""
+                  available_now: bool = True, spread: int = 8) -> StreamingQuery:
+    """Append a stream to a Parquet table (exactly once through the sink's commit log).
+
+    A micro-batch writes each output folder from at most ``spread`` tasks:
+    few files, and no task that holds all rows of a busy month.
+    """
     if partition_cols:
-        # One task per output folder per micro-batch: otherwise every task
-        # writes a small file into every folder its rows touch.
-        df = df.repartition(*partition_cols)
+        part = F.pmod(F.xxhash64("symbol", F.floor(F.col("timestamp") / 86_400)), F.lit(spread))
+        df = df.repartition(*partition_cols, part)
     writer = df.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
     )
@@ -148,16 +160,24 @@ def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_cols=(),
     return writer.start(path)
 
 
-def staged_one_minute(distinct: DataFrame) -> DataFrame:
-    return distinct.select(
-        *cleaning.CANDLE_KEY, F.lit("1min").alias("resolution"),
-        year_month(F.col("timestamp")).alias("year_month"),
-    )
+def staged_rows(events: DataFrame) -> DataFrame:
+    """One- and five-minute rows of each closed window, from one pass and one state.
 
-
-def staged_five_minute(windows: DataFrame) -> DataFrame:
-    return windows.select(
-        "symbol", "timestamp", "open", "high", "low", "close", "volume",
-        F.lit("5min").alias("resolution"),
-        year_month(F.col("timestamp")).alias("year_month"),
+    The state of a window is the set of its distinct candles, so repeated lines
+    need no deduplication of their own.
+    """
+    values = ["timestamp", "open", "high", "low", "close", "volume"]
+    closed = events.groupBy("symbol", F.window("event_time", WINDOW)).agg(
+        F.collect_set(F.struct(*values)).alias("minutes")
+    )
+    minutes, first, last = F.col("minutes"), F.array_min("minutes"), F.array_max("minutes")
+    total = F.aggregate(minutes, F.lit(0.0), lambda n, m: n + m.volume)
+    five = F.struct(
+        first.timestamp.alias("timestamp"), first.open.alias("open"), F.array_max("minutes.high").alias("high"),
+        F.array_min("minutes.low").alias("low"), last.close.alias("close"),
+        (total / F.size(minutes)).alias("volume"), F.lit("5min").alias("resolution"),
+    )
+    ones = F.transform(minutes, lambda m: F.struct(*[m[c].alias(c) for c in values], F.lit("1min").alias("resolution")))
+    return closed.select("symbol", F.inline(F.concat(ones, F.array(five)))).withColumn(
+        "year_month", year_month(F.col("timestamp"))
     )

@@ -19,6 +19,11 @@ from candleflow.operators import warehouse
 from candleflow.session import path_exists
 from candleflow.sources.sinks import replace_partitions
 
+FACTS = (
+    "staged_id bigint, symbol_id bigint, resolution_id bigint, open double, high double, low double, "
+    "close double, volume double, timestamp bigint, year_month int"
+)
+
 
 def _paths(work_dir: str) -> dict[str, str]:
     return {k: os.path.join(work_dir, k) for k in ["new_symbols", "new_resolutions", "facts", "loads"]}
@@ -70,4 +75,8 @@ def load_batch(staged_table: DataFrame, dim_symbols: DataFrame, dim_resolutions:
 
 
 def read_facts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(_paths(work_dir)["facts"]).drop("batch")
+    """All facts loaded so far; none if nothing was pending."""
+    path = _paths(work_dir)["facts"]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FACTS)
+    return spark.read.schema(FACTS).parquet(path).drop("batch")

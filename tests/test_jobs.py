@@ -11,7 +11,7 @@ from candleflow.functions.parsing import file_name_valid
 from candleflow.operators import cleaning, resample
 from candleflow.plans import landing, runs, streams, warehouse
 from candleflow.sources import landing as landing_files
-from candleflow.sources.tables import read_table
+from candleflow.sources.tables import SCHEMAS, read_table
 from candleflow.streaming import gaps
 from tests.conftest import assert_same_rows, tables_dir
 
@@ -122,11 +122,9 @@ def test_ingest_reads_csv_landing_files_and_archives(spark, work_dir):
     ckpt = os.path.join(work_dir, "ckpt")
     from candleflow.streaming import landing as ls
 
-    for q in streams.run_ingest(spark, landing_dir, staging, ckpt, fmt="csv", archive_dir=archive):
-        q.awaitTermination()
+    streams.run_ingest(spark, landing_dir, staging, ckpt, fmt="csv", archive_dir=archive).awaitTermination()
     ls.finish(spark, ckpt)
-    for q in streams.run_ingest(spark, landing_dir, staging, ckpt, fmt="csv", archive_dir=archive):
-        q.awaitTermination()
+    streams.run_ingest(spark, landing_dir, staging, ckpt, fmt="csv", archive_dir=archive).awaitTermination()
     rows = streams.read_staging(spark, staging).collect()
     assert sorted((r.resolution, r.timestamp) for r in rows) == [
         ("1min", 1667260800), ("1min", 1667260860), ("5min", 1667260800)]
@@ -276,3 +274,36 @@ def test_equal_infinite_values_do_not_differ(spark):
 def test_alerts_of_a_stream_without_gaps_are_empty(spark, work_dir):
     os.makedirs(gaps.alerts_path(work_dir))
     assert gaps.read_alerts(spark, work_dir).count() == 0
+
+
+def _arrive(spark, folder, times, name="DEMO-AAA_1667261940_1667261760.csv"):
+    """Add one arrival of landing lines, made up for the test, to the landing table of `folder`."""
+    rows = [(name, i + 1, "101", "102", "99", "100", str(t), "10", None) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, SCHEMAS["landing_candles"]).coalesce(1).write.mode("append").parquet(
+        os.path.join(folder, "landing_candles.parquet"))
+
+
+def test_streams_resume_after_a_stop(spark, work_dir):
+    tables = os.path.join(work_dir, "tables")
+    jobs = {"d": (streams.stream_dedup, {}), "r": (streams.stream_resample, {"complete": False}),
+            "i": (streams.stream_ingest, {"complete": False})}
+    _arrive(spark, tables, [0, 60, 60, 240])
+    for key, (job, options) in jobs.items():
+        job(spark, tables, os.path.join(work_dir, key), **options)
+    # The last minutes that a candle may have, and one that shares the first arrival's window.
+    _arrive(spark, tables, [180, 300, 9999999960])
+    got = {key: job(spark, tables, os.path.join(work_dir, key)) for key, (job, _) in jobs.items()}
+    assert_same_rows(got["d"], landing.clean_landing_rows(spark, tables).toPandas())
+    assert_same_rows(got["r"], landing.resample_ohlcv(spark, tables).withColumnRenamed("bucket", "window_start").select(got["r"].columns).toPandas())
+    assert_same_rows(got["i"], landing.transform_landing_batch(spark, tables).select(got["i"].columns).toPandas())
+    late = spark.read.parquet(os.path.join(work_dir, "i", "late_rows"))
+    assert late.agg(F.sum("late_rows")).first()[0] == 0
+
+
+def test_stream_load_without_pending_rows_is_empty(spark, work_dir):
+    folder, tables = tables_dir("sf0.001"), os.path.join(work_dir, "tables")
+    for name in ["staged_candles", "dim_symbols", "dim_resolutions"]:
+        table = read_table(spark, folder, name)
+        table = table.withColumn("isloaded", F.lit(True)) if name == "staged_candles" else table
+        table.write.parquet(os.path.join(tables, f"{name}.parquet"))
+    assert streams.stream_warehouse_load(spark, tables, os.path.join(work_dir, "w")).count() == 0

@@ -65,3 +65,12 @@ def test_listing_and_missing_columns(spark, landing_dir):
     require_columns(lines, ["o", "h", "l", "c", "t", "v"])
     with pytest.raises(ValueError, match="v"):
         require_columns(lines.drop("v"), ["o", "h", "l", "c", "t", "v"])
+
+
+def test_landing_lines_may_have_any_number_of_fields(spark, tmp_path):
+    # A landing file made up for the test: the needed columns come last, after quoted and empty fields.
+    header = [f"x{i}" for i in range(16)] + ["c", "h", "l", "o", "t", "v"]
+    values = ["", '"a ""b"", c"'] + ["1"] * 14 + ['"1,040.5"', "102", "", "100", "1667260800", "10", "stray"]
+    (tmp_path / "DEMO-AAA_1667261940_1667261760.csv").write_text(",".join(header) + "\n" + ",".join(values) + "\n")
+    row = read_landing_files(spark, str(tmp_path)).first()
+    assert [row[c] for c in ["c", "h", "l", "o", "t", "v", "note"]] == ["1,040.5", "102", None, "100", "1667260800", "10", "stray"]
