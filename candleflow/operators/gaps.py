@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from candleflow.functions.timeparts import utc_day
 from candleflow.operators.series import with_previous
 
+# Missing grid times that one row of a long gap stands for before they are listed.
+CHUNK_STEPS = 10_000
+
 
 def detect_gaps(times: DataFrame, step: int = 60, key: str = "symbol") -> DataFrame:
     """One row per pair of consecutive present times more than ``step`` apart.
@@ -41,12 +44,21 @@ def fill_gaps(series: DataFrame, step: int = 60, key: str = "symbol") -> DataFra
     present = prev.where(on_grid).select(key, "timestamp", *values, F.lit(False).alias("is_filled"))
     # First grid time after the previous present row.
     after = F.col("prev_timestamp") + step - F.pmod(F.col("prev_timestamp") - F.col("_t0"), F.lit(step))
+    # A gap may last for decades, so it is cut into chunks before these become rows.
+    chunk = F.lit(CHUNK_STEPS * step).cast("bigint")
     filled = (
         prev.where(after < F.col("timestamp"))
+        .select(
+            key, F.explode(F.sequence(after, F.col("timestamp") - 1, chunk)).alias("_from"),
+            (F.col("timestamp") - 1).alias("_to"), F.col("prev_close").alias("_c"),
+        )
+        .repartition(key, "_from")
         .select(
             key,
-            F.explode(F.sequence(after, F.col("timestamp") - 1, F.lit(step).cast("bigint"))).alias("timestamp"),
-            F.col("prev_close").alias("_c"),
+            F.explode(F.sequence(
+                F.col("_from"), F.least(F.col("_to"), F.col("_from") + chunk - 1), F.lit(step).cast("bigint")
+            )).alias("timestamp"),
+            "_c",
         )
         .select(
             key, "timestamp",

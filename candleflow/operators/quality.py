@@ -62,21 +62,14 @@ def ohlc_flags(facts: DataFrame) -> DataFrame:
 
 def key_problems(facts: DataFrame, dim_symbols: DataFrame, dim_resolutions: DataFrame) -> DataFrame:
     """Facts with NULL or dangling surrogate keys, or repeating an earlier fact's key."""
-    sym_ids = dim_symbols.select(F.col("id").alias("symbol_id")).distinct()
-    res_ids = dim_resolutions.select(F.col("id").alias("resolution_id")).distinct()
     f = facts.select("id", "symbol_id", "resolution_id", "timestamp")
-    null_sym = f.where(F.col("symbol_id").isNull()).select(F.lit("null_symbol_id").alias("kind"), "id")
-    null_res = f.where(F.col("resolution_id").isNull()).select(
-        F.lit("null_resolution_id").alias("kind"), "id"
-    )
-    orphan_sym = (
-        f.where(F.col("symbol_id").isNotNull()).join(sym_ids, "symbol_id", "left_anti")
-        .select(F.lit("orphan_symbol_id").alias("kind"), "id")
-    )
-    orphan_res = (
-        f.where(F.col("resolution_id").isNotNull()).join(res_ids, "resolution_id", "left_anti")
-        .select(F.lit("orphan_resolution_id").alias("kind"), "id")
-    )
+    judged, kinds = f, []
+    for name, dim in [("symbol_id", dim_symbols), ("resolution_id", dim_resolutions)]:
+        known = dim.select(F.col("id").alias(name)).distinct().withColumn(f"_{name}", F.lit(True))
+        judged = judged.join(known, name, "left")
+        kinds.append(F.when(F.col(name).isNull(), F.lit(f"null_{name}")).when(
+            F.col(f"_{name}").isNull(), F.lit(f"orphan_{name}")))
+    broken = judged.select(F.explode(F.array_compact(F.array(*kinds))).alias("kind"), "id")
     # The first id per key comes from a partial aggregation (copies of one
     # candle collapse before the shuffle); grouping and the NULL-safe join
     # back both treat NULL keys as equal, as the check requires.
@@ -87,7 +80,7 @@ def key_problems(facts: DataFrame, dim_symbols: DataFrame, dim_resolutions: Data
         .where(F.col("id") > F.col("_first"))
         .select(F.lit("duplicate_candle").alias("kind"), "id")
     )
-    return null_sym.unionByName(null_res).unionByName(orphan_sym).unionByName(orphan_res).unionByName(dup)
+    return broken.unionByName(dup)
 
 
 def constraint_check(staged: DataFrame, lower: int | None = None, upper: int | None = None) -> DataFrame:

@@ -97,24 +97,31 @@ def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     )
 
 
-def stream_gap_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                      step: int = 60) -> DataFrame:
-    """Alerts for gaps in each symbol's one-minute series as landing lines stream in."""
-    use_utc(spark)
-    work_dir = work_dir or new_work_dir(spark, "stream_gap_alerts")
-    lines = ls.read_lines(spark, stream_source_path(spark, table_path(tables_dir, "landing_candles"))).where(
-        file_name_valid(F.col("file_name"))
-    )
-    q = (
-        lines.writeStream.foreachBatch(gap_stream.gap_alert_batch(work_dir, step))
+def run_gap_alerts(spark: SparkSession, source: str, work_dir: str, step: int = 60, arrival: int = 1) -> DataFrame:
+    """Raise alerts for gaps in the landing lines that came since the last run; returns all alerts so far.
+
+    New alerts are marked with ``arrival``. The checkpoint in ``work_dir`` keeps
+    each symbol's last minute, so a gap between two runs is found and none is repeated.
+    """
+    lines = ls.read_lines(spark, source).where(file_name_valid(F.col("file_name")))
+    query = (
+        lines.writeStream.foreachBatch(gap_stream.gap_alert_batch(work_dir, step, arrival))
         .option("checkpointLocation", os.path.join(work_dir, "ckpt"))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
     return gap_stream.read_alerts(spark, work_dir)
 
 
+def stream_gap_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      step: int = 60) -> DataFrame:
+    """Alerts for gaps in each symbol's one-minute series as landing lines stream in."""
+    use_utc(spark)
+    source = stream_source_path(spark, table_path(tables_dir, "landing_candles"))
+    return run_gap_alerts(spark, source, work_dir or new_work_dir(spark, "stream_gap_alerts"), step).drop("arrival")
+
+
 def stream_warehouse_load(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Continuous load of staged batches into dimensions and facts."""

@@ -37,8 +37,8 @@ def _read_state(spark: SparkSession, work_dir: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def gap_alert_batch(work_dir: str, step: int = 60):
-    """The ``foreachBatch`` function raising alerts for one micro-batch of landing lines."""
+def gap_alert_batch(work_dir: str, step: int = 60, arrival: int = 1):
+    """The ``foreachBatch`` function raising alerts, marked with ``arrival``, for one micro-batch of landing lines."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -51,7 +51,7 @@ def gap_alert_batch(work_dir: str, step: int = 60):
         )
         anchors = state.select("symbol", F.col("last_seen").alias("timestamp"))
         gaps = detect_gaps(fresh.unionByName(anchors).distinct(), step)
-        replace_partitions(gaps.withColumn("batch", F.lit(batch_id)), alerts_path(work_dir), ["batch"])
+        replace_partitions(gaps.withColumns({"arrival": F.lit(arrival), "batch": F.lit(batch_id)}), alerts_path(work_dir), ["batch"])
         new_state = (
             fresh.groupBy("symbol").agg(F.max("timestamp").alias("last_seen"))
             .unionByName(state)
@@ -64,6 +64,6 @@ def gap_alert_batch(work_dir: str, step: int = 60):
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """All alerts so far; none at all if no series has a gap."""
-    schema = "symbol string, gap_from bigint, gap_to bigint, missing bigint"
+    schema = "arrival int, symbol string, gap_from bigint, gap_to bigint, missing bigint"
     path = alerts_path(work_dir)
     return spark.read.schema(schema).parquet(path).drop("batch") if path_exists(spark, path) else spark.createDataFrame([], schema)
