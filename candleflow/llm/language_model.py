@@ -1,21 +1,24 @@
-"""Score texts with a bigram model whose counts lie in one Bloom filter on every worker.
+"""Score texts with a bigram model whose counts lie in Bloom filters on every worker.
 
 Counts are rounded down to powers of BASE. An n-gram with the rounded count BASE**(k-1) puts the entries
 (n-gram, 1) to (n-gram, k) into the filter; a reader probes level after level until one is missing. So common
-n-grams, which are few, use most entries each, and no n-gram's name or count is stored. The filter has a fixed
-size: where a corpus has more n-grams than fit, those with the lowest counts are left to smoothing.
+n-grams, which are few, use most entries each, and no n-gram's name or count is stored. The filters, one for
+words and one for pairs, consist of segments, as many as the counted entries need. If they outgrow what a worker should
+hold, texts are read in several passes, each with a part of the segments, and each adds up the tokens it can answer.
 
 Exact counts of words serve as the baseline. The most frequent words (at most EXACT_WORDS) travel with the
-filter; other words of a text are looked up by a join.
+filters; other words of a text are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,12 @@ from candleflow.sources.tables import read_table
 EXACT_WORDS = 400_000
 BASE = 2.0
 SEGMENT_BITS = 20
-SEGMENTS = 256
+SEGMENT_BYTES = 2**SEGMENT_BITS // 8
 PROBES = 3
-#: Entries that the filter takes with few false answers.
-ENTRIES = SEGMENTS * 2**SEGMENT_BITS // 8
+#: With so much room for each entry, about one missing entry in 200 seems to be there.
+ENTRY_BITS = 16
+#: The most segments of one filter that a pass holds in a part.
+PART_SEGMENTS = 1024
 MIN_BIGRAM = 2
 BIGRAM_SHARE = 0.2
 END = np.uint64(0x5EED0FE2D)
@@ -73,39 +78,58 @@ def level(n: Column) -> Column:
     return F.floor(F.log(n) / np.log(BASE) + 1e-9).cast("int") + 1
 
 
+class FilterPart(NamedTuple):
+    """Neighbouring segments of a filter."""
+
+    segments: int
+    """How many the whole filter has."""
+    first: int
+    table: np.ndarray
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """The segment of every n-gram, counted from this part's first."""
+        return (((grams >> np.uint64(32)) * np.uint64(self.segments)) >> np.uint64(32)).astype(np.int64) - self.first
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether this part is the one that answers for each n-gram."""
+        places = self.places(grams)
+        return (places >= 0) & (places < len(self.table) // SEGMENT_BYTES)
+
+
 def _bits(grams: np.ndarray, at: int) -> Iterator[np.ndarray]:
-    """Places of an entry's bits within the filter, one probe after the other."""
-    segment = (grams >> np.uint64(56)) << np.uint64(SEGMENT_BITS)
+    """Places of an entry's bits within its segment, one probe after the other."""
     for probe in range(PROBES):
         spread = mix(grams * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at * 64 + probe))
-        yield segment | (spread >> np.uint64(64 - SEGMENT_BITS))
+        yield (spread >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter's bytes for `counts` (gram, n), which must hold at most about ENTRIES entries."""
+def build_part(counts: DataFrame, segments: int, first: int, last: int) -> FilterPart:
+    """Segments `first` to `last` - 1 of the filter for `counts` (gram, n)."""
     def fill(rows: pa.Table) -> pa.Table:
         bits = np.zeros(2**SEGMENT_BITS, bool)
         grams, levels = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
         for at in range(1, int(levels.max()) + 1):
             for places in _bits(grams[levels >= at], at):
-                bits[places & np.uint64(2**SEGMENT_BITS - 1)] = True
-        segment = int(grams[0] >> np.uint64(56))
-        return pa.table({"segment": pa.array([segment], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+                bits[places] = True
+        return pa.table({"segment": rows["segment"][:1].cast(pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    parts = counts.select("gram", level(F.col("n")).alias("level"), F.shiftrightunsigned("gram", 56).alias("segment"))
-    table = np.zeros((SEGMENTS, 2**SEGMENT_BITS // 8), np.uint8)
+    segment = F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(segments).cast("long"), 32)
+    parts = counts.select("gram", level(F.col("n")).alias("level"), segment.alias("segment")).where(F.col("segment").between(first, last - 1))
+    table = np.zeros((last - first, SEGMENT_BYTES), np.uint8)
     for row in parts.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toLocalIterator():
-        table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+        table[row["segment"] - first] = np.frombuffer(row["bits"], np.uint8)
+    return FilterPart(segments, first, table.ravel())
 
 
-def probe_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The rounded count of every n-gram, 0 where the filter has none."""
-    levels, active, at = np.zeros(len(grams)), np.arange(len(grams)), 1
+def probe_counts(part: FilterPart, grams: np.ndarray) -> np.ndarray:
+    """The rounded count of every n-gram, 0 where the part has none."""
+    levels, active, at = np.zeros(len(grams)), np.flatnonzero(part.holds(grams)), 1
+    starts = part.places(grams) << SEGMENT_BITS
     while len(active):
         held = np.ones(len(active), bool)
         for places in _bits(grams[active], at):
-            held &= (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+            places += starts[active]
+            held &= (part.table[places >> 3] >> (places & 7).astype(np.uint8)) & np.uint8(1) == 1
         active = active[held]
         levels[active] = at
         at += 1
@@ -123,7 +147,7 @@ def _lowest_level(sizes: list[tuple[int, int]], room: int) -> int:
     return lowest
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, exact_words: int = EXACT_WORDS, part_segments: int = PART_SEGMENTS) -> DataFrame:
     """Log10 probabilities of every row's text, learned from the rows where `training` is true.
 
     Returns doc_id, n_tokens (words and one end mark), n_known (tokens that occur in training texts), train_tokens,
@@ -138,21 +162,32 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words = counts.where(is_word())
     sizes = counts.groupBy(is_word().alias("word"), level(F.col("n")).alias("level")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
     total, kinds = (sum(r[c] for r in sizes if r["word"]) for c in ("n", "kinds"))
-    exact = _lowest_level([(r["level"], r["kinds"]) for r in sizes if r["word"]], EXACT_WORDS)
-    stored = {}
-    for r in sizes:
-        if not (r["word"] and r["level"] >= exact):
-            stored[r["level"]] = stored.get(r["level"], 0) + r["level"] * r["kinds"]
-    lowest = _lowest_level(list(stored.items()), ENTRIES)
-    table = build_filter(counts.where((level(F.col("n")) >= lowest) & ~(is_word() & (level(F.col("n")) >= exact))))
+    exact = _lowest_level([(r["level"], r["kinds"]) for r in sizes if r["word"]], exact_words)
+    rare_words = words.where(level(F.col("n")) < exact)
+    stored = [sum(r["level"] * r["kinds"] for r in sizes if r["word"] == word and not (word and r["level"] >= exact)) for word in (True, False)]
+    word_parts, pair_parts = (_parts(entries, part_segments) for entries in stored)
     frequent = words.where(level(F.col("n")) >= exact).toArrow()
     names, n = frequent["gram"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(names)
-    model = spark.sparkContext.broadcast((table, names[order], n[order], total, total + 0.5 * (kinds + 1)))
+    frequent_words = names[order], n[order], total + 0.5 * (kinds + 1)
 
     partial_schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scorer(model), partial_schema).write.parquet(f"{folder}/scored")
-    scored = spark.read.schema(partial_schema).parquet(f"{folder}/scored")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    passes = list(product(word_parts, word_parts, pair_parts))
+    if len(passes) > 1:
+        # Rows keep their numbers from pass to pass.
+        texts.write.parquet(f"{folder}/texts")
+        texts = spark.read.schema("row long, doc_id long, text string").parquet(f"{folder}/texts")
+    for k, (before, after, pair) in enumerate(passes):
+        held = {part: build_part(rare_words, *part) for part in {before, after}}
+        model = spark.sparkContext.broadcast((*frequent_words, held[before], held[after], build_part(counts.where(~is_word()), *pair)))
+        scored = texts.mapInArrow(_scorer(model), partial_schema)
+        (scored.select("row", "score") if k else scored).write.parquet(f"{folder}/scored-{k}")
+        model.unpersist()
+    scored = spark.read.schema(partial_schema).parquet(f"{folder}/scored-0")
+    if len(passes) > 1:
+        others = reduce(DataFrame.union, [spark.read.schema("row long, score double").parquet(f"{folder}/scored-{k}") for k in range(1, len(passes))])
+        scored = scored.join(others.groupBy("row").agg(F.sum("score").alias("others")), "row").withColumn("score", F.col("score") + F.col("others"))
     all_mass = total + 0.5 * (kinds + 1)
     rare = (
         scored.select("row", F.explode("rare").alias("gram")).join(words, "gram", "left").groupBy("row")
@@ -164,11 +199,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
+def _parts(entries: int, most: int) -> list[tuple[int, int, int]]:
+    """Number of segments, first and end of every part of a filter with so many entries."""
+    segments = max(1, -(-entries * ENTRY_BITS // 2**SEGMENT_BITS))
+    return [(segments, first, min(first + most, segments)) for first in range(0, segments, most)]
+
+
 def _scorer(model):
-    """Scores batches of texts; words outside the exact table are returned for the join."""
+    """Scores batches of texts; words outside the exact table are returned for the join.
+
+    The bigram score adds up the tokens for which the parts at hand answer: the word before, the word and the pair.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names, n, total, mass = model.value
-        number = TaskContext.get().partitionId() << 40
+        names, n, mass, words_before, words, pairs_seen = model.value
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
                 tokens, pairs, row = text_tokens(data, offsets)
@@ -177,24 +220,26 @@ def _scorer(model):
                 at = np.minimum(np.searchsorted(names, kinds), max(len(names) - 1, 0))
                 exact = names[at] == kinds if len(names) else np.zeros(len(kinds), bool)
                 count = np.where(exact, n[at] if len(names) else 0, 0).astype(float)
-                count[~exact] = probe_counts(table, kinds[~exact])
+                count[~exact] = probe_counts(words, kinds[~exact])
+                if words_before.first != words.first:
+                    count[~exact] += probe_counts(words_before, kinds[~exact])
                 chance = (count + 0.5) / mass
                 # A rounded count may stand for almost BASE times as much.
                 context = np.where(exact, count, np.maximum(count * BASE, 1))
                 end = np.searchsorted(kinds, END & _EVEN)
                 before = np.r_[end, kind[:-1]]
-                together = np.minimum(probe_counts(table, pairs) / np.maximum(context[before], 1), 1)
+                together = np.minimum(probe_counts(pairs_seen, pairs) / np.maximum(context[before], 1), 1)
                 smoothed = BIGRAM_SHARE * together + (1 - BIGRAM_SHARE) * chance[kind]
+                answered = words_before.holds(kinds)[before] & words.holds(kinds)[kind] & pairs_seen.holds(pairs)
                 known = exact[kind]
                 others = tokens[~known].view(np.int64)
                 splits = np.r_[0, np.cumsum(np.bincount(row[~known], minlength=size))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(number + np.arange(size)), batch["doc_id"].slice(first, size), pa.array(np.bincount(row, minlength=size)),
+                    batch["row"].slice(first, size), batch["doc_id"].slice(first, size), pa.array(np.bincount(row, minlength=size)),
                     pa.array(np.bincount(row[known], minlength=size)),
                     pa.array(np.bincount(row, np.where(known, np.log10(chance[kind]), 0), size)),
-                    pa.array(np.bincount(row, np.log10(smoothed), size)), pa.ListArray.from_arrays(pa.array(splits), pa.array(others)),
+                    pa.array(np.bincount(row, np.where(answered, np.log10(smoothed), 0), size)), pa.ListArray.from_arrays(pa.array(splits), pa.array(others)),
                 ], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-                number += size
 
     return score
 

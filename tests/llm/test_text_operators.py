@@ -111,6 +111,18 @@ def test_language_model_baseline_is_exact(docs, texts):
         assert rows[i]["score"] <= 0
 
 
+def test_language_model_keeps_all_ngrams_in_several_passes(spark):
+    from pyspark.sql import functions as F
+
+    words = [f"w{k}" for k in range(70_000)]
+    rows = [(k, " ".join(words[k * 10_000 : (k + 1) * 10_000])) for k in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    one, many = ({r["doc_id"]: r for r in language_model.score_texts(docs, F.lit(True), 0, most).collect()} for most in (1024, 1))
+    for i, text in rows:
+        assert math.isclose(one[i]["score"], many[i]["score"], rel_tol=1e-9)
+        assert math.isclose(one[i]["base_score"], many[i]["base_score"], rel_tol=1e-9)
+
+
 def test_quality_counts(docs, texts):
     rows = {r["doc_id"]: r for r in quality_rules.judge_documents(docs).collect()}
     for i, t in texts:
