@@ -35,7 +35,6 @@ PROBES = 3
 ENTRY_BITS = 16
 #: The most segments of one filter that a pass holds in a part.
 PART_SEGMENTS = 1024
-MIN_BIGRAM = 2
 BIGRAM_SHARE = 0.2
 END = np.uint64(0x5EED0FE2D)
 _EVEN = np.uint64(2**64 - 2)
@@ -157,7 +156,7 @@ def score_texts(docs: DataFrame, training: Column, exact_words: int = EXACT_WORD
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language-model")
-    count_ngrams(docs.where(training)).where(is_word() | (F.col("n") >= MIN_BIGRAM)).write.parquet(f"{folder}/counts")
+    count_ngrams(docs.where(training)).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("gram long, n long").parquet(f"{folder}/counts")
     words = counts.where(is_word())
     sizes = counts.groupBy(is_word().alias("word"), level(F.col("n")).alias("level")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()

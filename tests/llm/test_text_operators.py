@@ -123,6 +123,13 @@ def test_language_model_keeps_all_ngrams_in_several_passes(spark):
         assert math.isclose(one[i]["base_score"], many[i]["base_score"], rel_tol=1e-9)
 
 
+def test_word_pairs_seen_once_count(spark):
+    rows = [(0, "rare pair"), (1, "other words"), (2, "rare pair"), (3, "rare words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs.doc_id < 2).collect()}
+    assert score[2] > score[3] + 0.1
+
+
 def test_quality_counts(docs, texts):
     rows = {r["doc_id"]: r for r in quality_rules.judge_documents(docs).collect()}
     for i, t in texts:
