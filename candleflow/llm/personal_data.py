@@ -92,28 +92,32 @@ def spread_labels(certain: list[Span], possible: list[Span], text: str, trust: d
     """The possible mentions that the random field labels as personal data.
 
     Every mention is a node that is either of its kind or harmless. Certain ones are fixed. `trust` has the
-    log-odds of a mention's shape. Edges link neighbours, and each mention with the next of like content.
+    log-odds of a mention's shape. Edges link neighbours, and each mention with the next of like content and with a
+    certain one of like content, so that support does not fade however many repeats there are.
     """
     nodes = sorted([(s, e, k, True) for k, s, e in certain] + [(s, e, k, False) for k, s, e in possible])
     field = np.array([12.0 if sure else trust.get(mention_shape(k, text[s:e]), -3.0) for s, e, k, sure in nodes])
+    fixed = np.array([sure for *_, sure in nodes])
+    contents = [(k, _content(k, text[s:e])) for s, e, k, _ in nodes]
+    supported = {alike: i for i, alike in enumerate(contents) if fixed[i]}
     last: dict[tuple[int, str], int] = {}
     edges = [(i, i + 1, CHAIN_WEIGHT) for i in range(len(nodes) - 1)]
-    for i, (s, e, k, _) in enumerate(nodes):
-        alike = (k, _content(k, text[s:e]))
+    for i, alike in enumerate(contents):
         if alike in last:
             edges.append((last[alike], i, SKIP_WEIGHT))
+        if not fixed[i] and alike in supported:
+            edges.append((supported[alike], i, SKIP_WEIGHT))
         last[alike] = i
-    supported = {alike for alike in ((k, _content(k, text[s:e])) for s, e, k, sure in nodes if sure)}
     one, two, weight = (np.array(x) for x in zip(*edges))
     source, target, weight = np.r_[one, two].astype(int), np.r_[two, one].astype(int), np.r_[weight, weight]
     back = np.r_[np.arange(len(one)) + len(one), np.arange(len(one))]
     message = np.zeros(len(source))
     for _ in range(ROUNDS):
         belief = field + np.bincount(target, message, len(nodes))
-        inner = np.clip(belief[source] - message[back], -30, 30)
+        inner = np.where(fixed[source], field[source], np.clip(belief[source] - message[back], -30, 30))
         message = np.logaddexp(weight + inner, 0) - np.logaddexp(weight, inner)
     belief = field + np.bincount(target, message, len(nodes))
-    chosen = [(k, s, e) for (s, e, k, sure), b in zip(nodes, belief) if not sure and b > 0 and (k, _content(k, text[s:e])) in supported]
+    chosen = [(k, s, e) for (s, e, k, sure), b, alike in zip(nodes, belief, contents) if not sure and b > 0 and alike in supported]
     seen: dict[tuple[int, int], Span] = {}
     for span in chosen:
         seen.setdefault(span[1:], span)

@@ -192,6 +192,17 @@ def test_personal_data_spreads_to_other_forms(spark):
     assert got[3]["n_card"] == 1 and got[2]["spans"] == got[None]["spans"] == ""
 
 
+@pytest.mark.parametrize("trust", [-0.5, -3.0])
+def test_personal_data_reaches_every_repeat(trust):
+    # An invented number.
+    repeats = " or ".join(["(603) 555-0142"] * 50)
+    for text in (f"call +1 (603) 555-0142 or {repeats}", f"call {repeats} or +1 (603) 555-0142"):
+        certain = personal_data.certain_spans(text)
+        possible = personal_data.possible_spans(text, certain)
+        shapes = {personal_data.mention_shape(k, text[s:e]): trust for k, s, e in possible}
+        assert len(personal_data.spread_labels(certain, possible, text, shapes)) == 50
+
+
 def test_leaked_items_are_found_in_other_case_and_marks(spark, docs, texts):
     rng = random.Random(9)
     items = [(k, " ".join(word(rng) for _ in range(n)).capitalize() + ". " + " ".join(word(rng) for _ in range(6)) + ".") for k, n in enumerate((15, 40, 130))]
