@@ -18,8 +18,12 @@ from candleflow.session import new_work_dir
 from candleflow.sources.tables import read_table
 
 EDITS = 2
-#: Shorter lines, such as headings and list marks, repeat for good reasons and stay.
+#: Shorter lines are compared for equality alone.
 MIN_CHARS = 40
+#: Short lines with fewer words, such as headings and list marks, repeat for good reasons and stay.
+MIN_WORDS = 3
+#: A word has a letter. Where a script has no spaces, two letters count as one.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{2}|\p{L}\S*"
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -109,18 +113,19 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """For every doc_id of `docs` (doc_id, text; other columns are ignored) what its lines repeat.
 
     Returns doc_id, n_lines, n_links (its lines' close pairs with different lines) and repeated: places (from 0)
-    of lines of at least `min_chars` characters that equal or nearly equal an earlier one. Of each group of lines
-    that close pairs connect, the one with the smallest doc_id and place is not repeated. A NULL text has no
+    of lines of at least `min_chars` characters that equal or nearly equal an earlier one, and of shorter lines of at
+    least MIN_WORDS words that equal an earlier one. Of each group of lines that are equal or that close pairs connect, the one with the smallest doc_id and place is not repeated. A NULL text has no
     lines. Rows that share a doc_id are one document whose lines share places; rows without one are left out.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lines")
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     lines = known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).select(
-        "doc_id", "place", F.trim("line").alias("line")).where(F.length("line") >= min_chars).withColumn("name", F.xxhash64("line"))
+        "doc_id", "place", F.trim("line").alias("line")).where(
+        (F.length("line") >= min_chars) | (F.regexp_count("line", F.lit(WORD)) >= MIN_WORDS)).withColumn("name", F.xxhash64("line"))
     lines.select("doc_id", "place", "name").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    close_pairs(lines.select("name", "line"), edits).write.parquet(f"{folder}/pairs")
+    close_pairs(lines.where(F.length("line") >= min_chars).select("name", "line"), edits).write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
 
     degree = pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count("*").alias("links"))

@@ -181,6 +181,13 @@ def test_repeated_lines_are_cut_but_the_first(spark):
     assert texts == {1: f"{line}\nshort", 2: "own words", 3: "", 4: None, None: line}
 
 
+def test_short_lines_repeat_if_equal(spark):
+    rows = [(1, "All rights reserved.\nContents\n- - -"), (2, "Contents\n- - -\nAll rights reserved."), (3, "All rights reserves."),
+            (4, "保留所有权利\n目录"), (5, "目录\n保留所有权利")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {1: [], 2: [2], 3: [], 4: [], 5: [1]}
+
+
 def test_personal_data_spreads_to_other_forms(spark):
     # Invented numbers and addresses.
     text = "mail ann.b@mail.example.com or ann.b at mail.example.com, call +1 (603) 555-0142 or (603) 555-0142, 999.1.1.1 10.0.0.7"
