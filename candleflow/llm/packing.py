@@ -4,8 +4,9 @@ Documents longer than a sequence are cut into full pieces and a rest. What is le
 problem with at most `capacity` different lengths, however many documents there are, so it is solved on
 the histogram of lengths: as a configuration linear program, whose variables say how often each way to
 fill a sequence (a configuration) is used. Multiplicative weights price the lengths, a knapsack dynamic
-program finds the best configuration at those prices, and amounts are rounded down to whole
-sequences. Best fit places what rounding leaves. Only the histogram and one number per task reach
+program finds the best configuration at those prices, and amounts are rounded to whole
+sequences. Configurations without waste come first, then those that leave room. Best fit places the rest, or
+everything if that takes fewer sequences. Only the histogram and one number per task reach
 the driver.
 """
 
@@ -40,12 +41,13 @@ def knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every capacity: the best total price of lengths that fit, and the length to take first (0: none).
 
     `prices[n]` is what one item of length n is worth; an item may be taken again and again.
+    Of equally good lengths the longest is taken, because short ones find a place more easily later.
     """
     size = len(prices)
     best, first = np.zeros(size), np.zeros(size, np.int64)
     for room in range(1, size):
         values = prices[1 : room + 1] + best[room - 1 :: -1][:room]
-        k = int(values.argmax())
+        k = room - 1 - int(values[::-1].argmax())
         if values[k] > best[room - 1]:
             best[room], first[room] = values[k], k + 1
         else:
@@ -65,12 +67,12 @@ def _filled(first: np.ndarray, room: int) -> list[int]:
     return taken
 
 
-def configurations(counts: np.ndarray, rounds: int = ROUNDS, rate: float = RATE, share: float = SHARE) -> tuple[Packing, np.ndarray]:
-    """Full sequences by multiplicative weights over the configuration program; and the counts they leave.
+def configurations(counts: np.ndarray, spare: int = 0, rounds: int = ROUNDS, rate: float = RATE, share: float = SHARE) -> tuple[Packing, np.ndarray]:
+    """Sequences with at most `spare` free places by multiplicative weights over the configuration program; and the counts they leave.
 
     A length's price starts at its share of a sequence, so that configurations without waste are best.
     Each round uses, for every length, the best configuration that holds it, for the part `share` of what
-    is left of all its lengths, in whole sequences; then lengths that lag behind gain weight and the others lose it.
+    is left of all its lengths, in whole sequences and at least one; then lengths that lag behind gain weight and the others lose it.
     """
     capacity = len(counts) - 1
     left, demand = counts.copy(), np.maximum(counts, 1)
@@ -83,9 +85,10 @@ def configurations(counts: np.ndarray, rounds: int = ROUNDS, rate: float = RATE,
             if left[length] <= 0:
                 continue
             taken = Counter([length, *_filled(first, capacity - length)])
-            if sum(k * n for k, n in taken.items()) < capacity:
+            if sum(k * n for k, n in taken.items()) < capacity - spare:
                 continue
-            copies = int(share * min(left[k] // n for k, n in taken.items()))
+            most = int(min(left[k] // n for k, n in taken.items()))
+            copies = max(int(share * most), min(most, 1))
             if copies > 0:
                 for k, n in taken.items():
                     left[k] -= n * copies
@@ -124,7 +127,8 @@ def best_fit(counts: np.ndarray) -> Packing:
 def pack_lengths(counts: np.ndarray) -> Packing:
     """Groups of alike sequences (their lengths in order, number of sequences) for `counts[n]` items of each length n."""
     full, left = configurations(counts)
-    return full + best_fit(left)
+    roomy, rest = configurations(left, spare=len(counts) - 1)
+    return min(full + best_fit(left), full + roomy + best_fit(rest), best_fit(counts), key=lambda packing: sum(n for _, n in packing))
 
 
 def _slots(packing: Packing) -> dict[str, np.ndarray]:

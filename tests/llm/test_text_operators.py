@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -81,6 +82,19 @@ def test_packing_leaves_no_gap_and_little_room(docs):
     assert len(sequences) <= 1.05 * sum(r["length"] for r in rows) / 256 + 1
 
 
+def test_packing_of_lengths_without_exact_fill():
+    counts = np.zeros(2049, np.int64)
+    counts[[900, 600, 500]] = 12_000
+    packing_of = packing.pack_lengths(counts)
+    held = Counter()
+    for lengths, copies in packing_of:
+        assert sum(lengths) <= 2048
+        for length in lengths:
+            held[length] += copies
+    assert held == {900: 12_000, 600: 12_000, 500: 12_000}
+    assert sum(copies for _, copies in packing_of) == 12_000
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = {}
     for i, t in texts:
