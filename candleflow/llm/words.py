@@ -1,6 +1,6 @@
 """Words of whole Arrow batches as 64-bit hashes, computed without a Python loop over words.
 
-A word is a run of bytes other than the six ASCII white-space characters, with A-Z lower-cased.
+A word is a run of bytes other than the six ASCII white-space characters, with A-Z lower-cased unless told otherwise.
 Equal words always have equal hashes; different words share one with a chance near 2**-60.
 """
 
@@ -16,8 +16,9 @@ WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 _rng = np.random.Generator(np.random.PCG64(20_231))
 _BYTE_VALUE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
-_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _BYTE_VALUE[list(WHITE_SPACE)] = 0
+_EXACT_VALUE = _BYTE_VALUE.copy()
+_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _IN_WORD = _BYTE_VALUE != 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,20 +64,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in `data`, and for each row the index of its first word (one more than rows)."""
     starts, _, rows = word_spans(data, offsets)
-    return span_hashes(data, starts), rows
+    return span_hashes(data, starts, fold_case), rows
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Hashes of the words that begin at `starts`, which are all words of `data`."""
+    values = _BYTE_VALUE if fold_case else _EXACT_VALUE
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = np.diff(starts, append=len(data))
     powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    return mix(np.add.reduceat(_BYTE_VALUE[data[starts[0] :]] * powers[place], starts - starts[0]))
+    return mix(np.add.reduceat(values[data[starts[0] :]] * powers[place], starts - starts[0]))
 
 
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
