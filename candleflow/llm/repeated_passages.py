@@ -87,12 +87,20 @@ def _partition_sketches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[p
 
 
 def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit for each cell that was touched twice; rows arrive ordered by segment, so one segment is held at a time."""
-    current, counts = None, None
+    """One bit for each cell that was touched twice, for segments that have any.
 
-    def result() -> pa.RecordBatch:
-        bits = np.packbits(counts >= 2, bitorder="little").tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([bits], pa.binary())], ["segment", "bits"])
+    Rows arrive ordered by segment, so one segment is held at a time.
+    """
+    current, counts, done = None, np.zeros((DEPTH, SEGMENT_CELLS), np.uint8), []
+
+    def results() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x for x, _ in done], pa.int32()), pa.array([x for _, x in done], pa.binary())], ["segment", "bits"])
+
+    def finish() -> None:
+        bits = np.packbits(counts >> 1, bitorder="little").tobytes()
+        if bits.count(0) < len(bits):
+            done.append((current, bits))
+        counts[:] = 0
 
     for batch in batches:
         segments = batch["segment"].to_numpy()
@@ -100,13 +108,17 @@ def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for first, last in zip(cuts, [*cuts[1:], len(segments)]):
             if segments[first] != current:
                 if current is not None:
-                    yield result()
-                current, counts = int(segments[first]), np.zeros((DEPTH, SEGMENT_CELLS), np.uint8)
+                    finish()
+                current = int(segments[first])
             places = np.frombuffer(b"".join(batch["cells"].slice(first, last - first).to_pylist()), np.uint16).reshape(-1, DEPTH)
             for k in range(DEPTH):
-                counts[k] = np.minimum(2, counts[k] + np.bincount(places[:, k], minlength=SEGMENT_CELLS))
+                touched, times = np.unique(places[:, k], return_counts=True)
+                counts[k, touched] = np.minimum(2, counts[k, touched] + times)
+        yield results()
+        done = []
     if current is not None:
-        yield result()
+        finish()
+        yield results()
 
 
 def repeated_cells(docs: DataFrame, n: int) -> np.ndarray:
