@@ -10,12 +10,13 @@ it stands for, hence no repeated window is lost.
 
 The sketch has DEPTH rows of cells, cut into SEGMENTS. Each task sends the cells that its texts touch, two bytes
 each; cells are added up segment by segment, and one bit a cell says whether two documents may have met there.
-These bits (SEGMENTS * DEPTH * 8 KiB, 128 MiB at most, whatever the corpus) travel to every worker. As a corpus
-outgrows them, more unrepeated windows reach the exact grouping, which changes its cost but not its result.
+These bits (SEGMENTS * DEPTH * 8 KiB, which is 128 MiB, whatever the corpus) travel to every worker, compressed, since few
+are set in all but the largest corpora. As a corpus outgrows them, more unrepeated windows reach the exact grouping, which changes its cost but not its result.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +100,7 @@ def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def finish() -> None:
         bits = np.packbits(counts >> 1, bitorder="little").tobytes()
         if bits.count(0) < len(bits):
-            done.append((current, bits))
+            done.append((current, zlib.compress(bits, 1)))
         counts[:] = 0
 
     for batch in batches:
@@ -121,13 +122,18 @@ def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield results()
 
 
-def repeated_cells(docs: DataFrame, n: int) -> np.ndarray:
-    """The merged sketch of all texts: a bit for each cell, set if two documents may have met there."""
+def repeated_cells(docs: DataFrame, n: int) -> dict[int, bytes]:
+    """The merged sketch of all texts: for each segment, a bit a cell, set if two documents may have met there."""
     parts = docs.select("text").mapInArrow(lambda batches: _partition_sketches(batches, n), "segment int, cells binary")
     merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(_merge_segments, "segment int, bits binary")
+    return {row["segment"]: bytes(row["bits"]) for row in merged.toLocalIterator()}
+
+
+def unpacked(sketch: dict[int, bytes]) -> np.ndarray:
+    """The bits of a merged sketch, one row a segment."""
     table = np.zeros((SEGMENTS, DEPTH * SEGMENT_CELLS // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    for segment, bits in sketch.items():
+        table[segment] = np.frombuffer(zlib.decompress(bits), np.uint8)
     return table
 
 
@@ -144,10 +150,11 @@ def maybe_repeated(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 def candidate_windows(docs: DataFrame, sketch: Broadcast, n: int) -> DataFrame:
     """doc_id and window (hash) of all windows that may occur in two documents, once for each text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = unpacked(sketch.value)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
                 windows, anchors, row = text_windows(data, offsets, n)
-                keep = maybe_repeated(sketch.value, anchors)
+                keep = maybe_repeated(table, anchors)
                 windows, row = windows[keep], row[keep]
                 order = np.lexsort((windows, row))
                 windows, row = windows[order], row[order]

@@ -60,7 +60,7 @@ def test_removes_what_all_windows_compared_say(spark):
 
 def test_the_sketch_never_loses_a_repeated_window(spark):
     docs = spark.createDataFrame([(t,) for _, t in made_up_texts(2)], "text string").repartition(6)
-    table = repeated_passages.repeated_cells(docs, 13)
+    table = repeated_passages.unpacked(repeated_passages.repeated_cells(docs, 13))
     seen, twice = set(), set()
     for _, text in made_up_texts(2):
         data = np.frombuffer((text or "").encode(), np.uint8)
