@@ -10,7 +10,7 @@ it stands for, hence no repeated window is lost.
 
 The sketch has DEPTH rows of cells, cut into SEGMENTS. Each task sends the cells that its texts touch, two bytes
 each; cells are added up segment by segment, and one bit a cell says whether two documents may have met there.
-These bits (SEGMENTS * DEPTH * 8 KiB, which is 128 MiB, whatever the corpus) travel to every worker, compressed, since few
+These bits (SEGMENTS * DEPTH * 8 KiB, which is 64 MiB, whatever the corpus) travel to every worker, compressed, since few
 are set in all but the largest corpora. As a corpus outgrows them, more unrepeated windows reach the exact grouping, which changes its cost but not its result.
 """
 
@@ -30,10 +30,10 @@ from candleflow.sources.tables import read_table
 
 WINDOW_WORDS = 13
 DEPTH = 2
-SEGMENTS = 8192
+SEGMENTS = 4096
 SEGMENT_CELLS = 1 << 16
 #: A task sends its cells each time it has gathered this many anchors.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 
 
 def text_windows(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
