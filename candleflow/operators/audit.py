@@ -48,3 +48,30 @@ def received_counts(logs: DataFrame) -> DataFrame:
 def audit_message(template: str, *cols) -> "F.Column":
     """A log message from a ``%``-style template, with ``'`` turned into ``"``."""
     return F.translate(F.format_string(template, *cols), "'", '"')
+
+
+# The wording of progress messages, as readers of the log expect it.
+TRANSFORM_MESSAGES = [
+    ("files", "%d New Extracted Files of %s Start to Retrive for Transform"),
+    ("rows", "%d New Records of %s Retrived for Transform"),
+    ("rows", "%d Records Save to OLTP Database"),
+    ("archived", "%d New Extracted Files of %s Archived after Transform"),
+]
+LOAD_MESSAGES = {
+    "dimensions": ["Dim Symbols Updated successfully", "Dim Resolutions Updated successfully", "{now} - Update Dim Tables finished"],
+    "facts": ["Transformed Data Load successfully", "{now} - Load Fac Tables finished"],
+}
+
+
+def transform_messages(counts: DataFrame) -> DataFrame:
+    """Four progress messages (column ``message``) for each row of ``counts`` (symbol, files, rows, archived)."""
+    said = [
+        audit_message(text, F.col(number), *([F.col("symbol")] if text.count("%s") else []))
+        for number, text in TRANSFORM_MESSAGES
+    ]
+    return counts.select(F.explode(F.array(*said)).alias("message"))
+
+
+def load_messages(stage: str, now: int) -> list[str]:
+    """What a load says after its ``dimensions`` or ``facts`` stage, ended at ``now`` (epoch seconds)."""
+    return [text.format(now=now) for text in LOAD_MESSAGES[stage]]

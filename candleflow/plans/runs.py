@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.operators import cleaning, files, payloads, quality, resample, warehouse
+from candleflow.operators import audit, cleaning, files, payloads, quality, rebuild, warehouse
 from candleflow.operators.audit import audit_message
 from candleflow.operators.fetch import fetch
 from candleflow.operators.ledger import next_ranges
-from candleflow.session import checkpoint_root, path_exists
+from candleflow.session import checkpoint_root, new_work_dir, path_exists
 from candleflow.sources.tables import read_ledger
 from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
 
@@ -43,6 +43,58 @@ def _log(df: DataFrame, stage: int, message, at, path: str, run_col: str, run_id
     replace_partitions(logs, path, [run_col])
 
 
+STAGED_SCHEMA = (
+    "symbol string, resolution string, timestamp bigint, open double, high double, low double, close double, "
+    "volume double, replaces bigint, id bigint, isloaded boolean, create_time timestamp, year_month int, run_id bigint"
+)
+
+
+def finished_runs(spark: SparkSession, staging_path: str) -> DataFrame:
+    """run_id and next_id (the first staging id after it) of the transform runs whose rows are complete.
+
+    The record lies in the staging folder under a name that readers of its data pass over.
+    """
+    return _read_or_empty(spark, f"{staging_path}/_runs", "next_id bigint, run_id bigint")
+
+
+def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
+    """Staged rows of finished runs."""
+    rows = _read_or_empty(spark, staging_path, STAGED_SCHEMA)
+    return rows.join(F.broadcast(finished_runs(spark, staging_path).select("run_id")), "run_id", "left_semi")
+
+
+def _claim_files(spark: SparkSession, lines: DataFrame, consumed_path: str, run_id: int, finished: list[int]) -> DataFrame:
+    """The files of a run. They are fixed when it first starts, so a rerun stages the same rows whatever has arrived since."""
+    claims = _read_or_empty(spark, consumed_path, "file_name string, run_id bigint")
+    stopped = claims.where((F.col("run_id") != run_id) & ~F.col("run_id").isin(finished)).select("run_id").first()
+    if stopped is not None:
+        raise RuntimeError(f"run {stopped[0]} has stopped before its end; repeat it first")
+    if not path_exists(spark, f"{consumed_path}/run_id={run_id}"):
+        names = lines.select("file_name").distinct().where(files.file_name_valid(F.col("file_name")))
+        fresh = names.join(claims.select("file_name"), "file_name", "left_anti")
+        replace_partitions(fresh.withColumn("run_id", F.lit(run_id).cast("bigint")), consumed_path, ["run_id"])
+    return _read_or_empty(spark, consumed_path, "file_name string, run_id bigint").where(F.col("run_id") == run_id).select("file_name")
+
+
+def _stage(spark: SparkSession, lines: DataFrame, staging_path: str, run_id: int, first_id: int, now: dt.datetime) -> None:
+    # The candles of a run are parsed once; their months then tell which staged rows can matter.
+    folder = new_work_dir(spark, "transform")
+    warehouse.with_year_month(cleaning.clean_candles(lines)).write.parquet(folder)
+    candles = spark.read.parquet(folder)
+    months = [r[0] for r in candles.select("year_month").distinct().collect()]
+    earlier = read_staged(spark, staging_path).where(F.col("year_month").isin(months))
+    rows = warehouse.with_year_month(rebuild.rows_to_stage(candles, earlier))
+    staged = warehouse.with_defaults(warehouse.numbered_rows(rows, first_id), {
+        "isloaded": False,
+        "create_time": F.lit(now).cast("timestamp"),
+        "run_id": F.lit(run_id).cast("bigint"),
+    })
+    replace_partitions(
+        clustered(staged, ["year_month", "run_id"], ["symbol", "resolution", "timestamp"]),
+        staging_path, ["year_month", "run_id"],
+    )
+
+
 def run_transform(
     spark: SparkSession,
     lines: DataFrame,
@@ -55,37 +107,25 @@ def run_transform(
 ) -> dict[str, DataFrame]:
     """Stage the landing lines of files not consumed before.
 
-    Writes staged one- and five-minute rows (``isloaded`` false, insert time
-    ``now``) partitioned by ``year_month`` and ``run_id``; then records the
-    consumed files; then logs row counts per symbol. Files that are listed but
-    have no lines, and names that do not parse, are reported and not consumed.
-    Rerunning ``run_id`` after a stop stages nothing twice. Run ids ascend: a
-    run's staging ids continue from those of the runs before it, and a rerun
-    gives every row the id it had.
-    """
-    consumed = _read_or_empty(spark, consumed_path, "file_name string, run_id bigint").where(
-        F.col("run_id") != run_id
-    )
-    fresh = lines.join(consumed.select("file_name"), "file_name", "left_anti")
-    rows = resample.staged_rows(cleaning.clean_candles(fresh))
-    earlier = _read_or_empty(spark, staging_path, "id bigint, run_id bigint").where(F.col("run_id") < run_id)
-    last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
-    staged = warehouse.numbered_rows(warehouse.with_year_month(rows), last_id + 1).withColumns({
-        "isloaded": F.lit(False),
-        "create_time": F.lit(now).cast("timestamp"),
-        "run_id": F.lit(run_id).cast("bigint"),
-    })
-    replace_partitions(
-        clustered(staged, ["year_month", "run_id"], ["symbol", "resolution", "timestamp"]),
-        staging_path, ["year_month", "run_id"],
-    )
-
-    taken = files.archivable(listing, fresh).select("file_name").withColumn(
-        "run_id", F.lit(run_id).cast("bigint")
-    )
-    replace_partitions(taken, consumed_path, ["run_id"])
+    First the run's files are recorded, then its rows are written (``isloaded`` false, insert time ``now``),
+    then the run is recorded as finished, then row counts per symbol are logged. Candles staged by earlier runs
+    are not staged again, and a five-minute bucket that gets more candles is staged anew (see
+    `candleflow.operators.rebuild`), so the files may arrive in any number of runs. Listed files without lines, and names
+    that do not parse, are reported and not consumed.
 
-    written = spark.read.parquet(staging_path).where(F.col("run_id") == run_id)
+    A run that stopped must be repeated with its ``run_id`` before another starts; it then stages the same rows with
+    the same ids. Repeating a finished run changes nothing. Ids continue from those of the runs before.
+    """
+    ends = {r["run_id"]: r["next_id"] for r in finished_runs(spark, staging_path).collect()}
+    names = _claim_files(spark, lines, consumed_path, run_id, [*ends])
+    if run_id not in ends:
+        first_id = max(ends.values(), default=0)
+        _stage(spark, lines.join(names, "file_name", "left_semi"), staging_path, run_id, first_id, now)
+        last = _read_or_empty(spark, staging_path, STAGED_SCHEMA).where(F.col("run_id") == run_id).agg(F.max("id").alias("last"))
+        end = last.select((F.coalesce("last", F.lit(first_id - 1)) + 1).cast("bigint").alias("next_id"), F.lit(run_id).cast("bigint").alias("run_id"))
+        replace_partitions(end, f"{staging_path}/_runs", ["run_id"])
+
+    written = read_staged(spark, staging_path).where(F.col("run_id") == run_id)
     unreadable = files.unreadable(listing, lines)
     bad_names = listing.where(~files.file_name_valid(F.col("file_name"))).select("file_name")
     counts = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).select(
@@ -101,28 +141,11 @@ def run_transform(
 DIM_SCHEMA = "id bigint, {key} string, create_time timestamp, load_id bigint"
 
 
-def run_warehouse_load(
-    spark: SparkSession,
-    staged: DataFrame,
-    dims_path: str,
-    facts_path: str,
-    loads_path: str,
-    load_id: int,
-    now: dt.datetime,
-    base_symbols: DataFrame | None = None,
-    base_resolutions: DataFrame | None = None,
-) -> DataFrame:
-    """Load pending staged rows into the star schema, once.
-
-    Order: new dimension members (taken from all staged rows), then facts
-    partitioned by ``year_month`` and sorted by keys and time, then the load
-    record of the staged ids. A row is pending when its flag is false and no
-    earlier load recorded it. A failure in the dimension step stops the run
-    before any fact is written; rerunning ``load_id`` replaces its own output.
-    """
-    done = _read_or_empty(spark, loads_path, "staged_id bigint, load_id bigint").where(
-        F.col("load_id") != load_id
-    )
+def refresh_dimensions(
+    spark: SparkSession, staged: DataFrame, dims_path: str, load_id: int, now: dt.datetime,
+    base_symbols: DataFrame | None = None, base_resolutions: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Add the members that ``staged`` brings to both dimensions; returns each one's text and id."""
     dims = {}
     for key, base in [("symbol", base_symbols), ("resolution", base_resolutions)]:
         path = f"{dims_path.rstrip('/')}/{key}"
@@ -136,24 +159,91 @@ def run_warehouse_load(
                                "load_id": F.lit(load_id).cast("bigint")}),
             path, ["load_id"],
         )
-        added = spark.read.schema(schema).parquet(path).where(F.col("load_id") == load_id)
+        added = _read_or_empty(spark, path, schema).where(F.col("load_id") == load_id)
         dims[key] = warehouse.member_ids(current.select("id", key), added.select("id", key), key)
+    return dims
+
 
+def _first_fact_id(spark: SparkSession, facts_path: str, loads_path: str) -> int:
+    """What is added to a staged row's id to give its fact's.
+
+    It lies above the ids of facts that were there before the first load, and is recorded before that load writes any, so all
+    loads and reruns use the same.
+    """
+    record = f"{loads_path}/_ids"
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        last = _read_or_empty(spark, facts_path, "id bigint").agg(F.max("id").alias("last"))
+        last.select((F.coalesce("last", F.lit(-1)) + 1).cast("bigint").alias("first_id")).write.mode("overwrite").parquet(record)
+    return spark.read.parquet(record).first()["first_id"]
+
+
+def rows_to_load(spark: SparkSession, staged: DataFrame, loads_path: str, load_id: int) -> DataFrame:
+    """Pending staged rows that no other load has recorded and no later row replaces."""
+    done = _read_or_empty(spark, loads_path, "staged_id bigint, load_id bigint").where(F.col("load_id") != load_id)
+    staged = warehouse.with_year_month(warehouse.with_defaults(staged, {"replaces": F.lit(None).cast("bigint")}))
     todo = warehouse.pending(staged).join(done.select(F.col("staged_id").alias("id")), "id", "left_anti")
-    facts = warehouse.with_year_month(
-        warehouse.attach_keys(todo, dims["symbol"], dims["resolution"])
-    ).select(
-        # Each staged row becomes one fact, so its id serves the fact as well.
-        "id", F.col("id").alias("staged_id"), "symbol_id", "resolution_id", *warehouse.FACT_VALUES,
-        "timestamp", "year_month", F.lit(now).cast("timestamp").alias("create_time"),
+    return rebuild.current_rows(todo, among=staged)
+
+
+def write_facts(spark: SparkSession, todo: DataFrame, dims: dict[str, DataFrame], facts_path: str, loads_path: str,
+                load_id: int, now: dt.datetime) -> None:
+    """One fact for each row of ``todo``, in place of what ``load_id`` wrote before."""
+    first = F.lit(_first_fact_id(spark, facts_path, loads_path)).cast("bigint")
+    facts = warehouse.attach_keys(todo, dims["symbol"], dims["resolution"]).select(
+        (first + F.col("id")).alias("id"), F.col("id").alias("staged_id"), "symbol_id", "resolution_id", *warehouse.FACT_VALUES,
+        "timestamp", (first + F.col("replaces")).alias("replaces"), "year_month", F.lit(now).cast("timestamp").alias("create_time"),
         F.lit(load_id).cast("bigint").alias("load_id"),
     )
     write_month_partitions(facts, facts_path, extra_partitions=["load_id"])
+
+
+def run_warehouse_load(
+    spark: SparkSession,
+    staged: DataFrame,
+    dims_path: str,
+    facts_path: str,
+    loads_path: str,
+    load_id: int,
+    now: dt.datetime,
+    base_symbols: DataFrame | None = None,
+    base_resolutions: DataFrame | None = None,
+    audit_path: str | None = None,
+) -> DataFrame:
+    """Load pending staged rows into the star schema, once.
+
+    Order: new dimension members (taken from all staged rows), then facts
+    partitioned by ``year_month`` and sorted by keys and time, then the load
+    record of the staged ids; each stage is logged if ``audit_path`` is given. A row is pending when its flag is false and no
+    earlier load recorded it. A failure in the dimension step stops the run
+    before any fact is written; rerunning ``load_id`` replaces its own output, wherever it stopped. A fact takes the place
+    of the one that its ``replaces`` names: read facts through `read_facts`.
+    """
+    def log(stage: str) -> None:
+        if audit_path is not None:
+            said = spark.createDataFrame([(m,) for m in audit.load_messages(stage, int(now.timestamp()))], "m string")
+            _log(said, LOAD_STAGE, F.col("m"), now, f"{audit_path.rstrip('/')}/{stage}", "load_id", load_id)
+
+    dims = refresh_dimensions(spark, staged, dims_path, load_id, now, base_symbols, base_resolutions)
+    log("dimensions")
+    todo = rows_to_load(spark, staged, loads_path, load_id)
+    write_facts(spark, todo, dims, facts_path, loads_path, load_id, now)
     replace_partitions(
         todo.select(F.col("id").alias("staged_id"), F.lit(load_id).cast("bigint").alias("load_id")),
         loads_path, ["load_id"],
     )
-    return spark.read.parquet(facts_path).where(F.col("load_id") == load_id)
+    log("facts")
+    return _read_or_empty(spark, facts_path, FACT_SCHEMA).where(F.col("load_id") == load_id)
+
+
+FACT_SCHEMA = (
+    "id bigint, staged_id bigint, symbol_id bigint, resolution_id bigint, open double, high double, low double, close double, "
+    "volume double, timestamp bigint, replaces bigint, create_time timestamp, year_month int, load_id bigint"
+)
+
+
+def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The facts in force: those that a later load replaced are left out."""
+    return rebuild.current_rows(_read_or_empty(spark, facts_path, FACT_SCHEMA))
 
 
 def loaded_flags(staged: DataFrame, loads: DataFrame) -> DataFrame:

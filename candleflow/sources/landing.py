@@ -49,15 +49,24 @@ def list_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def landing_paths(spark: SparkSession, path: str) -> DataFrame:
+    """file_name and full path of every file in the landing folder."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.select(landing_name(F.col("path")).alias("file_name"), "path")
+
+
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of the landing CSV files as text, one row per line.
 
+    A file that vanishes or cannot be read yields no lines and stops nothing: compare the lines with the listing
+    (`candleflow.operators.files.unreadable`) to find such files, which stay for a later run.
+
     Columns: ``file_name``, ``line`` (data line number from 1), ``c, h, l, o,
     t, v`` as named by each file's header (NULL when the header lacks one)
     and ``note`` (a ``note`` column, or else the first field past the header).
     """
-    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return lines_of_files(whole)
+    forgiving = spark.read.options(recursiveFileLookup="true", ignoreMissingFiles="true", ignoreCorruptFiles="true")
+    return lines_of_files(forgiving.text(path, wholetext=True))
 
 
 def csv_fields(line: Column) -> Column:
