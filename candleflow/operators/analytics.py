@@ -125,3 +125,19 @@ def latest(series: DataFrame, now: int) -> DataFrame:
         F.count(F.lit(1)).alias("candles"),
     )
     return agg.withColumn("lag_seconds", F.lit(now).cast("bigint") - F.col("timestamp"))
+
+
+def weekly_profile(series: DataFrame) -> DataFrame:
+    """Per symbol, UTC weekday (Monday 1) and hour: candles, days, mean volume and mean price range.
+
+    Hours are summed first, so that days can be counted without gathering them. NULL and NaN volumes are left out.
+    """
+    hours = series.withColumn("volume", F.nanvl("volume", F.lit(None).cast("double"))).groupBy(
+        "symbol", F.floor(F.col("timestamp") / 3600).alias("hour")).agg(
+        F.count("*").alias("n"), F.count("volume").alias("n_volume"), F.sum("volume").alias("volume"),
+        F.sum(F.col("high") - F.col("low")).alias("range"))
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    return hours.groupBy(
+        "symbol", (F.weekday(day) + 1).alias("day_of_week"), F.pmod("hour", F.lit(24)).cast("int").alias("hour_actual")).agg(
+        F.sum("n").alias("candles"), F.count("*").alias("days"),
+        F.try_divide(F.sum("volume"), F.sum("n_volume")).alias("mean_volume"), (F.sum("range") / F.sum("n")).alias("mean_range"))

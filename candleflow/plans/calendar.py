@@ -32,3 +32,13 @@ def dim_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minutes.select(
         (F.col("_m") / 60 + 1).cast("bigint").alias("date_dim_id"), *calendar_columns(F.col("_m"))
     )
+
+
+def calendar_dimension(spark: SparkSession, tables_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Every minute in [start, end) with its calendar columns; by default all days from the first fact's to the last one's."""
+    use_utc(spark)
+    if start is None or end is None:
+        first, last = read_table(spark, tables_dir, "fact_candles").agg(F.min("timestamp"), F.max("timestamp")).first()
+        start = first // 86400 * 86400 if start is None and first is not None else start or 0
+        end = (last // 86400 + 1) * 86400 if end is None and last is not None else end or 0
+    return calendar_range(spark, start, end)

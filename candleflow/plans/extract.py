@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.functions.parsing import landing_file_name
-from candleflow.operators import ledger, payloads, quality
+from candleflow.operators import ledger, lineage, payloads, quality
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -80,3 +80,9 @@ def payload_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily answers by outcome and candles received, per symbol."""
     return payloads.daily_outcomes(_t(spark, tables_dir, "api_responses"))
+
+
+def fetch_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of failed answers per symbol, and when each ended."""
+    answers = payloads.with_outcome(_t(spark, tables_dir, "api_responses"))
+    return lineage.outages(answers.withColumn("failed", ~F.col("_outcome").isin("ok", "no_data")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import bucket_start
-from candleflow.operators import cleaning, gaps, resample, warehouse
+from candleflow.operators import cleaning, gaps, lineage, resample, warehouse
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -149,7 +149,7 @@ __all__ = [
     "revised_candles", "landing_file_quality", "batch_extent", "split_buckets",
     "resample_ohlcv", "resample_market_convention", "multi_resolution_candles",
     "one_minute_series", "transform_landing_batch", "transformed_csv_export",
-    "end_to_end_facts", "detect_gaps", "fill_gaps", "gap_summary_daily",
+    "end_to_end_facts", "detect_gaps", "fill_gaps", "gap_summary_daily", "gap_causes",
 ]
 
 
@@ -174,3 +174,8 @@ def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gap_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Present and missing minutes and the longest gap per symbol and UTC day."""
     return gaps.daily_completeness(_distinct_times(spark, tables_dir))
+
+
+def gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the one-minute series, their minutes split by whether they were requested and answered."""
+    return lineage.gap_causes(detect_gaps(spark, tables_dir), read_table(spark, tables_dir, "fetch_ledger"))

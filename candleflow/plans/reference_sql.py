@@ -921,7 +921,49 @@ FROM c
 # Query name -> SQL, for the jobs whose result the SQL states exactly. A stream
 # consumed as one arrival and stopped ends with exactly the batch result, so
 # streams share their batch counterpart's SQL.
+FETCH_OUTAGES = f"""
+WITH failures AS ({FETCH_FAILURES}),
+answers AS (
+  SELECT symbol, request_id, received_at, request_id IN (SELECT request_id FROM failures) AS failed FROM api_responses
+),
+placed AS (
+  SELECT *, lead(received_at) OVER in_order AS following,
+         row_number() OVER in_order - row_number() OVER (PARTITION BY symbol, failed ORDER BY received_at, request_id) AS run
+  FROM answers WINDOW in_order AS (PARTITION BY symbol ORDER BY received_at, request_id)
+)
+SELECT symbol, first(request_id ORDER BY received_at, request_id) AS first_request_id, min(received_at) AS started_at,
+       max(received_at) AS last_failed_at, count(*) AS failures, last(following ORDER BY received_at, request_id) AS recovered_at
+FROM placed WHERE failed GROUP BY symbol, run
+"""
+
+TRADING_HOURS_PROFILE = f"""
+WITH series AS ({FACT_SERIES}),
+timed AS (SELECT *, make_timestamp(timestamp * 1000000) AS moment FROM series WHERE resolution = '1min')
+SELECT symbol, isodow(moment)::INT AS day_of_week, hour(moment)::INT AS hour_actual, count(*) AS candles,
+       count(DISTINCT moment::DATE) AS days, avg(volume) FILTER (NOT isnan(volume)) AS mean_volume, avg(high - low) AS mean_range
+FROM timed GROUP BY 1, 2, 3
+"""
+
+CANDLE_LINEAGE_DAILY = f"""
+WITH answered AS (SELECT DISTINCT symbol, timestamp FROM ({EXTRACT_ROUND})),
+landed AS (SELECT DISTINCT symbol, timestamp FROM ({CLEAN_LANDING_ROWS})),
+staged AS (SELECT DISTINCT symbol, timestamp FROM staged_candles WHERE resolution = '1min'),
+loaded AS (SELECT DISTINCT symbol, timestamp FROM ({FACT_SERIES}) WHERE resolution = '1min'),
+minutes AS (
+  SELECT symbol, timestamp, max(stage = 1) AS a, max(stage = 2) AS l, max(stage = 3) AS s, max(stage = 4) AS f
+  FROM (SELECT *, 1 AS stage FROM answered UNION ALL SELECT *, 2 FROM landed UNION ALL SELECT *, 3 FROM staged UNION ALL SELECT *, 4 FROM loaded)
+  WHERE timestamp BETWEEN 0 AND 9999999999 GROUP BY symbol, timestamp
+)
+SELECT symbol, make_timestamp(timestamp * 1000000)::DATE AS day,
+       count(*) FILTER (a) AS answered, count(*) FILTER (l) AS landed, count(*) FILTER (s) AS staged, count(*) FILTER (f) AS loaded,
+       count(*) FILTER (a AND NOT l) AS not_landed, count(*) FILTER (l AND NOT s) AS not_staged, count(*) FILTER (s AND NOT f) AS not_loaded
+FROM minutes GROUP BY 1, 2
+"""
+
 BY_QUERY = {
+    "fetch_outages": FETCH_OUTAGES,
+    "trading_hours_profile": TRADING_HOURS_PROFILE,
+    "candle_lineage_daily": CANDLE_LINEAGE_DAILY,
     "clean_landing_rows": CLEAN_LANDING_ROWS,
     "rejected_landing_lines": REJECTED_LANDING_LINES,
     "duplicate_landing_lines": DUPLICATE_LANDING_LINES,

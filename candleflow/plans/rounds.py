@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.operators import warehouse
+from candleflow.session import new_work_dir, use_utc
+from candleflow.sources.tables import read_table
 from candleflow.plans import runs
 from candleflow.sources.archive import move_files
 from candleflow.sources.landing import landing_paths, list_landing_folder, read_landing_files
@@ -20,7 +22,7 @@ class Folders:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("landing", "archive", "consumed", "staging", "dimensions", "facts", "loads", "audit"):
+        if name in ("landing", "archive", "consumed", "staging", "dimensions", "facts", "loads", "audit", "ledger"):
             return f"{self.root.rstrip('/')}/{name}"
         raise AttributeError(name)
 
@@ -58,3 +60,14 @@ def named_facts(
         dims.append(added if base is None else base.select("id", key).unionByName(added))
     return warehouse.resolve_fact_keys(runs.read_facts(spark, folders.facts), *dims, how="left").select(
         "id", "symbol", "resolution", "timestamp", *warehouse.FACT_VALUES)
+
+
+def answers_to_facts(spark: SparkSession, tables_dir: str, now: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Take recorded provider answers through all stages, landing files included, to warehouse facts."""
+    use_utc(spark)
+    folders = Folders(new_work_dir(spark, "answers-to-facts"))
+    answers = read_table(spark, tables_dir, "api_responses")
+    runs.run_extract_round(spark, answers, folders.landing, folders.ledger, f"{folders.audit}/extract", 1, now)
+    run_round(spark, folders, 1, now, read_table(spark, tables_dir, "dim_symbols"), read_table(spark, tables_dir, "dim_resolutions"))
+    return runs.read_facts(spark, folders.facts).select(
+        "symbol_id", "resolution_id", "timestamp", *warehouse.FACT_VALUES, "year_month")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import bucket_start
-from candleflow.operators import approx, quality, resample, warehouse
+from candleflow.operators import analytics, approx, cleaning, lineage, payloads, quality, resample, warehouse
 from candleflow.session import use_utc
 from candleflow.sources.tables import read_table
 
@@ -188,3 +188,23 @@ def approx_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile staging delay per day."""
     return approx.load_latency(_t(spark, tables_dir, "staged_candles"))
+
+
+def candle_lineage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per symbol and day at each stage from provider answer to warehouse, and how many each stage lost."""
+    staged = _t(spark, tables_dir, "staged_candles").where(F.col("resolution") == "1min")
+    facts = warehouse.fact_series(
+        _t(spark, tables_dir, "fact_candles"), _t(spark, tables_dir, "dim_symbols"), _t(spark, tables_dir, "dim_resolutions"))
+    return lineage.daily_lineage({
+        "answered": payloads.landed_candles(_t(spark, tables_dir, "api_responses")),
+        "landed": cleaning.good_lines(_t(spark, tables_dir, "landing_candles")),
+        "staged": staged,
+        "loaded": facts.where(F.col("resolution") == "1min"),
+    })
+
+
+def trading_hours_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly trading rhythm of each symbol: activity and price range by weekday and hour."""
+    series = warehouse.fact_series(
+        _t(spark, tables_dir, "fact_candles"), _t(spark, tables_dir, "dim_symbols"), _t(spark, tables_dir, "dim_resolutions"))
+    return analytics.weekly_profile(series.where(F.col("resolution") == "1min"))
