@@ -11,10 +11,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from candleflow.operators import cleaning, lineage, resample
+from candleflow.operators import cleaning, lineage, payloads, resample
 from candleflow.plans import rounds, runs
 from candleflow.sources.archive import move_files
 from candleflow.sources.landing import landing_paths, list_landing_folder, read_landing_files
+from candleflow.sources.tables import read_table
+from tests.conftest import tables_dir
 
 NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 VALUES = ["symbol", "resolution", "timestamp", "open", "high", "low", "close", "volume"]
@@ -149,3 +151,15 @@ def test_an_outage_over_several_days_is_one(spark):
     got = sorted((r.first_request_id, r.failures, r.recovered_at is not None) for r in found.collect())
     assert got == [(2, 19, True), (22, 1, False)]
     assert [r.message for r in lineage.outage_notices(found).collect()] == ["A:B has had no answer since request 22: 1 failed"]
+
+
+def test_answers_reach_the_facts_unchanged(spark):
+    folder = tables_dir("sf0.001")
+    landed = payloads.landed_candles(read_table(spark, folder, "api_responses")).where("timestamp BETWEEN 0 AND 9999999999")
+    for c in ["open", "high", "low", "close", "volume"]:
+        landed = landed.where(~F.isnan(c) & (F.abs(c) < float("inf")))
+    want = resample.staged_rows(landed.select("symbol", "timestamp", "open", "high", "low", "close", "volume").distinct())
+    columns = ["timestamp", "open", "high", "low", "close"]
+    got = rounds.answers_to_facts(spark, folder)
+    assert Counter(got.select(*columns).collect()) == Counter(want.select(*columns).collect())
+    assert got.where("symbol_id IS NULL OR resolution_id IS NULL").count() == 0
