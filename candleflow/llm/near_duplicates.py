@@ -6,9 +6,13 @@ that holds, for every bit, whether an odd number of its MinHash samples fell the
 which two sketches differ tells high similarities precisely, so only promising pairs have their
 full sets compared, and only compared pairs are linked.
 
-A group may hold a large part of the corpus, so pairs within a bucket are not all formed. Members are compared
-with one pivot of their bucket first, for a few rounds; after that, only members of a bucket that are
-still in different groups are compared with each other, which leaves no proposed link out.
+A family of near copies may hold a large part of the corpus, so its pairs are not all formed. Every large family has a
+centre: the shingles that more than half of its members have. A member that lacks r of the centre's shingles and adds n of
+its own weighs 100 r + percent * n. Two members that share s of these differences are linked exactly if they weigh
+(100 - percent) * |centre| + (100 + percent) * s or less together. Linking each one with the lightest where s may be 0 settles
+most links. Most other pairs would need more shared differences than the smaller r, hence a shingle that
+both have added: these meet over such shingles, which are rare. What is left, members of a bucket that are still apart, is
+compared pair by pair, so no proposed link is left out.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ PERCENT = 80
 BANDS = 28
 BAND_ROWS = 5
 SKETCH_BITS = 256
-PIVOT_ROUNDS = 3
+#: Smaller families have too few pairs to need a centre.
+FAMILY = 8
 _rng = np.random.Generator(np.random.PCG64(8))
 _FACTORS = _rng.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
 _TERMS = _rng.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32)
@@ -104,13 +109,52 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b")
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """`labels` (doc, label) after the groups at both ends of each link have become one."""
-    ends = links.join(labels.select(F.col("doc").alias("a"), F.col("label").alias("x")), "a").join(
-        labels.select(F.col("doc").alias("b"), F.col("label").alias("y")), "b").where("x <> y")
-    groups = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    return labels.join(groups.withColumnRenamed("node", "label"), "label", "left").select(
-        "doc", F.coalesce("component", "label").alias("label")).checkpoint()
+def families(buckets: DataFrame) -> DataFrame:
+    """doc and family: documents whose buckets overlap mostly get the same one, named after its smallest document.
+
+    Names spread over two steps only. Families serve to save comparisons, so one cut in two costs nothing else.
+    """
+    named = buckets.select("doc", "bucket", F.col("doc").alias("family"))
+    for _ in range(2):
+        least = named.groupBy("bucket").agg(F.min("family").alias("family"))
+        found = buckets.select("doc", "bucket").join(least, "bucket").groupBy("doc").agg(F.min("family").alias("family"))
+        named = buckets.select("doc", "bucket").join(found, "doc")
+    return found
+
+
+def differences(members: DataFrame, sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """How members of large families differ from their centre.
+
+    The first result has family, doc, centre (its size), lacks and adds; the second the added shingles (family, doc, shingle).
+    """
+    spark = members.sparkSession
+    large = members.groupBy("family").agg(F.count("*").alias("members")).where(F.col("members") >= FAMILY)
+    sets.join(members, F.col("doc_id") == F.col("doc")).join(large, "family").select(
+        "family", "members", "doc", F.explode("shingles").alias("shingle")).write.parquet(f"{folder}/held")
+    held = spark.read.parquet(f"{folder}/held")
+    centre = held.groupBy("family", "shingle").agg(F.count("*").alias("n"), F.first("members").alias("members")).where("2 * n > members")
+    sizes = centre.groupBy("family").agg(F.count("*").alias("centre"))
+    marked = held.join(centre.select("family", "shingle", F.lit(True).alias("central")), ["family", "shingle"], "left")
+    counts = marked.groupBy("family", "doc").agg(F.count("central").alias("common"), F.count_if(F.col("central").isNull()).alias("adds"))
+    found = counts.join(sizes, "family", "left").withColumn("centre", F.coalesce("centre", F.lit(0))).withColumn("lacks", F.col("centre") - F.col("common"))
+    found.select("family", "doc", "centre", "lacks", "adds").write.parquet(f"{folder}/differences")
+    marked.where("central IS NULL").select("family", "doc", "shingle").write.parquet(f"{folder}/added")
+    return spark.read.parquet(f"{folder}/differences"), spark.read.parquet(f"{folder}/added")
+
+
+def central_links(found: DataFrame, percent: int) -> DataFrame:
+    """Certain links (a, b) of each large family's members to its lightest one, b."""
+    weighed = found.select("family", "doc", "centre", (100 * F.col("lacks") + percent * F.col("adds")).alias("weight"))
+    lightest = weighed.groupBy("family").agg(F.min(F.struct("weight", "doc")).alias("l"))
+    near = F.col("weight") + F.col("l.weight") <= (100 - percent) * F.col("centre")
+    return weighed.join(lightest, "family").where(near & (F.col("doc") != F.col("l.doc"))).select(F.col("doc").alias("a"), F.col("l.doc").alias("b"))
+
+
+def least_shared_additions(one: str, two: str, percent: int) -> Column:
+    """The fewest added shingles (times 100 + percent) that two members of a family share if they are linked."""
+    weight = sum(100 * F.col(f"{m}.lacks") + percent * F.col(f"{m}.adds") for m in (one, two))
+    lacks = F.least(F.col(f"{one}.lacks"), F.col(f"{two}.lacks"))
+    return weight - (100 - percent) * F.col(f"{one}.centre") - (100 + percent) * lacks
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -133,34 +177,39 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     entries.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
-    labels = buckets.select("doc").distinct().withColumn("label", F.col("doc")).checkpoint()
-    asked = docs.where("doc_id IS NOT NULL").join(labels.select(F.col("doc").alias("asked")), F.col("doc_id") == F.col("asked"), "left_semi")
+    members = families(buckets).checkpoint()
+    asked = docs.where("doc_id IS NOT NULL").join(members.select(F.col("doc").alias("asked")), F.col("doc_id") == F.col("asked"), "left_semi")
     shingle_sets(asked, words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
+    found, added = differences(members, sets, folder)
+    central_links(found, percent).write.parquet(f"{folder}/links/part=1")
+    central = spark.read.schema("a long, b long").parquet(f"{folder}/links/part=1")
+    labels = members.select("doc").join(central.withColumnRenamed("a", "doc"), "doc", "left").select("doc", F.coalesce("b", "doc").alias("label"))
 
     def differing(one: str, two: str) -> Column:
         return sum((F.bit_count(F.col(one)[k].bitwiseXOR(F.col(two)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
-    for turn in range(PIVOT_ROUNDS):
-        # Buckets have pivots of their own, and a document asks the one whose sketch is closest.
-        members = buckets.join(labels, "doc")
-        pivots = members.groupBy("bucket").agg(F.min(F.struct(
-            F.xxhash64("doc", "bucket", F.lit(turn)).alias("order"), F.col("doc").alias("pivot"), F.col("label").alias("group"), "sketch")).alias("p"))
-        asks = members.join(pivots.select("bucket", "p.pivot", "p.group", F.col("p.sketch").alias("other")), "bucket").where("label <> group")
-        asks = asks.withColumn("far", differing("sketch", "other")).where(F.col("far") <= most_differing_bits(percent))
-        asks = asks.groupBy("doc").agg(F.min(F.struct("far", "pivot")).alias("p"))
-        links = confirmed(asks.select(F.col("doc").alias("a"), F.col("p.pivot").alias("b")), sets, percent)
-        labels = _merged(labels, links)
-
-    members = buckets.join(labels, "doc")
-    main = members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+    placed = labels.join(found.select("doc", F.struct("family", "centre", "lacks", "adds").alias("m")), "doc", "left")
+    named = buckets.join(placed, "doc")
+    main = named.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    left = members.join(main, "bucket")
-    one = left.where("label <> main").select("bucket", F.col("doc").alias("a"), F.col("label").alias("x"), F.col("sketch").alias("s"))
-    two = left.select("bucket", F.col("doc").alias("b"), F.col("label").alias("y"), F.col("sketch").alias("t"))
-    close = one.join(two, "bucket").where("x <> y").where(differing("s", "t") <= most_differing_bits(percent))
-    pairs = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = _merged(labels, confirmed(pairs, sets, percent))
+    left = named.join(main, "bucket")
+    one = left.where("label <> main").select("bucket", F.col("doc").alias("a"), F.col("label").alias("x"), F.col("sketch").alias("s"), F.col("m").alias("m1"))
+    two = left.select("bucket", F.col("doc").alias("b"), F.col("label").alias("y"), F.col("sketch").alias("t"), F.col("m").alias("m2"))
+    by_addition = F.coalesce((F.col("m1.family") == F.col("m2.family")) & (least_shared_additions("m1", "m2", percent) > 0), F.lit(False))
+    close = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("x") != F.col("y")) & ~by_addition & (differing("s", "t") <= most_differing_bits(percent)))
+
+    adding = added.join(placed, "doc").select("family", "shingle", "doc", "label", "m")
+    apart = adding.where("label = doc").select("family", "shingle", F.col("doc").alias("a"), F.col("label").alias("x"), F.col("m").alias("m1"))
+    others = adding.select(F.col("family").alias("f"), F.col("shingle").alias("g"), F.col("doc").alias("b"), F.col("label").alias("y"), F.col("m").alias("m2"))
+    meeting = apart.join(others, (F.col("family") == F.col("f")) & (F.col("shingle") == F.col("g")) & (F.col("x") != F.col("y")))
+    # Each row is one shared addition, so their number tells which pairs share enough.
+    enough = meeting.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(least_shared_additions("m1", "m2", percent)).alias("least")).where(
+        (100 + percent) * F.col("n") >= F.col("least"))
+    pairs = close.select("a", "b").unionByName(enough.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    confirmed(pairs, sets, percent).write.parquet(f"{folder}/links/part=2")
+    links = spark.read.schema("a long, b long").parquet(f"{folder}/links/part=1", f"{folder}/links/part=2")
+    labels = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("label"))
 
     grouped = names.join(labels, "doc", "left").select("set_key", "n_shingles", F.coalesce("label", "doc").alias("found"))
     answered = profiles.select("doc_id", "n_shingles", "set_key").join(grouped, ["set_key", "n_shingles"], "left")
