@@ -11,7 +11,7 @@ centre: the shingles that more than half of its members have. A member that lack
 its own weighs 100 r + percent * n. Two members that share s of these differences are linked exactly if they weigh
 (100 - percent) * |centre| + (100 + percent) * s or less together. Linking each one with the lightest where s may be 0 settles
 most links. Most other pairs would need more shared differences than the smaller r, hence a shingle that
-both have added: these meet over such shingles, which are rare. What is left, members of a bucket that are still apart, is
+both have added: these meet over the rarest of such shingles. What is left, members of a bucket that are still apart, is
 compared pair by pair, so no proposed link is left out.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleflow.llm.components import connected_components
@@ -157,6 +157,20 @@ def least_shared_additions(one: str, two: str, percent: int) -> Column:
     return weight - (100 - percent) * F.col(f"{one}.centre") - (100 + percent) * lacks
 
 
+def rarest_additions(added: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """family, doc and shingle: those of a member's additions over which it meets every member that it must share some with.
+
+    A member with c shingles of the centre and n additions shares at least (percent * n - (100 - percent) * c) / 100 additions, and
+    one, with each of them. So one of those is left if that many, less one, are put aside, the most common ones first.
+    """
+    common = added.groupBy("family", "shingle").agg(F.count("*").alias("n"))
+    needed = F.ceil((percent * F.col("adds") - (100 - percent) * (F.col("centre") - F.col("lacks"))) / 100)
+    kept = found.select("doc", (F.col("adds") - F.greatest(needed, F.lit(1)) + 1).alias("kept"))
+    place = F.row_number().over(Window.partitionBy("family", "doc").orderBy("n", "shingle"))
+    ranked = added.join(common, ["family", "shingle"]).withColumn("place", place)
+    return ranked.join(kept, "doc").where("place <= kept AND n > 1").select("family", "doc", "shingle")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of `docs` (doc_id, text; other columns are ignored).
 
@@ -199,14 +213,12 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     by_addition = F.coalesce((F.col("m1.family") == F.col("m2.family")) & (least_shared_additions("m1", "m2", percent) > 0), F.lit(False))
     close = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("x") != F.col("y")) & ~by_addition & (differing("s", "t") <= most_differing_bits(percent)))
 
-    adding = added.join(placed, "doc").select("family", "shingle", "doc", "label", "m")
+    adding = rarest_additions(added, found, percent).join(placed.select("doc", "label", "m"), "doc")
     apart = adding.where("label = doc").select("family", "shingle", F.col("doc").alias("a"), F.col("label").alias("x"), F.col("m").alias("m1"))
     others = adding.select(F.col("family").alias("f"), F.col("shingle").alias("g"), F.col("doc").alias("b"), F.col("label").alias("y"), F.col("m").alias("m2"))
-    meeting = apart.join(others, (F.col("family") == F.col("f")) & (F.col("shingle") == F.col("g")) & (F.col("x") != F.col("y")))
-    # Each row is one shared addition, so their number tells which pairs share enough.
-    enough = meeting.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(least_shared_additions("m1", "m2", percent)).alias("least")).where(
-        (100 + percent) * F.col("n") >= F.col("least"))
-    pairs = close.select("a", "b").unionByName(enough.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    possible = least_shared_additions("m1", "m2", percent) <= (100 + percent) * F.least("m1.adds", "m2.adds")
+    meeting = apart.join(others, (F.col("family") == F.col("f")) & (F.col("shingle") == F.col("g")) & (F.col("x") != F.col("y")) & possible)
+    pairs = close.select("a", "b").unionByName(meeting.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     confirmed(pairs, sets, percent).write.parquet(f"{folder}/links/part=2")
     links = spark.read.schema("a long, b long").parquet(f"{folder}/links/part=1", f"{folder}/links/part=2")
     labels = connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("label"))
