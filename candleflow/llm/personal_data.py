@@ -30,7 +30,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Possible other forms of a number or an address.
 NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
-DISGUISED = re.compile(r"[A-Za-z0-9._%+-]++ ?[(\[]?(?:@|\bat\b)[)\]]? ?[A-Za-z0-9-]+(?: ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[A-Za-z0-9-]+)+")
+#: A local part only starts where its run of characters does: tried at every letter, a long run would take the square of its length.
+DISGUISED = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]?(?:@|\bat\b)[)\]]? ?[A-Za-z0-9-]+(?: ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[A-Za-z0-9-]+)+")
 
 SIMILAR_DIGITS = 7
 SKIP_WEIGHT = 4.0
@@ -51,7 +52,7 @@ def certain_spans(text: str) -> list[Span]:
         spans += [(0, m.start(), m.end()) for m in EMAIL.finditer(text) if m[1]]
     if "." in text:
         spans += [(1, m.start(), m.end()) for m in IP.finditer(text)
-                  if m[1] and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if m[1] and all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _passes_luhn(digits):
