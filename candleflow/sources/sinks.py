@@ -30,10 +30,6 @@ def clustered(df: DataFrame, partition_cols: list[str], order_cols: list[str] =
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def write_csv_folders(df: DataFrame, path: str, label_col: str = "label") -> None:
     """One CSV folder per label value, with a header and no row index."""
     df.write.mode("overwrite").option("header", True).partitionBy(label_col).csv(path)
