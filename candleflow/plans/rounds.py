@@ -12,7 +12,7 @@ from candleflow.session import new_work_dir, use_utc
 from candleflow.sources.tables import read_table
 from candleflow.plans import runs
 from candleflow.sources.archive import move_files
-from candleflow.sources.landing import landing_paths, list_landing_folder, read_landing_files
+from candleflow.sources.landing import files_missing_columns, landing_paths, list_landing_folder, read_landing_files
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,19 @@ def archive_consumed(spark: SparkSession, folders: Folders) -> int:
     return move_files(landing_paths(spark, folders.landing).join(taken, "file_name", "left_semi"), folders.landing, folders.archive)
 
 
+def transform_arrived(spark: SparkSession, folders: Folders, run_id: int, now: dt.datetime) -> DataFrame:
+    """Stage the candles of the files that have arrived, and archive those files; returns the rows staged.
+
+    Each file is read by its own header. One that lacks a needed column is reported and stays where it is.
+    """
+    staged = runs.run_transform(
+        spark, read_landing_files(spark, folders.landing, complete_only=True), list_landing_folder(spark, folders.landing),
+        folders.staging, folders.consumed, f"{folders.audit}/transform", run_id, now,
+        incomplete=files_missing_columns(spark, folders.landing))["staged"]
+    archive_consumed(spark, folders)
+    return staged
+
+
 def run_round(
     spark: SparkSession, folders: Folders, round_id: int, now: dt.datetime,
     base_symbols: DataFrame | None = None, base_resolutions: DataFrame | None = None,
@@ -42,9 +55,7 @@ def run_round(
 
     Repeat a round that stopped, with its ``round_id``, before starting the next; repeating a finished one changes nothing.
     """
-    listing, lines = list_landing_folder(spark, folders.landing), read_landing_files(spark, folders.landing)
-    runs.run_transform(spark, lines, listing, folders.staging, folders.consumed, f"{folders.audit}/transform", round_id, now)
-    archive_consumed(spark, folders)
+    transform_arrived(spark, folders, round_id, now)
     runs.run_warehouse_load(
         spark, runs.read_staged(spark, folders.staging), folders.dimensions, folders.facts, folders.loads, round_id, now,
         base_symbols, base_resolutions, audit_path=f"{folders.audit}/load")

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleflow.functions.parsing import landing_file_name
 from candleflow.operators import audit, cleaning, files, payloads, quality, rebuild, warehouse
 from candleflow.operators.audit import audit_message
-from candleflow.operators.fetch import fetch
+from candleflow.operators.fetch import ANSWER_SCHEMA, fetch
 from candleflow.operators.ledger import next_ranges
-from candleflow.session import checkpoint_root, new_work_dir, path_exists
+from candleflow.session import new_work_dir, path_exists
 from candleflow.sources.tables import read_ledger
 from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
 
@@ -104,6 +105,7 @@ def run_transform(
     audit_path: str,
     run_id: int,
     now: dt.datetime,
+    incomplete: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Stage the landing lines of files not consumed before.
 
@@ -111,7 +113,7 @@ def run_transform(
     then the run is recorded as finished, then row counts per symbol are logged. Candles staged by earlier runs
     are not staged again, and a five-minute bucket that gets more candles is staged anew (see
     `candleflow.operators.rebuild`), so the files may arrive in any number of runs. Listed files without lines, and names
-    that do not parse, are reported and not consumed.
+    that do not parse, are reported and not consumed. ``incomplete`` (file_name, missing) may say which of them lack columns.
 
     A run that stopped must be repeated with its ``run_id`` before another starts; it then stages the same rows with
     the same ids. Repeating a finished run changes nothing. Ids continue from those of the runs before.
@@ -133,8 +135,11 @@ def run_transform(
     )
     skipped = unreadable.select(audit_message("file %s ignored", F.col("file_name")).alias("m"))
     misnamed = bad_names.select(audit_message("file %s has no valid name", F.col("file_name")).alias("m"))
-    _log(counts.unionByName(skipped).unionByName(misnamed), TRANSFORM_STAGE, F.col("m"),
-         now, audit_path, "run_id", run_id)
+    said = counts.unionByName(skipped).unionByName(misnamed)
+    if incomplete is not None:
+        said = said.unionByName(incomplete.select(
+            audit_message("file %s lacks columns: %s", F.col("file_name"), F.array_join("missing", ", ")).alias("m")))
+    _log(said, TRANSFORM_STAGE, F.col("m"), now, audit_path, "run_id", run_id)
     return {"staged": written, "unreadable": unreadable, "bad_names": bad_names}
 
 
@@ -341,6 +346,19 @@ def run_extract_round(
     return landed
 
 
+def read_landed(spark: SparkSession, landing_path: str, ledger_path: str) -> DataFrame:
+    """The candles that extract rounds have landed and recorded, with the round and the symbol as it was requested.
+
+    File names hold symbols in dash form, so the requested text comes from the ledger row of each file.
+    """
+    files = spark.read.schema("c double, h double, l double, o double, t bigint, v double, round_id bigint, label string")
+    asked = read_ledger(spark, ledger_path).where(F.col("result") == "ok").select(
+        "round_id", landing_file_name(F.col("symbol"), F.col("at"), F.col("to")).alias("label"), "symbol").distinct()
+    return files.option("header", True).option("enforceSchema", False).csv(landing_path).join(asked, ["round_id", "label"]).select(
+        F.col("round_id").cast("int").alias("round"), "symbol", F.col("t").alias("timestamp"), F.col("o").alias("open"),
+        F.col("h").alias("high"), F.col("l").alias("low"), F.col("c").alias("close"), F.col("v").alias("volume"))
+
+
 def run_incremental_extract(
     spark: SparkSession,
     catalog: DataFrame,
@@ -355,14 +373,16 @@ def run_incremental_extract(
     """One extract round: plan ranges from the ledger, call the provider, land, record.
 
     Each catalog symbol is requested from just after its last covered second
-    (or a first-run lookback). The answers are checkpointed once, so landing
-    and ledger writes never call the provider a second time; the ledger rows
+    (or a first-run lookback). The answers are kept beside the ledger, so landing
+    and ledger writes never call the provider a second time, and a round that is repeated
+    after a stop lands the same candles in the same files; the ledger rows
     are appended only after the candles have landed.
     """
-    history = read_ledger(spark, ledger_path).drop("round_id")
-    requests = next_ranges(catalog, history, now)
-    checkpoint_root(spark)
-    answers = fetch(requests, client_factory, parallelism).checkpoint(eager=True)
+    kept = f"{ledger_path.rstrip('/')}/_answers/{round_id}"
+    if not path_exists(spark, f"{kept}/_SUCCESS"):
+        history = read_ledger(spark, ledger_path).drop("round_id")
+        fetch(next_ranges(catalog, history, now), client_factory, parallelism).write.mode("overwrite").parquet(kept)
+    answers = spark.read.schema(ANSWER_SCHEMA).parquet(kept)
     at = dt.datetime.fromtimestamp(now, dt.timezone.utc)
     run_extract_round(spark, answers, landing_path, ledger_path, audit_path, round_id, at)
     return answers

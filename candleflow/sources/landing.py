@@ -55,7 +55,12 @@ def landing_paths(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(landing_name(F.col("path")).alias("file_name"), "path")
 
 
-def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    forgiving = spark.read.options(recursiveFileLookup="true", ignoreMissingFiles="true", ignoreCorruptFiles="true")
+    return forgiving.text(path, wholetext=True)
+
+
+def read_landing_files(spark: SparkSession, path: str, complete_only: bool = False) -> DataFrame:
     """Data lines of the landing CSV files as text, one row per line.
 
     A file that vanishes or cannot be read yields no lines and stops nothing: compare the lines with the listing
@@ -64,9 +69,16 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     Columns: ``file_name``, ``line`` (data line number from 1), ``c, h, l, o,
     t, v`` as named by each file's header (NULL when the header lacks one)
     and ``note`` (a ``note`` column, or else the first field past the header).
+    With ``complete_only``, a file whose header lacks one of REQUIRED_COLUMNS yields no lines.
     """
-    forgiving = spark.read.options(recursiveFileLookup="true", ignoreMissingFiles="true", ignoreCorruptFiles="true")
-    return lines_of_files(forgiving.text(path, wholetext=True))
+    whole = _whole_files(spark, path)
+    return lines_of_files(whole.where(F.size(_missing_columns()) == 0) if complete_only else whole)
+
+
+def _missing_columns() -> Column:
+    """The required columns that the header of a whole file (``value``) does not name."""
+    header = F.split(F.regexp_extract(F.col("value"), r"^[^\r\n]*", 0), ",")
+    return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.transform(header, lambda h: F.trim(h)))
 
 
 def csv_fields(line: Column) -> Column:
@@ -111,12 +123,6 @@ def lines_of_files(whole: DataFrame) -> DataFrame:
 
 def files_missing_columns(spark: SparkSession, path: str) -> DataFrame:
     """Landing files whose header lacks a required column, with the missing names."""
-    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    header = F.transform(
-        F.split(F.element_at(F.split(F.col("value"), "\r?\n"), 1), ","), lambda h: F.trim(h)
-    )
-    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    return whole.select(
-        landing_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.array_except(required, header).alias("missing"),
+    return _whole_files(spark, path).select(
+        landing_name(F.col("_metadata.file_path")).alias("file_name"), _missing_columns().alias("missing"),
     ).where(F.size("missing") > 0)
