@@ -67,13 +67,14 @@ def failures(answers: DataFrame) -> DataFrame:
 
 def landed_candles(answers: DataFrame) -> DataFrame:
     """One row per array position of each complete ``ok`` answer, values as given."""
-    ok = answers.where(_ok_complete())
-    rows = ok.select(
+    # The label is a column of its own before the arrays unfold, or else it would be worked out anew for every candle.
+    ok = answers.where(_ok_complete()).select(
         dash_symbol(F.col("symbol")).alias("symbol"),
         F.col("req_to").alias("request_end"),
         landing_file_name(F.col("symbol"), F.col("req_to"), F.array_max("t")).alias("label"),
-        F.inline(F.arrays_zip(*[F.col(x) for x in ["t", *ARRAYS]])),
+        "t", *ARRAYS,
     )
+    rows = ok.select("symbol", "request_end", "label", F.inline(F.arrays_zip(*[F.col(x) for x in ["t", *ARRAYS]])))
     return rows.select(
         "symbol", "request_end",
         F.col("t").alias("timestamp"),
