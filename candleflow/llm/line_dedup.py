@@ -18,6 +18,10 @@ from candleflow.session import new_work_dir
 from candleflow.sources.tables import read_table
 
 EDITS = 2
+#: Where more lines share a segment, they are compared by what they do not all share.
+CROWD = 50
+#: Up to so many names of lines (8 bytes each) are sent to all tasks; more are joined by a shuffle.
+BROADCAST_NAMES = 1_000_000
 #: Shorter lines are compared for equality alone.
 MIN_CHARS = 40
 #: Short lines with fewer words, such as headings and list marks, repeat for good reasons and stay.
@@ -32,25 +36,21 @@ def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     return start, F.floor(length * (i + 1) / (edits + 1)).cast("int") - start
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> Column:
-    """Keys under which a line is found: one for each of its segments."""
-    return F.array(*[F.xxhash64(F.substr(line, at + 1, n), F.lit(i), size)
-                     for i in range(edits + 1) for at, n in [segment(size, i, edits)]])
-
-
-def lookup_keys(line: Column, size: Column, edits: int) -> Column:
+def lookup_keys(line: Column, size: Column, edits: int) -> list[Column]:
     """Keys of the substrings that can equal a segment of a line up to `edits` characters shorter.
 
-    A segment can only have moved by as much as the edits before it and after it allow.
+    A segment can only have moved by as much as the edits before it and after it allow. The first `edits` + 1 keys
+    are those of the line's own segments, under which it is found.
     """
-    keys = []
+    own, others = [], []
     for shorter in range(edits + 1):
         other = size - shorter
         for i in range(edits + 1):
             at, n = segment(other, i, edits)
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(F.xxhash64(F.substr(line, at + move + 1, n), F.lit(i), other))
-    return F.array(*keys)
+                key = F.xxhash64(F.substr(line, at + move + 1, n), F.lit(i), other)
+                (others if shorter or move else own).append(key)
+    return own + others
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -96,17 +96,76 @@ def close(one: Column, two: Column, edits: int) -> Column:
         F.reverse, x, lambda rest: cut(letters, rest, lambda left: within_edits(left.one, left.two, edits))))
 
 
-def close_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of names of different lines at most `edits` edits apart; `lines` has name and line."""
-    sized = lines.groupBy("name").agg(F.first("line").alias("line")).withColumn("size", F.length("line"))
-    line, size = F.col("line"), F.col("size")
-    index = sized.select(F.explode(segment_keys(line, size, edits)).alias("key"), F.col("name").alias("x"))
-    lookups = sized.select(F.explode(F.array_distinct(lookup_keys(line, size, edits))).alias("key"), F.col("name").alias("y"))
-    met = index.join(lookups, "key").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
-    asked = met.select(F.col("a").alias("name")).union(met.select("b")).distinct()
-    texts = lines.join(asked, "name", "left_semi").groupBy("name").agg(F.first("line").alias("line"))
-    pairs = met.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-    return pairs.where(close(F.col("one"), F.col("two"), edits)).select("a", "b")
+def meetings(keyed: DataFrame, edits: int) -> DataFrame:
+    """Which lines look up a key that another line has; `keyed` has name, keys (see `lookup_keys`) and cut.
+
+    Returns key, name, own (whether the line is found under that key), n lines found there, and one of them. Lines that
+    meet only themselves give no row, so most lines leave here.
+    """
+    looked = keyed.select("name", "cut", F.posexplode("keys").alias("place", "key")).withColumn("own", F.col("place") <= edits)
+    found = looked.where("own").groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("one"), F.min("cut").alias("cut"))
+    return found.join(looked.select("key", "name", "own"), "key").where("n > 1 OR name <> one")
+
+
+def pairs_within(met: DataFrame) -> DataFrame:
+    """The pairs that meet under a key."""
+    many = met.where("n > 1")
+    pairs = many.where("own").select("key", F.col("name").alias("x")).join(many.select("key", F.col("name").alias("y")), "key").select("x", "y")
+    return pairs.union(met.where("n = 1").select("one", "name")).where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
+def cut_groups(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """name, rest, key, frame and cut for the lines of crowded keys: rest lacks the beginning and the end that all lines of the key share.
+
+    The edit distance of two such lines is that of their rests. `frame` stands for what is cut, so lines that share
+    several segments meet once; `cut` is its length, and `grown` tells whether that is more than before.
+    """
+    members = crowded.select("key", "name", F.col("cut").alias("before")).distinct().join(texts, "name")
+    back = F.reverse("line")
+    shared = members.groupBy("key").agg(
+        common_start(F.min("line"), F.max("line")).alias("start"), common_start(F.min(back), F.max(back)).alias("end"), F.min(F.length("line")).alias("least"))
+    ends = shared.select("key", "start", F.least("end", F.col("least") - F.col("start")).alias("end"))
+    return members.join(ends, "key").select(
+        "key", "name", F.expr("substr(line, start + 1, length(line) - start - end)").alias("rest"),
+        F.xxhash64("start", "end", F.expr("left(line, start)"), F.expr("right(line, end)")).alias("frame"),
+        (F.col("start") + F.col("end")).alias("cut"), (F.col("start") + F.col("end") > F.col("before")).alias("grown"))
+
+
+def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> DataFrame:
+    """Pairs (a, b) of names of different lines at most `edits` edits apart; `lines` has name and line.
+
+    What is found on the way is kept in `folder`, by default a new one below the checkpoint folder.
+
+    Where many lines share a segment, what all of them share is cut off and the rests are cut into segments in turn, until
+    few lines meet or nothing more can be cut. So lines that differ in a number meet only if their numbers are alike.
+    """
+    spark = lines.sparkSession
+    folder = folder or new_work_dir(spark, "lines")
+    keys = lookup_keys(F.col("line"), F.length("line"), edits)
+    # Copies of a line have equal keys; numbers are cheaper to group than texts.
+    once = lines.groupBy("name").agg(*[F.min(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    keyed = once.select("name", F.array(*[f"k{i}" for i in range(len(keys))]).alias("keys"), F.lit(0).alias("cut"))
+    meetings(keyed, edits).write.parquet(f"{folder}/met-0")
+    met = spark.read.parquet(f"{folder}/met-0")
+    asked = met.select("name").union(met.select("one")).distinct()
+    if asked.count() <= BROADCAST_NAMES:
+        asked = F.broadcast(asked)
+    lines.join(asked, "name", "left_semi").groupBy("name").agg(F.first("line").alias("line")).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    pairs, depth = pairs_within(met.where(F.col("n") <= CROWD)), 0
+    while not (crowded := met.where(F.col("n") > CROWD)).isEmpty():
+        depth += 1
+        cut_groups(crowded, texts).write.parquet(f"{folder}/cut-{depth}")
+        rests = spark.read.parquet(f"{folder}/cut-{depth}")
+        pairs = pairs.union(pairs_within(crowded.join(rests.where("NOT grown").select("key").distinct(), "key", "left_semi")))
+        inner = [F.xxhash64(k, "frame") for k in lookup_keys(F.col("rest"), F.length("rest"), edits)]
+        framed = rests.where("grown").dropDuplicates(["frame", "name"])
+        meetings(framed.select("name", F.array(*inner).alias("keys"), "cut"), edits).write.parquet(f"{folder}/met-{depth}")
+        met = spark.read.parquet(f"{folder}/met-{depth}")
+        pairs = pairs.union(pairs_within(met.where(F.col("n") <= CROWD)))
+    both = pairs.distinct().join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+    return both.where(close(F.col("one"), F.col("two"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -125,7 +184,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         (F.length("line") >= min_chars) | (F.regexp_count("line", F.lit(WORD)) >= MIN_WORDS)).withColumn("name", F.xxhash64("line"))
     lines.select("doc_id", "place", "name").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    close_pairs(lines.where(F.length("line") >= min_chars).select("name", "line"), edits).write.parquet(f"{folder}/pairs")
+    close_pairs(lines.where(F.length("line") >= min_chars).select("name", "line"), edits, folder).write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
 
     degree = pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count("*").alias("links"))
