@@ -10,6 +10,8 @@ from candleflow.operators.series import with_previous
 
 # Missing grid times that one row of a long gap stands for before they are listed.
 CHUNK_STEPS = 10_000
+# Grid times that a chunk lists at once: short lists stay in the processor's cache. It divides CHUNK_STEPS.
+BLOCK_STEPS = 100
 
 
 def detect_gaps(times: DataFrame, step: int = 60, key: str = "symbol") -> DataFrame:
@@ -45,21 +47,18 @@ def fill_gaps(series: DataFrame, step: int = 60, key: str = "symbol") -> DataFra
     # First grid time after the previous present row.
     after = F.col("prev_timestamp") + step - F.pmod(F.col("prev_timestamp") - F.col("_t0"), F.lit(step))
     # A gap may last for decades, so it is cut into chunks before these become rows.
-    chunk = F.lit(CHUNK_STEPS * step).cast("bigint")
+    chunk, block = [F.lit(n * step).cast("bigint") for n in (CHUNK_STEPS, BLOCK_STEPS)]
+    # The chunks are few bytes and many rows: with a number of its own, the shuffle isn't merged into a few long tasks.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filled = (
         prev.where(after < F.col("timestamp"))
         .select(
             key, F.explode(F.sequence(after, F.col("timestamp") - 1, chunk)).alias("_from"),
             (F.col("timestamp") - 1).alias("_to"), F.col("prev_close").alias("_c"),
         )
-        .repartition(key, "_from")
-        .select(
-            key,
-            F.explode(F.sequence(
-                F.col("_from"), F.least(F.col("_to"), F.col("_from") + chunk - 1), F.lit(step).cast("bigint")
-            )).alias("timestamp"),
-            "_c",
-        )
+        .repartition(tasks, key, "_from")
+        .select(key, F.explode(F.sequence(F.col("_from"), F.least(F.col("_to"), F.col("_from") + chunk - 1), block)).alias("_at"), "_to", "_c")
+        .select(key, F.explode(F.sequence(F.col("_at"), F.least(F.col("_to"), F.col("_at") + block - 1), F.lit(step).cast("bigint"))).alias("timestamp"), "_c")
         .select(
             key, "timestamp",
             *[F.col("_c").alias(c) for c in ["open", "high", "low", "close"]],

@@ -420,3 +420,12 @@ def test_fill_gaps_follows_first_time_grid(spark):
     rows = [("S", 0, 1.0, 1.0, 1.0, 1.0, 1.0), ("S", 90, 2.0, 2.0, 2.0, 2.0, 1.0), ("S", 240, 3.0, 3.0, 3.0, 3.0, 1.0)]
     got = sorted((r.timestamp, r.close, r.is_filled) for r in gaps.fill_gaps(spark.createDataFrame(rows, cols)).collect())
     assert got == [(0, 1.0, False), (60, 1.0, True), (120, 2.0, True), (180, 2.0, True), (240, 3.0, False)]
+
+
+def test_long_gaps_are_filled_in_many_tasks(spark):
+    cols = "symbol string, timestamp bigint, open double, high double, low double, close double, volume double"
+    # A made-up series with one gap of 45,678 minutes.
+    rows = [("S", 7, 1.0, 1.0, 1.0, 1.0, 1.0), ("S", 7 + 45_679 * 60, 2.0, 2.0, 2.0, 2.0, 1.0)]
+    filled = gaps.fill_gaps(spark.createDataFrame(rows, cols)).where("is_filled").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.timestamp for r in filled) == [7 + 60 * n for n in range(1, 45_679)] and {r.close for r in filled} == {1.0}
+    assert len({r.task for r in filled}) > 1
