@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from candleflow.session import new_work_dir, use_utc
 from candleflow.sources.tables import read_table
 from candleflow.plans import runs
 from candleflow.sources.archive import move_files
-from candleflow.sources.landing import files_missing_columns, landing_paths, list_landing_folder, read_landing_files
+from candleflow.sources.landing import files_missing_columns, landing_paths, list_landing_folder, read_landing_files, set_apart
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,10 @@ class Folders:
 def archive_consumed(spark: SparkSession, folders: Folders) -> int:
     """Move the files that finished runs have consumed to the archive; unreadable ones stay where they are."""
     finished = runs.finished_runs(spark, folders.staging).select("run_id")
-    taken = spark.read.schema("file_name string, run_id bigint").parquet(folders.consumed).join(finished, "run_id", "left_semi")
-    return move_files(landing_paths(spark, folders.landing).join(taken, "file_name", "left_semi"), folders.landing, folders.archive)
+    taken = spark.read.schema("file_name string, run_id bigint").parquet(folders.consumed).join(finished, "run_id", "left_semi").select("file_name")
+    set_apart(spark, folders.landing, taken, f"left-{uuid.uuid4().hex[:12]}")
+    paths = landing_paths(spark, folders.landing).join(taken, "file_name", "left_semi").select("path").distinct()
+    return move_files(paths, folders.landing, folders.archive)
 
 
 def transform_arrived(spark: SparkSession, folders: Folders, run_id: int, now: dt.datetime) -> DataFrame:
@@ -78,7 +81,7 @@ def answers_to_facts(spark: SparkSession, tables_dir: str, now: dt.datetime = dt
     use_utc(spark)
     folders = Folders(new_work_dir(spark, "answers-to-facts"))
     answers = read_table(spark, tables_dir, "api_responses")
-    runs.run_extract_round(spark, answers, folders.landing, folders.ledger, f"{folders.audit}/extract", 1, now)
+    runs.run_extract_round(spark, answers, folders.landing, folders.ledger, f"{folders.audit}/extract", 1, now, together=True)
     run_round(spark, folders, 1, now, read_table(spark, tables_dir, "dim_symbols"), read_table(spark, tables_dir, "dim_resolutions"))
     return runs.read_facts(spark, folders.facts).select(
         "symbol_id", "resolution_id", "timestamp", *warehouse.FACT_VALUES, "year_month")

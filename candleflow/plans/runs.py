@@ -20,6 +20,7 @@ from candleflow.operators.audit import audit_message
 from candleflow.operators.fetch import ANSWER_SCHEMA, fetch
 from candleflow.operators.ledger import next_ranges
 from candleflow.session import new_work_dir, path_exists
+from candleflow.sources.landing import REQUIRED_COLUMNS, csv_files, write_together
 from candleflow.sources.tables import read_ledger
 from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
 
@@ -313,23 +314,27 @@ def run_extract_round(
     audit_path: str,
     round_id: int,
     now: dt.datetime,
+    together: bool = False,
 ) -> DataFrame:
     """Land the candles of valid answers, then append ledger rows, then log failures.
 
     Candles land as CSV, one folder per file label (symbol, request end, last
-    candle time), replaced as a whole on a rerun of ``round_id``. Ledger rows
+    candle time), replaced as a whole on a rerun of ``round_id``. With ``together``, which suits very
+    many answers, the same files are written together (see `candleflow.sources.landing`). Ledger rows
     follow only once the landing write has succeeded, so a stop in between
     lands nothing twice and records nothing that has not landed.
     """
     landed = payloads.landed_candles(answers).withColumn("round_id", F.lit(round_id).cast("bigint"))
-    (
-        landed.select("round_id", "label", F.col("close").alias("c"), F.col("high").alias("h"),
-                      F.col("low").alias("l"), F.col("open").alias("o"),
-                      F.col("timestamp").alias("t"), F.col("volume").alias("v"))
-        .repartition("label").sortWithinPartitions("label", "t")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", True).partitionBy("round_id", "label").csv(landing_path)
-    )
+    columns = landed.select("round_id", "label", F.col("close").alias("c"), F.col("high").alias("h"), F.col("low").alias("l"),
+                            F.col("open").alias("o"), F.col("timestamp").alias("t"), F.col("volume").alias("v"))
+    if together:
+        write_together(csv_files(columns.withColumnRenamed("label", "file_name"), REQUIRED_COLUMNS, "t"), landing_path, f"round-{round_id}")
+    else:
+        (
+            columns.repartition("label").sortWithinPartitions("label", "t")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .option("header", True).partitionBy("round_id", "label").csv(landing_path)
+        )
     ledger_rows = payloads.ledger_rows(answers).select(
         "at", F.col("range_from").alias("from"), F.col("range_to").alias("to"),
         "symbol", "resolution", "result", "request_id",

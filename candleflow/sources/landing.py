@@ -5,6 +5,9 @@ split into lines inside the task. That binds every file to its own header,
 whatever the column order, keeps each line's number in its file, and turns a
 file with a header only into no lines at all. Values stay text; cleaning
 decides what is acceptable.
+
+A folder of very many files is slow to write, list and move. So files can also be written together: a text file below
+TOGETHER then holds many of them, each with its name and its own header. All readers here return them like single files.
 """
 
 from __future__ import annotations
@@ -12,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleflow.session import path_exists
+
 REQUIRED_COLUMNS = ["c", "h", "l", "o", "t", "v"]
+# Sub-folder for files written together. Spark passes over names that begin so, unless they are asked for.
+TOGETHER = "_together"
+# What follows each of them. A line of a landing file cannot hold it.
+END_OF_FILE = "\n\x1e\n"
 # One field of a CSV line that starts with a comma: quoted (a doubled quote stands for one) or plain.
 FIELD = r',("[^"]*(?:""[^"]*)*+"|[^,]*)'
 
@@ -36,28 +45,75 @@ def landing_name(path: Column) -> Column:
     )
 
 
+def csv_files(lines: DataFrame, columns: list[str], order: str) -> DataFrame:
+    """file_name and value (the whole text, with a header) of the landing file that each ``file_name`` of ``lines`` stands for."""
+    field = lambda c: F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')), F.lit('"'))
+    line = F.concat_ws(",", *[F.coalesce(field(c), F.lit("")) for c in columns])
+    texts = lines.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct(order, line.alias("text")))).alias("lines"))
+    return texts.select("file_name", F.concat_ws("\n", F.lit(",".join(columns)), F.col("lines.text")).alias("value"))
+
+
+def write_together(files: DataFrame, path: str, batch: str) -> None:
+    """Land ``files`` (file_name, value) in few large files. A ``batch`` that is written again replaces itself."""
+    entry = F.concat_ws("\n", F.url_encode("file_name"), "value")
+    files.select(entry.alias("value")).write.mode("overwrite").option("lineSep", END_OF_FILE).text(f"{path}/{TOGETHER}/batch={batch}")
+
+
+def read_together(spark: SparkSession, path: str) -> DataFrame | None:
+    """file_name, value, path (of the file that holds it) and modified_at of each file written together, or None without any."""
+    if not path_exists(spark, f"{path}/{TOGETHER}"):
+        return None
+    name = F.substring_index("value", "\n", 1)
+    return _forgiving(spark).option("lineSep", END_OF_FILE).text(f"{path}/{TOGETHER}").select(
+        F.url_decode(name).alias("file_name"), F.substr("value", F.length(name) + 2).alias("value"),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
 def list_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The landing folder as a table: file name, size and modification time.
 
-    Only file metadata is selected, so no file content is read.
+    Of single files only metadata is selected, so no content is read.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.select(
+    single = listing.select(
         landing_name(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    more = read_together(spark, path)
+    return single if more is None else single.unionByName(
+        more.select("file_name", F.octet_length("value").cast("bigint").alias("size_bytes"), "modified_at"))
 
 
 def landing_paths(spark: SparkSession, path: str) -> DataFrame:
-    """file_name and full path of every file in the landing folder."""
+    """file_name and full path of every file in the landing folder; files written together share a path."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.select(landing_name(F.col("path")).alias("file_name"), "path")
+    single, more = listing.select(landing_name(F.col("path")).alias("file_name"), "path"), read_together(spark, path)
+    return single if more is None else single.unionByName(more.select("file_name", "path"))
+
+
+def set_apart(spark: SparkSession, path: str, taken: DataFrame, batch: str) -> None:
+    """Write files anew that are not ``taken`` (file_name) but were written together with some that are.
+
+    What holds the taken ones can then be moved as it is. Files that an earlier, stopped call has set apart are left out.
+    """
+    files = read_together(spark, path)
+    if files is None:
+        return
+    mixed = files.join(taken, "file_name", "left_semi").select("path").distinct()
+    apart = files.join(mixed, "path", "left_anti").select("file_name")
+    left = files.join(mixed, "path", "left_semi").join(taken, "file_name", "left_anti").join(apart, "file_name", "left_anti")
+    write_together(left, path, batch)
+
+
+def _forgiving(spark: SparkSession):
+    return spark.read.options(recursiveFileLookup="true", ignoreMissingFiles="true", ignoreCorruptFiles="true")
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    forgiving = spark.read.options(recursiveFileLookup="true", ignoreMissingFiles="true", ignoreCorruptFiles="true")
-    return forgiving.text(path, wholetext=True)
+    single = _forgiving(spark).text(path, wholetext=True).select(landing_name(F.col("_metadata.file_path")).alias("file_name"), "value")
+    more = read_together(spark, path)
+    return single if more is None else single.unionByName(more.select("file_name", "value"))
 
 
 def read_landing_files(spark: SparkSession, path: str, complete_only: bool = False) -> DataFrame:
@@ -72,7 +128,7 @@ def read_landing_files(spark: SparkSession, path: str, complete_only: bool = Fal
     With ``complete_only``, a file whose header lacks one of REQUIRED_COLUMNS yields no lines.
     """
     whole = _whole_files(spark, path)
-    return lines_of_files(whole.where(F.size(_missing_columns()) == 0) if complete_only else whole)
+    return _named_lines(whole.where(F.size(_missing_columns()) == 0) if complete_only else whole)
 
 
 def _missing_columns() -> Column:
@@ -96,8 +152,12 @@ def lines_of_files(whole: DataFrame) -> DataFrame:
     Works on a batch or a streaming DataFrame alike: every step is a
     per-row expression or a generator.
     """
+    return _named_lines(whole.select(landing_name(F.col("_metadata.file_path")).alias("file_name"), "value"))
+
+
+def _named_lines(whole: DataFrame) -> DataFrame:
     files = whole.select(
-        landing_name(F.col("_metadata.file_path")).alias("file_name"),
+        "file_name",
         F.split(F.regexp_replace(F.col("value"), "\r\n?", "\n"), "\n").alias("_lines"),
     )
     header = F.transform(F.split(F.element_at("_lines", 1), ","), lambda h: F.trim(h))
@@ -124,5 +184,5 @@ def lines_of_files(whole: DataFrame) -> DataFrame:
 def files_missing_columns(spark: SparkSession, path: str) -> DataFrame:
     """Landing files whose header lacks a required column, with the missing names."""
     return _whole_files(spark, path).select(
-        landing_name(F.col("_metadata.file_path")).alias("file_name"), _missing_columns().alias("missing"),
+        "file_name", _missing_columns().alias("missing"),
     ).where(F.size("missing") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candleflow.operators import cleaning, lineage, payloads, resample
 from candleflow.plans import rounds, runs
 from candleflow.sources.archive import move_files
-from candleflow.sources.landing import landing_paths, list_landing_folder, read_landing_files
+from candleflow.sources.landing import landing_paths, list_landing_folder, read_landing_files, write_together
 from candleflow.sources.tables import read_table
 from tests.conftest import tables_dir
 
@@ -41,6 +41,22 @@ def rows_of(df):
     return Counter(tuple(r[c] for c in VALUES) for r in df.collect())
 
 
+def test_files_written_together_are_taken_like_single_ones(spark, work_dir):
+    # Landing files made up for the test: a good one, one without lines, one without a column and one without a valid name.
+    line = f"1,2,1,1,{START},5"
+    files = {"DEMO-AAA_1_1.csv": f"c,h,l,o,t,v\n{line}", "DEMO-BBB_1_1.csv": "c,h,l,o,t,v", "DEMO-CCC_1_1.csv": f"c,h,l,o,t\n{line}", "a note/1.csv": f"v,t,o,l,h,c\n{line}"}
+    folders = rounds.Folders(os.path.join(work_dir, "store"))
+    write_together(spark.createDataFrame([*files.items()], "file_name string, value string").coalesce(1), folders.landing, "one")
+    listing = {r.file_name: r.size_bytes for r in list_landing_folder(spark, folders.landing).collect()}
+    assert listing == {name: len(text) for name, text in files.items()}
+    for _ in range(2):
+        staged = rounds.transform_arrived(spark, folders, 1, NOW)
+        assert {(r.symbol, r.resolution, r.timestamp) for r in staged.collect()} == {("DEMO-AAA", "1min", START), ("DEMO-AAA", "5min", START)}
+        left = [r.file_name for r in list_landing_folder(spark, folders.landing).collect()]
+        assert sorted(left) == sorted(files.keys() - {"DEMO-AAA_1_1.csv"})
+    assert "DEMO-AAA_1_1.csv" in {r.file_name for r in list_landing_folder(spark, folders.archive).collect()}
+
+
 def test_any_dealing_of_files_gives_the_same_facts(spark, work_dir):
     whole = os.path.join(work_dir, "whole")
     for name in MINUTES:
@@ -163,3 +179,16 @@ def test_answers_reach_the_facts_unchanged(spark):
     got = rounds.answers_to_facts(spark, folder)
     assert Counter(got.select(*columns).collect()) == Counter(want.select(*columns).collect())
     assert got.where("symbol_id IS NULL OR resolution_id IS NULL").count() == 0
+
+
+def test_many_answers_land_in_few_files(spark, work_dir):
+    answers = read_table(spark, tables_dir("sf0.001"), "api_responses")
+    lines = []
+    for together in (False, True):
+        folders = rounds.Folders(os.path.join(work_dir, str(together)))
+        for _ in range(2):
+            runs.run_extract_round(spark, answers, folders.landing, folders.ledger, folders.audit, 1, NOW, together=together)
+        lines.append(Counter(read_landing_files(spark, folders.landing).drop("line").collect()))
+    assert lines[0] == lines[1] and lines[0]
+    written = [f for _, _, found in os.walk(folders.landing) for f in found if f.startswith("part-")]
+    assert len(written) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
