@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,8 @@ from pyspark.sql import types as T
 from candleflow.session import ship_code
 
 # A client takes (symbol, resolution, from, to) and returns the provider's
-# answer as a mapping with "s" and, for "ok", the arrays "t", "o", "h", "l", "c", "v".
+# answer as a mapping with "s" and, for "ok", the arrays "t", "o", "h", "l", "c", "v"
+# (lists, or NumPy arrays, which take a fifth of the memory).
 Client = Callable[[str, str, int, int], dict]
 
 ANSWER_SCHEMA = T.StructType([
@@ -47,27 +47,27 @@ def fetch(requests: DataFrame, client_factory: Callable[[], Client], parallelism
         "symbol", "resolution", "range_from", "range_to",
     )
 
-    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call_all(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
         client = client_factory()
-        for pdf in batches:
-            out = []
-            for req in pdf.itertuples(index=False):
-                row = {
-                    "request_id": req.request_id, "symbol": req.symbol,
-                    "resolution": req.resolution, "req_from": req.range_from,
-                    "req_to": req.range_to,
-                }
+        times, values = pa.list_(pa.int64()), pa.list_(pa.float64())
+        for batch in batches:
+            for req in batch.to_pylist():
+                asked = [req["symbol"], req["resolution"], req["range_from"], req["range_to"]]
                 try:
-                    ans = client(req.symbol, req.resolution, int(req.range_from), int(req.range_to))
-                    row["s"] = ans.get("s")
-                    for key in ["t", "o", "h", "l", "c", "v"]:
-                        row[key] = ans.get(key)
-                    row["error"] = None
+                    ans = client(*asked)
+                    said, error = pa.array([ans.get("s")], pa.string()), None
+                    found = [pa.array([ans.get(key)], times if key == "t" else values) for key in ["t", "o", "h", "l", "c", "v"]]
                 except Exception as exc:  # a failed call is an answer, not a failed task
-                    row.update({k: None for k in ["s", "t", "o", "h", "l", "c", "v"]})
-                    row["error"] = f"{type(exc).__name__}: {exc}"
-                row["received_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
-                out.append(row)
-            yield pd.DataFrame(out, columns=[f.name for f in ANSWER_SCHEMA.fields])
+                    said, error = pa.nulls(1, pa.string()), f"{type(exc).__name__}: {exc}"
+                    found = [pa.nulls(1, times), *[pa.nulls(1, values)] * 5]
+                # Each answer leaves on its own, so a worker holds one at a time however many a task asks for.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([req["request_id"]], pa.int64()), *[pa.array([x], pa.string()) for x in asked[:2]],
+                    *[pa.array([x], pa.int64()) for x in asked[2:]],
+                    pa.array([dt.datetime.now(dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
+                    said, *found, pa.array([error], pa.string()),
+                ], names=ANSWER_SCHEMA.fieldNames())
 
-    return numbered.repartition(parallelism).mapInPandas(call_all, ANSWER_SCHEMA)
+    return numbered.repartition(parallelism).mapInArrow(call_all, ANSWER_SCHEMA)

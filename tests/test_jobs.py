@@ -307,3 +307,28 @@ def test_stream_load_without_pending_rows_is_empty(spark, work_dir):
         table = table.withColumn("isloaded", F.lit(True)) if name == "staged_candles" else table
         table.write.parquet(os.path.join(tables, f"{name}.parquet"))
     assert streams.stream_warehouse_load(spark, tables, os.path.join(work_dir, "w")).count() == 0
+
+
+def test_a_task_holds_one_answer_at_a_time(spark):
+    from candleflow.operators.fetch import fetch
+
+    def factory():
+        import weakref
+
+        import numpy as np
+
+        given = []
+
+        # A made-up provider for the test: it fails if answers before the last are still in memory.
+        def call(symbol, resolution, start, end):
+            if sum(r() is not None for r in given) > 1:
+                raise MemoryError("earlier answers are still held")
+            times = np.arange(start, end, 60)
+            given.append(weakref.ref(times))
+            return {"s": "ok", "t": times} | {c: times + 0.5 for c in "ohlcv"}
+        return call
+
+    ranges = spark.range(20).selectExpr("concat('DEMO:', id) AS symbol", "'1' AS resolution", "id * 60 AS range_from", "id * 60 + 120 AS range_to")
+    answers = fetch(ranges, factory, parallelism=1).collect()
+    assert len(answers) == 20 and {r.error for r in answers} == {None}
+    assert all(r.t == [r.req_from, r.req_from + 60] and r.c == [t + 0.5 for t in r.t] for r in answers)
