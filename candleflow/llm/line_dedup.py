@@ -18,8 +18,11 @@ from candleflow.session import new_work_dir
 from candleflow.sources.tables import read_table
 
 EDITS = 2
-#: Where more lines share a segment, they are compared by what they do not all share.
-CROWD = 50
+#: Where more lines share a segment, they are compared by what they do not all share. The limit doubles with each of the first
+#: four cuts, as another cut then saves less than it costs.
+CROWD = 4
+#: So many lines of a crowd show what is common in it.
+SAMPLES = 8
 #: Up to so many names of lines (8 bytes each) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_NAMES = 1_000_000
 #: Shorter lines are compared for equality alone.
@@ -131,13 +134,40 @@ def cut_groups(crowded: DataFrame, texts: DataFrame) -> DataFrame:
         (F.col("start") + F.col("end")).alias("cut"), (F.col("start") + F.col("end") > F.col("before")).alias("grown"))
 
 
+def rare_meetings(rests: DataFrame, edits: int) -> DataFrame:
+    """Finds all lines that can be close to one with something rare in its frame; `rests` has frame, name and rest, each line once a frame.
+
+    An edit breaks at most two pairs of neighbouring letters and moves the others by one place. So of any 2 * edits + 1 letter pairs
+    of a line, each close line has at least one at nearly the same place. If so many are rare, the few lines that have them are
+    all that can be close. Returns frame, name and other for such lines, themselves included; lines with fewer rare pairs have no row.
+    """
+    width = 4 * edits + 1
+    marks = lambda moved: F.transform("letters", lambda c, i: F.xxhash64(
+        "frame", c, F.get("letters", i + 1), F.floor((i + moved) / width)))
+    spelled = rests.select("frame", "name", F.split("rest", "").alias("letters"))
+    placed = spelled.select("frame", "name", marks(0).alias("own"), F.array_distinct(F.concat(marks(-edits), marks(edits))).alias("around"))
+    # What two of a few lines have is taken as common, so that only the little that sets a line apart needs rows of its own.
+    few = [F.min_by("around", F.xxhash64("name", F.lit(i))) for i in range(SAMPLES)]
+    usual = placed.groupBy("frame").agg(F.array_sort(F.flatten(F.array_distinct(F.array(*few)))).alias("all")).select(
+        "frame", F.filter("all", lambda mark, i: mark == F.get("all", i + 1)).alias("usual"))
+    apart = placed.join(usual, "frame").select(
+        "frame", "name", F.array_except("own", "usual").alias("own"), F.array_except("around", "usual").alias("around")).where(F.size("around") > 0)
+    around = apart.select(F.col("name").alias("other"), F.explode("around").alias("mark"))
+    rare = around.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") <= CROWD)
+    own = apart.where(F.size("own") > 2 * edits).select("frame", "name", F.explode("own").alias("mark")).join(rare, "mark")
+    rarest = own.groupBy("frame", "name").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "mark"))), 1, 2 * edits + 1).alias("rarest"))
+    asked = rarest.where(F.size("rarest") > 2 * edits).select("frame", "name", F.explode("rarest.mark").alias("mark"))
+    return asked.join(around, "mark").select("frame", "name", "other").distinct()
+
+
 def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> DataFrame:
     """Pairs (a, b) of names of different lines at most `edits` edits apart; `lines` has name and line.
 
     What is found on the way is kept in `folder`, by default a new one below the checkpoint folder.
 
-    Where many lines share a segment, what all of them share is cut off and the rests are cut into segments in turn, until
-    few lines meet or nothing more can be cut. So lines that differ in a number meet only if their numbers are alike.
+    Where many lines share a segment, what all of them share is cut off. Lines whose rests have something rare, such as a word
+    put in, meet only those that have it too. The other rests are cut into segments in turn, until few lines meet or nothing
+    more can be cut. So lines that differ in a number meet only if their numbers are alike.
     """
     spark = lines.sparkSession
     folder = folder or new_work_dir(spark, "lines")
@@ -153,18 +183,24 @@ def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> Data
     lines.join(asked, "name", "left_semi").groupBy("name").agg(F.first("line").alias("line")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    pairs, depth = pairs_within(met.where(F.col("n") <= CROWD)), 0
-    while not (crowded := met.where(F.col("n") > CROWD)).isEmpty():
+    pairs, depth, limit = pairs_within(met.where(F.col("n") <= CROWD)), 0, CROWD
+    while not (crowded := met.where(F.col("n") > limit)).isEmpty():
         depth += 1
+        limit = CROWD * 2 ** min(depth, 4)
         cut_groups(crowded, texts).write.parquet(f"{folder}/cut-{depth}")
         rests = spark.read.parquet(f"{folder}/cut-{depth}")
-        pairs = pairs.union(pairs_within(crowded.join(rests.where("NOT grown").select("key").distinct(), "key", "left_semi")))
+        rare_meetings(rests.dropDuplicates(["frame", "name"]), edits).write.parquet(f"{folder}/rare-{depth}")
+        rare = spark.read.parquet(f"{folder}/rare-{depth}")
+        pairs = pairs.union(rare.where("name <> other").select(F.least("name", "other"), F.greatest("name", "other")))
+        rests = rests.join(rare.select("frame", "name"), ["frame", "name"], "left_anti")
+        pairs = pairs.union(pairs_within(crowded.join(rests.where("NOT grown").select("key", "name"), ["key", "name"], "left_semi")))
         inner = [F.xxhash64(k, "frame") for k in lookup_keys(F.col("rest"), F.length("rest"), edits)]
         framed = rests.where("grown").dropDuplicates(["frame", "name"])
         meetings(framed.select("name", F.array(*inner).alias("keys"), "cut"), edits).write.parquet(f"{folder}/met-{depth}")
         met = spark.read.parquet(f"{folder}/met-{depth}")
-        pairs = pairs.union(pairs_within(met.where(F.col("n") <= CROWD)))
-    both = pairs.distinct().join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+        pairs = pairs.union(pairs_within(met.where(F.col("n") <= limit)))
+    pairs.distinct().write.parquet(f"{folder}/candidates")
+    both = spark.read.parquet(f"{folder}/candidates").join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
     return both.where(close(F.col("one"), F.col("two"), edits)).select("a", "b")
 
 

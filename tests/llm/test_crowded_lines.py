@@ -42,3 +42,23 @@ def test_numbered_lines_seldom_meet(spark, work_dir):
     alike = sum(sum(x != y for x, y in zip(str(a), str(b))) <= 2 for i, a in enumerate(numbers) for b in numbers[i + 1:])
     assert got >= alike > 0
     assert line_dedup.pairs_within(spark.read.parquet(f"{folder}/met-1")).count() < 500_000
+
+
+def test_lines_with_words_put_in_meet_only_their_like(spark, work_dir):
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    base = " ".join(word(rng.randrange(2, 9)) for _ in range(20))
+    lines = set()
+    for _ in range(400):
+        at = rng.randrange(len(base))
+        lines.add(base[:at] + word(6) + base[at:])
+    lines |= {t[:70] + "#" + t[71:] for t in sorted(lines)[:40]} | {t[:30] + t[31:] for t in sorted(lines)[20:60]}
+    lines = sorted(lines)
+    table = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("name", F.xxhash64("line"))
+    names, folder = {r["name"]: r["line"] for r in table.collect()}, os.path.join(work_dir, "lines")
+    got = {tuple(sorted((names[r.a], names[r.b]))) for r in line_dedup.close_pairs(table, 2, folder).collect()}
+    compared = spark.read.parquet(f"{folder}/candidates").count()
+    # Lines with different words of six letters are seldom close; a sample is compared in full.
+    some = lines[::8]
+    assert {p for p in got if set(p) <= set(some)} == {(a, b) for i, a in enumerate(some) for b in some[i + 1:] if distance(a, b) <= 2}
+    assert len(got) >= 80 and compared < 10 * len(lines)
