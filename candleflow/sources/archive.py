@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from candleflow.session import ship_code
+
 
 def store_path(path: str) -> str:
     """A path as a URI that Arrow's file systems open: Spark writes local ones as ``file:/...`` or without a scheme."""
@@ -21,6 +23,7 @@ def move_files(paths: DataFrame, source: str, target: str, tasks: int = 8) -> in
     A move is one rename, so a file is always in exactly one of the folders. A file that is no longer in ``source`` has been moved
     before; a stopped call is finished by another with the files that are left. Returns how many were moved.
     """
+    ship_code()
     home, away = store_path(source.rstrip("/")), store_path(target.rstrip("/"))
 
     def move(batches: Iterator) -> Iterator:
