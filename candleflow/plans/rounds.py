@@ -13,7 +13,7 @@ from candleflow.session import new_work_dir, use_utc
 from candleflow.sources.tables import read_table
 from candleflow.plans import runs
 from candleflow.sources.archive import move_files
-from candleflow.sources.landing import files_missing_columns, landing_paths, list_landing_folder, read_landing_files, set_apart
+from candleflow.sources.landing import files_missing_columns, files_with_lines, landing_paths, list_landing_folder, read_landing_files, set_apart
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ def transform_arrived(spark: SparkSession, folders: Folders, run_id: int, now: d
     staged = runs.run_transform(
         spark, read_landing_files(spark, folders.landing, complete_only=True), list_landing_folder(spark, folders.landing),
         folders.staging, folders.consumed, f"{folders.audit}/transform", run_id, now,
-        incomplete=files_missing_columns(spark, folders.landing))["staged"]
+        incomplete=files_missing_columns(spark, folders.landing),
+        readable=files_with_lines(spark, folders.landing, complete_only=True))["staged"]
     archive_consumed(spark, folders)
     return staged
 

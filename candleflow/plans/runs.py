@@ -65,14 +65,14 @@ def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
     return rows.join(F.broadcast(finished_runs(spark, staging_path).select("run_id")), "run_id", "left_semi")
 
 
-def _claim_files(spark: SparkSession, lines: DataFrame, consumed_path: str, run_id: int, finished: list[int]) -> DataFrame:
+def _claim_files(spark: SparkSession, readable: DataFrame, consumed_path: str, run_id: int, finished: list[int]) -> DataFrame:
     """The files of a run. They are fixed when it first starts, so a rerun stages the same rows whatever has arrived since."""
     claims = _read_or_empty(spark, consumed_path, "file_name string, run_id bigint")
     stopped = claims.where((F.col("run_id") != run_id) & ~F.col("run_id").isin(finished)).select("run_id").first()
     if stopped is not None:
         raise RuntimeError(f"run {stopped[0]} has stopped before its end; repeat it first")
     if not path_exists(spark, f"{consumed_path}/run_id={run_id}"):
-        names = lines.select("file_name").distinct().where(files.file_name_valid(F.col("file_name")))
+        names = readable.distinct().where(files.file_name_valid(F.col("file_name")))
         fresh = names.join(claims.select("file_name"), "file_name", "left_anti")
         replace_partitions(fresh.withColumn("run_id", F.lit(run_id).cast("bigint")), consumed_path, ["run_id"])
     return _read_or_empty(spark, consumed_path, "file_name string, run_id bigint").where(F.col("run_id") == run_id).select("file_name")
@@ -107,6 +107,7 @@ def run_transform(
     run_id: int,
     now: dt.datetime,
     incomplete: DataFrame | None = None,
+    readable: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Stage the landing lines of files not consumed before.
 
@@ -115,12 +116,14 @@ def run_transform(
     are not staged again, and a five-minute bucket that gets more candles is staged anew (see
     `candleflow.operators.rebuild`), so the files may arrive in any number of runs. Listed files without lines, and names
     that do not parse, are reported and not consumed. ``incomplete`` (file_name, missing) may say which of them lack columns.
+    ``readable`` (file_name) may name the files that have lines more cheaply than ``lines`` itself.
 
     A run that stopped must be repeated with its ``run_id`` before another starts; it then stages the same rows with
     the same ids. Repeating a finished run changes nothing. Ids continue from those of the runs before.
     """
     ends = {r["run_id"]: r["next_id"] for r in finished_runs(spark, staging_path).collect()}
-    names = _claim_files(spark, lines, consumed_path, run_id, [*ends])
+    readable = lines.select("file_name") if readable is None else readable
+    names = _claim_files(spark, readable, consumed_path, run_id, [*ends])
     if run_id not in ends:
         first_id = max(ends.values(), default=0)
         _stage(spark, lines.join(names, "file_name", "left_semi"), staging_path, run_id, first_id, now)
@@ -129,7 +132,7 @@ def run_transform(
         replace_partitions(end, f"{staging_path}/_runs", ["run_id"])
 
     written = read_staged(spark, staging_path).where(F.col("run_id") == run_id)
-    unreadable = files.unreadable(listing, lines)
+    unreadable = files.unreadable(listing, readable)
     bad_names = listing.where(~files.file_name_valid(F.col("file_name"))).select("file_name")
     counts = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).select(
         audit_message("%d rows of %s saved to staging", F.col("n"), F.col("symbol")).alias("m")

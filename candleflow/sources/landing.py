@@ -131,6 +131,12 @@ def read_landing_files(spark: SparkSession, path: str, complete_only: bool = Fal
     return _named_lines(whole.where(F.size(_missing_columns()) == 0) if complete_only else whole)
 
 
+def files_with_lines(spark: SparkSession, path: str, complete_only: bool = False) -> DataFrame:
+    """file_name of the files that `read_landing_files` returns lines of, found without taking the lines apart."""
+    whole = _whole_files(spark, path).where(F.col("value").rlike("[\\r\\n][^\\r\\n]"))
+    return (whole.where(F.size(_missing_columns()) == 0) if complete_only else whole).select("file_name")
+
+
 def _missing_columns() -> Column:
     """The required columns that the header of a whole file (``value``) does not name."""
     header = F.split(F.regexp_extract(F.col("value"), r"^[^\r\n]*", 0), ",")

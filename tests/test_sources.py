@@ -74,3 +74,15 @@ def test_landing_lines_may_have_any_number_of_fields(spark, tmp_path):
     (tmp_path / "DEMO-AAA_1667261940_1667261760.csv").write_text(",".join(header) + "\n" + ",".join(values) + "\n")
     row = read_landing_files(spark, str(tmp_path)).first()
     assert [row[c] for c in ["c", "h", "l", "o", "t", "v", "note"]] == ["1,040.5", "102", None, "100", "1667260800", "10", "stray"]
+
+
+def test_files_with_lines_are_those_that_are_read(spark, work_dir):
+    from candleflow.sources.landing import files_with_lines, read_landing_files, write_together
+
+    texts = {"a": "c,h,l,o,t,v\n1,2,3,4,5,6", "b": "c,h,l,o,t,v", "c": "c,h,l,o,t,v\n\n", "d": "c,h,l,o,t,v\r\n\r\n1,2,3,4,5,6\r\n",
+             "e": "c,h\n1,2", "f": "\n1", "g": "", "h": "c,h,l,o,t,v\r1,2,3,4,5,6"}
+    write_together(spark.createDataFrame([(f"{k}.csv", v) for k, v in texts.items()], "file_name string, value string"), work_dir, "1")
+    for complete, names in [(False, "adefh"), (True, "adh")]:
+        got = {r.file_name for r in files_with_lines(spark, work_dir, complete).collect()}
+        read = {r.file_name for r in read_landing_files(spark, work_dir, complete).select("file_name").collect()}
+        assert got == read == {f"{n}.csv" for n in names}
