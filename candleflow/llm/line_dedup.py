@@ -3,8 +3,8 @@
 Two lines within `edits` edits of each other share at least one of the edits + 1 segments into which the shorter
 is cut, at nearly the same place. So each line's segments are indexed under its length, and each line
 looks up those of its own substrings that could be such a segment of a line as long or slightly shorter. Pairs
-that meet are compared in full: a banded automaton reads one line and holds, in the bits of a few
-integers, how much of the other is matched with 0, 1, ... edits. All steps are DataFrame expressions.
+that meet are compared in full, by how far one line is matched with 0, 1, ... edits for each shift between the two. What
+is equal is skipped at once, so only edits cost steps. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from candleflow.session import new_work_dir
 from candleflow.sources.tables import read_table
 
 EDITS = 2
-#: Where more lines share a segment, they are compared by what they do not all share. The limit doubles with each of the first
+#: Where more lines share a segment, they are compared by what they do not all share. The limit then doubles with each of the next
 #: four cuts, as another cut then saves less than it costs.
 CROWD = 4
-#: So many lines of a crowd show what is common in it.
+#: From so many lines of a crowd those are chosen that the others are laid beside.
 SAMPLES = 8
+#: Places in a crowd's lines are told apart by so many letters, or by a part of the line if that is more.
+CELL, CELLS = 3, 40
 #: Up to so many names of lines (8 bytes each) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_NAMES = 1_000_000
 #: Shorter lines are compared for equality alone.
@@ -34,9 +36,16 @@ WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{2}|\p{L}\S*"
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """First place (from 0) and size of segment `i` of a line of that length."""
-    start = F.floor(length * i / (edits + 1)).cast("int")
-    return start, F.floor(length * (i + 1) / (edits + 1)).cast("int") - start
+    """First place (from 0) and size of segment `i` of a line of that length.
+
+    The outer segments of long lines are shorter than the inner ones: an outer one that many lines share can be cut off.
+    """
+    def start(i: int) -> Column:
+        if i in (0, edits + 1):
+            return length if i else F.lit(0)
+        return F.floor(F.when(length < MIN_CHARS, length * i / (edits + 1)).otherwise(length * (2 * i - 1) / (2 * edits))).cast("int")
+
+    return start(i), start(i + 1) - start(i)
 
 
 def lookup_keys(line: Column, size: Column, edits: int) -> list[Column]:
@@ -60,56 +69,55 @@ def common_start(a: Column, b: Column) -> Column:
     """The number of characters with which both strings begin, found by halving steps."""
     most = F.least(F.length(a), F.length(b))
     fits = lambda n, step: (n + step <= most) & (F.substr(a, n + 1, step) == F.substr(b, n + 1, step))
-    return F.aggregate(F.array(*[F.lit(2**k) for k in range(24, -1, -1)]), F.lit(0), lambda n, step: F.when(
+    steps = lambda k: F.array(*[F.lit(2**k) for k in range(k, -1, -1)])
+    # Most strings soon differ.
+    return F.aggregate(F.when(fits(F.lit(0), F.lit(16)), steps(24)).otherwise(steps(3)), F.lit(0), lambda n, step: F.when(
         fits(n, step), n + step).otherwise(n))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether arrays of characters are at most `edits` insertions, deletions or replacements apart.
+def matched(text: Column, guide: Column, edits: int, first: Column) -> Column:
+    """How many letters of `guide` are within `edits` edits of a beginning of `text`, for each difference of their lengths from -edits to edits.
 
-    Integer e of the state has bit d set if, after j characters of `b`, the first j - edits + d characters of `a`
-    are matched with at most e edits. Only these 2 * edits + 1 places can lead to a match.
+    `first` is the number of letters with which both begin.
     """
-    width = 2 * edits + 1
-
-    def read(state: Column, item: Column) -> Column:
-        j, c = item.j, item.c
-        same = sum((F.when(F.get(a, j - edits + d) == c, 2**d).otherwise(0) for d in range(width)), F.lit(0))
-        rows: list[Column] = []
-        for e in range(edits + 1):
-            row = state[e].bitwiseAND(same)
-            if e:
-                row = row.bitwiseOR(state[e - 1]).bitwiseOR(F.shiftright(state[e - 1], 1)).bitwiseOR(F.shiftleft(rows[-1], 1))
-            rows.append(row.bitwiseAND(F.lit(2**width - 1)))
-        return F.when(state[edits] == 0, state).otherwise(F.array(*rows))
-
-    first = F.array(*[F.lit(sum(2 ** (edits + k) for k in range(e + 1))) for e in range(edits + 1)])
-    items = F.transform(b, lambda c, j: F.struct(c.alias("c"), j.alias("j")))
-    at = F.size(a) - F.size(b) + edits
-    wanted = F.pow(F.lit(2), at).cast("int")
-    return (at >= 0) & (at < width) & (F.aggregate(items, first, read)[edits].bitwiseAND(wanted) != 0)
+    def step(state: Column) -> Column:
+        def further(at: Column) -> Column:
+            moved = F.greatest(F.get(state, at) + 1, F.get(state, at - 1), F.get(state, at + 1) + 1)
+            start = F.when(moved.isNotNull(), F.least(moved, F.length(guide), F.length(text) - at + edits))
+            return let(start, lambda n: let(
+                F.struct(F.substr(text, n + at - edits + 1).alias("one"), F.substr(guide, n + 1).alias("two")),
+                lambda left: n + common_start(left.one, left.two)))
+        return F.transform(state, lambda _, at: further(at))
+
+    state = F.array(*[first if d == edits else F.lit(None).cast("int") for d in range(2 * edits + 1)])
+    for _ in range(edits):
+        state = let(state, step)
+    return state
 
 
 def close(one: Column, two: Column, edits: int) -> Column:
-    """Whether two strings are at most `edits` edits apart; only what differs is read letter by letter."""
-    both = lambda f, x, n: F.struct(f(F.substr(x.one, n + 1)).alias("one"), f(F.substr(x.two, n + 1)).alias("two"))
-    cut = lambda f, x, body: let(common_start(x.one, x.two), lambda n: let(both(f, x, n), body))
-    letters = lambda text: F.array_remove(F.split(text, ""), "")
-    return let(F.struct(one.alias("one"), two.alias("two")), lambda x: cut(
-        F.reverse, x, lambda rest: cut(letters, rest, lambda left: within_edits(left.one, left.two, edits))))
+    """Whether two strings are at most `edits` edits apart."""
+    apart = F.length(one) - F.length(two)
+    state = let(common_start(one, two), lambda first: matched(one, two, edits, first))
+    return (F.abs(apart) <= edits) & (F.get(state, apart + edits) == F.length(two))
 
 
-def meetings(keyed: DataFrame, edits: int) -> DataFrame:
-    """Which lines look up a key that another line has; `keyed` has name, keys (see `lookup_keys`) and cut.
+def meetings(looked: DataFrame) -> DataFrame:
+    """Which lines look up a key that another line has; `looked` has key, name, own (whether the line is found under that key), cut and laid.
 
-    Returns key, name, own (whether the line is found under that key), n lines found there, and one of them. Lines that
-    meet only themselves give no row, so most lines leave here.
+    Returns its columns with n, the lines found there, and one of them. Lines that meet only themselves give no row, so most
+    lines leave here.
     """
-    looked = keyed.select("name", "cut", F.posexplode("keys").alias("place", "key")).withColumn("own", F.col("place") <= edits)
-    found = looked.where("own").groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("one"), F.min("cut").alias("cut"))
+    found = looked.where("own").groupBy("key").agg(
+        F.count("*").alias("n"), F.min("name").alias("one"), F.min("cut").alias("cut"), F.min("laid").alias("laid"))
     return found.join(looked.select("key", "name", "own"), "key").where("n > 1 OR name <> one")
 
 
+def segment_rows(keyed: DataFrame, edits: int) -> DataFrame:
+    """The rows for `meetings` of lines with name, keys (see `lookup_keys`) and cut."""
+    return keyed.select("name", "cut", F.lit(False).alias("laid"), F.posexplode("keys").alias("place", "key")).withColumn("own", F.col("place") <= edits)
+
+
 def pairs_within(met: DataFrame) -> DataFrame:
     """The pairs that meet under a key."""
     many = met.where("n > 1")
@@ -117,47 +125,59 @@ def pairs_within(met: DataFrame) -> DataFrame:
     return pairs.union(met.where("n = 1").select("one", "name")).where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def cut_groups(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """name, rest, key, frame and cut for the lines of crowded keys: rest lacks the beginning and the end that all lines of the key share.
+def cut_groups(crowded: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """name, rest, key, frame, cut and way for the lines of crowded keys: rest lacks the beginning and the end that all lines of the key share.
 
     The edit distance of two such lines is that of their rests. `frame` stands for what is cut, so lines that share
-    several segments meet once; `cut` is its length, and `grown` tells whether that is more than before.
+    several segments meet once. `way` tells how to part them: "lay" long rests beside one of them, or "cut" them into
+    segments, if more was cut off than when that was done last (`cut` letters); otherwise "pair" them.
     """
-    members = crowded.select("key", "name", F.col("cut").alias("before")).distinct().join(texts, "name")
+    members = crowded.select("key", "name", F.col("cut").alias("before"), "laid").distinct().join(texts, "name")
     back = F.reverse("line")
     shared = members.groupBy("key").agg(
         common_start(F.min("line"), F.max("line")).alias("start"), common_start(F.min(back), F.max(back)).alias("end"), F.min(F.length("line")).alias("least"))
-    ends = shared.select("key", "start", F.least("end", F.col("least") - F.col("start")).alias("end"))
+    ends = shared.select("key", "start", F.least("end", F.col("least") - F.col("start")).alias("end"), "least")
+    both = F.col("start") + F.col("end")
+    way = F.when(~F.col("laid") & (F.col("least") - both >= MIN_CHARS), "lay").when(both > F.col("before"), "cut").otherwise("pair")
+    # Lines that have little more in common than a full stop are no crowd.
+    alone = F.when(both < MIN_CHARS // (edits + 1), F.col("key"))
     return members.join(ends, "key").select(
         "key", "name", F.expr("substr(line, start + 1, length(line) - start - end)").alias("rest"),
-        F.xxhash64("start", "end", F.expr("left(line, start)"), F.expr("right(line, end)")).alias("frame"),
-        (F.col("start") + F.col("end")).alias("cut"), (F.col("start") + F.col("end") > F.col("before")).alias("grown"))
+        F.xxhash64("start", "end", F.expr("left(line, start)"), F.expr("right(line, end)"), alone, way).alias("frame"),
+        F.when(way == "lay", F.col("before")).otherwise(both).alias("cut"), way.alias("way"))
+
+
+def reach(text: Column, guide: Column, edits: int) -> Column:
+    """How many letters of `guide` begin `text` (first), and how many at most are within `edits` edits of a beginning of it (last)."""
+    return let(common_start(text, guide), lambda first: F.struct(
+        first.alias("first"), F.array_max(matched(text, guide, edits, first)).alias("last")))
 
 
-def rare_meetings(rests: DataFrame, edits: int) -> DataFrame:
-    """Finds all lines that can be close to one with something rare in its frame; `rests` has frame, name and rest, each line once a frame.
+def laid_rows(rests: DataFrame, edits: int) -> DataFrame:
+    """The rows for `meetings` of lines that are laid beside a guide, one of their frame; `rests` has frame, name, rest and cut.
 
-    An edit breaks at most two pairs of neighbouring letters and moves the others by one place. So of any 2 * edits + 1 letter pairs
-    of a line, each close line has at least one at nearly the same place. If so many are rare, the few lines that have them are
-    all that can be close. Returns frame, name and other for such lines, themselves included; lines with fewer rare pairs have no row.
+    Where one line leaves the guide, each line close to it has left it already or does so before `edits` more edits. The same
+    holds from the end. So each line has a span of places at either side, and the spans of close lines overlap. A line with
+    a few words of its own leaves the guide for good at once, so its spans are short and it meets only lines
+    that differ from the guide at the same places.
     """
-    width = 4 * edits + 1
-    marks = lambda moved: F.transform("letters", lambda c, i: F.xxhash64(
-        "frame", c, F.get("letters", i + 1), F.floor((i + moved) / width)))
-    spelled = rests.select("frame", "name", F.split("rest", "").alias("letters"))
-    placed = spelled.select("frame", "name", marks(0).alias("own"), F.array_distinct(F.concat(marks(-edits), marks(edits))).alias("around"))
-    # What two of a few lines have is taken as common, so that only the little that sets a line apart needs rows of its own.
-    few = [F.min_by("around", F.xxhash64("name", F.lit(i))) for i in range(SAMPLES)]
-    usual = placed.groupBy("frame").agg(F.array_sort(F.flatten(F.array_distinct(F.array(*few)))).alias("all")).select(
-        "frame", F.filter("all", lambda mark, i: mark == F.get("all", i + 1)).alias("usual"))
-    apart = placed.join(usual, "frame").select(
-        "frame", "name", F.array_except("own", "usual").alias("own"), F.array_except("around", "usual").alias("around")).where(F.size("around") > 0)
-    around = apart.select(F.col("name").alias("other"), F.explode("around").alias("mark"))
-    rare = around.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") <= CROWD)
-    own = apart.where(F.size("own") > 2 * edits).select("frame", "name", F.explode("own").alias("mark")).join(rare, "mark")
-    rarest = own.groupBy("frame", "name").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "mark"))), 1, 2 * edits + 1).alias("rarest"))
-    asked = rarest.where(F.size("rarest") > 2 * edits).select("frame", "name", F.explode("rarest.mark").alias("mark"))
-    return asked.join(around, "mark").select("frame", "name", "other").distinct()
+    few = F.array_distinct(F.array(*[F.min_by("rest", F.xxhash64("name", F.lit(i))) for i in range(SAMPLES)]))
+
+    def guide(texts: Column) -> Column:
+        """The text that has most in common with the beginnings of the others."""
+        like = lambda a: F.aggregate(texts, F.lit(0), lambda n, b: n + F.when(a == b, 0).otherwise(common_start(a, b)))
+        return F.array_max(F.transform(texts, lambda a: F.struct(like(a).alias("n"), a.alias("text")))).text
+
+    guides = rests.groupBy("frame").agg(few.alias("few")).select(
+        "frame", guide(F.col("few")).alias("ahead"), guide(F.transform("few", F.reverse)).alias("behind"))
+    # Few lines can be much work, so they are dealt to all tasks.
+    tasks = int(rests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = rests.join(guides, "frame").repartition(tasks, "name").select(
+        "frame", "name", "cut", F.greatest(F.lit(CELL), F.ceil(F.length("ahead") / CELLS)).alias("size"),
+        reach(F.col("rest"), F.col("ahead"), edits).alias("start"), reach(F.reverse("rest"), F.col("behind"), edits).alias("end"))
+    cells = lambda span: F.sequence(F.floor(F.col(span).first / F.col("size")), F.floor(F.col(span).last / F.col("size")))
+    keys = F.flatten(F.transform(cells("start"), lambda i: F.transform(cells("end"), lambda j: F.xxhash64("frame", i, j))))
+    return spans.select("name", "cut", F.lit(True).alias("laid"), F.explode(keys).alias("key"), F.lit(True).alias("own"))
 
 
 def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> DataFrame:
@@ -165,9 +185,9 @@ def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> Data
 
     What is found on the way is kept in `folder`, by default a new one below the checkpoint folder.
 
-    Where many lines share a segment, what all of them share is cut off. Lines whose rests have something rare, such as a word
-    put in, meet only those that have it too. The other rests are cut into segments in turn, until few lines meet or nothing
-    more can be cut. So lines that differ in a number meet only if their numbers are alike.
+    Where many lines share a segment, what all of them share is cut off. Long rests are parted by the places where they differ
+    from one of them, short ones are cut into segments in turn, until few lines meet or nothing more can be cut. So lines
+    with a word put in meet only if it stands at the same place, and lines that differ in a number only if their numbers are alike.
     """
     spark = lines.sparkSession
     folder = folder or new_work_dir(spark, "lines")
@@ -175,7 +195,7 @@ def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> Data
     # Copies of a line have equal keys; numbers are cheaper to group than texts.
     once = lines.groupBy("name").agg(*[F.min(k).alias(f"k{i}") for i, k in enumerate(keys)])
     keyed = once.select("name", F.array(*[f"k{i}" for i in range(len(keys))]).alias("keys"), F.lit(0).alias("cut"))
-    meetings(keyed, edits).write.parquet(f"{folder}/met-0")
+    meetings(segment_rows(keyed, edits)).write.parquet(f"{folder}/met-0")
     met = spark.read.parquet(f"{folder}/met-0")
     asked = met.select("name").union(met.select("one")).distinct()
     if asked.count() <= BROADCAST_NAMES:
@@ -186,21 +206,21 @@ def close_pairs(lines: DataFrame, edits: int, folder: str | None = None) -> Data
     pairs, depth, limit = pairs_within(met.where(F.col("n") <= CROWD)), 0, CROWD
     while not (crowded := met.where(F.col("n") > limit)).isEmpty():
         depth += 1
-        limit = CROWD * 2 ** min(depth, 4)
-        cut_groups(crowded, texts).write.parquet(f"{folder}/cut-{depth}")
+        limit = CROWD * 2 ** min(depth - 1, 4)
+        cut_groups(crowded, texts, edits).write.parquet(f"{folder}/cut-{depth}")
         rests = spark.read.parquet(f"{folder}/cut-{depth}")
-        rare_meetings(rests.dropDuplicates(["frame", "name"]), edits).write.parquet(f"{folder}/rare-{depth}")
-        rare = spark.read.parquet(f"{folder}/rare-{depth}")
-        pairs = pairs.union(rare.where("name <> other").select(F.least("name", "other"), F.greatest("name", "other")))
-        rests = rests.join(rare.select("frame", "name"), ["frame", "name"], "left_anti")
-        pairs = pairs.union(pairs_within(crowded.join(rests.where("NOT grown").select("key", "name"), ["key", "name"], "left_semi")))
+        pairs = pairs.union(pairs_within(crowded.join(rests.where("way = 'pair'").select("key", "name"), ["key", "name"], "left_semi")))
         inner = [F.xxhash64(k, "frame") for k in lookup_keys(F.col("rest"), F.length("rest"), edits)]
-        framed = rests.where("grown").dropDuplicates(["frame", "name"])
-        meetings(framed.select("name", F.array(*inner).alias("keys"), "cut"), edits).write.parquet(f"{folder}/met-{depth}")
+        framed = rests.dropDuplicates(["frame", "name"])
+        short = segment_rows(framed.where("way = 'cut'").select("name", F.array(*inner).alias("keys"), "cut"), edits)
+        laid_rows(framed.where("way = 'lay'"), edits).write.parquet(f"{folder}/laid-{depth}")
+        laid = spark.read.parquet(f"{folder}/laid-{depth}")
+        meetings(short.select(laid.columns).union(laid)).write.parquet(f"{folder}/met-{depth}")
         met = spark.read.parquet(f"{folder}/met-{depth}")
         pairs = pairs.union(pairs_within(met.where(F.col("n") <= limit)))
     pairs.distinct().write.parquet(f"{folder}/candidates")
-    both = spark.read.parquet(f"{folder}/candidates").join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+    one = spark.read.parquet(f"{folder}/candidates").join(texts.toDF("a", "one"), "a")
+    both = one.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "b").join(texts.toDF("b", "two"), "b")
     return both.where(close(F.col("one"), F.col("two"), edits)).select("a", "b")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from candleflow.llm import line_dedup
 
 
+def hash_of(text: str) -> int:
+    return zlib.crc32(text.encode())
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -62,3 +67,24 @@ def test_lines_with_words_put_in_meet_only_their_like(spark, work_dir):
     some = lines[::8]
     assert {p for p in got if set(p) <= set(some)} == {(a, b) for i, a in enumerate(some) for b in some[i + 1:] if distance(a, b) <= 2}
     assert len(got) >= 80 and compared < 10 * len(lines)
+
+
+def test_copies_with_usual_words_put_in_meet_in_proportion(spark, work_dir):
+    """Made-up copies of one line: what sets them apart are words that all of them have."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeinorst") for _ in range(rng.randrange(2, 9))) for _ in range(60)]
+    lines = set()
+    while len(lines) < 1200:
+        copy = list(words)
+        for _ in range(3):
+            copy.insert(rng.randrange(len(copy)), rng.choice(words))
+        lines.add(" ".join(copy))
+    compared = []
+    for n in (300, 1200):
+        some, folder = sorted(lines, key=hash_of)[:n], os.path.join(work_dir, str(n))
+        table = spark.createDataFrame([(t,) for t in some], "line string").withColumn("name", F.xxhash64("line"))
+        names = {r["name"]: r["line"] for r in table.collect()}
+        got = {tuple(sorted((names[r.a], names[r.b]))) for r in line_dedup.close_pairs(table, 2, folder).collect()}
+        assert all(distance(a, b) <= 2 for a, b in got)
+        compared.append(spark.read.parquet(f"{folder}/candidates").count())
+    assert compared[1] < 8 * max(compared[0], 300)
