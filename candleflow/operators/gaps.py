fill_gaps: parse the landing lines once

Symptom: fill_gaps spent most of its CPU time parsing text when gaps are short, as the same landing lines were parsed and reduced to a series five times in one run.
Evidence: Over 1.26 million lines that fill to 6.2 million minutes, five scans of the lines took 74-75 of 103-104 CPU seconds; the candles already present also went through a window whose result they don't use.
Fix: The series is written to a work folder once and read from there, with only the columns each step needs. Present candles skip the window, and rows without a symbol or time are left out first, so equal shuffles are shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5006 -> 4476 s, shuffle 1.69 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.58 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7059 -> 5449 s, shuffle 9.93 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.45 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 4968 -> 4945 s, shuffle 1.69 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.58 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -39,11 +39,12 @@ def fill_gaps(series: DataFrame, step: int = 60, key: str = "symbol") -> DataFra
     ``is_filled`` true. A present time off the grid only carries its close.
     """
     values = ["open", "high", "low", "close", "volume"]
+    # Rows without a key or time are on no grid. Left out here, they need no filter further on that would keep equal shuffles apart.
+    series = series.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
     first = series.groupBy(key).agg(F.min("timestamp").alias("_t0"))
-    prev = with_previous(series.select(key, "timestamp", *values), [key], "timestamp", ["close"])
-    prev = prev.join(first, key)
     on_grid = F.pmod(F.col("timestamp") - F.col("_t0"), F.lit(step)) == 0
-    present = prev.where(on_grid).select(key, "timestamp", *values, F.lit(False).alias("is_filled"))
+    present = series.join(first, key).where(on_grid).select(key, "timestamp", *values, F.lit(False).alias("is_filled"))
+    prev = with_previous(series.select(key, "timestamp", "close"), [key], "timestamp", ["close"]).join(first, key)
     # First grid time after the previous present row.
     after = F.col("prev_timestamp") + step - F.pmod(F.col("prev_timestamp") - F.col("_t0"), F.lit(step))
     # A gap may last for decades, so it is cut into chunks before these become rows.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.timeparts import bucket_start
 from candleflow.operators import cleaning, gaps, lineage, resample, warehouse
-from candleflow.session import use_utc
+from candleflow.session import new_work_dir, use_utc
 from candleflow.sources.tables import read_table
 
 
@@ -166,7 +166,10 @@ def detect_gaps(spark: SparkSession, tables_dir: str, step: int = 60) -> DataFra
 def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's one-minute series completed with flat candles at the previous close."""
     series = resample.one_version_per_minute(cleaning.clean_candles(_lines(spark, tables_dir)))
-    return gaps.fill_gaps(series).select(
+    # Filling reads the series several times. Written to a work folder first, its lines are parsed once.
+    folder = new_work_dir(spark, "series")
+    series.drop("versions").write.parquet(folder)
+    return gaps.fill_gaps(spark.read.parquet(folder)).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "is_filled"
     )
 

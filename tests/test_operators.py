@@ -429,3 +429,11 @@ def test_long_gaps_are_filled_in_many_tasks(spark):
     filled = gaps.fill_gaps(spark.createDataFrame(rows, cols)).where("is_filled").withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.timestamp for r in filled) == [7 + 60 * n for n in range(1, 45_679)] and {r.close for r in filled} == {1.0}
     assert len({r.task for r in filled}) > 1
+
+
+def test_fill_gaps_leaves_out_rows_without_key_or_time(spark):
+    cols = "symbol string, timestamp bigint, open double, high double, low double, close double, volume double"
+    # A made-up series with a gap of one minute, and rows that lack the symbol, the time or the close.
+    rows = [("S", 0, *[1.0] * 5), ("S", 120, *[2.0] * 3, None, 1.0), ("S", 240, *[3.0] * 5), ("S", None, *[9.0] * 5), (None, 60, *[9.0] * 5), (None, 240, *[9.0] * 5)]
+    got = sorted((r.symbol, r.timestamp, r.close, r.is_filled) for r in gaps.fill_gaps(spark.createDataFrame(rows, cols)).collect())
+    assert got == [("S", 0, 1.0, False), ("S", 60, 1.0, True), ("S", 120, None, False), ("S", 180, None, True), ("S", 240, 3.0, False)]

@@ -47,3 +47,8 @@ def test_no_python_in_jvm_jobs(spark, job):
 def test_indicator_scan_uses_vectorised_python(spark):
     plan = _plan(facts.ema(spark, tables_dir("sf0.01")))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_filling_gaps_parses_the_lines_once(spark):
+    filled = landing.fill_gaps(spark, tables_dir("sf0.001"))
+    assert not [f for f in filled.inputFiles() if "landing_candles" in f]
