@@ -19,7 +19,7 @@ from candleflow.operators import audit, cleaning, files, payloads, quality, rebu
 from candleflow.operators.audit import audit_message
 from candleflow.operators.fetch import ANSWER_SCHEMA, fetch
 from candleflow.operators.ledger import next_ranges
-from candleflow.session import new_work_dir, path_exists
+from candleflow.session import checkpoint_root, new_work_dir, path_exists
 from candleflow.sources.landing import REQUIRED_COLUMNS, csv_files, write_together
 from candleflow.sources.tables import read_ledger
 from candleflow.sources.sinks import clustered, replace_partitions, write_csv_folders
@@ -127,16 +127,19 @@ def run_transform(
     if run_id not in ends:
         first_id = max(ends.values(), default=0)
         _stage(spark, lines.join(names, "file_name", "left_semi"), staging_path, run_id, first_id, now)
-        last = _read_or_empty(spark, staging_path, STAGED_SCHEMA).where(F.col("run_id") == run_id).agg(F.max("id").alias("last"))
-        end = last.select((F.coalesce("last", F.lit(first_id - 1)) + 1).cast("bigint").alias("next_id"), F.lit(run_id).cast("bigint").alias("run_id"))
+    # One pass over the run's rows gives the counts to log and where its ids end.
+    checkpoint_root(spark)
+    per_symbol = _read_or_empty(spark, staging_path, STAGED_SCHEMA).where(F.col("run_id") == run_id).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.max("id").alias("last")).checkpoint()
+    if run_id not in ends:
+        end = per_symbol.agg(F.max("last").alias("last")).select(
+            (F.coalesce("last", F.lit(first_id - 1)) + 1).cast("bigint").alias("next_id"), F.lit(run_id).cast("bigint").alias("run_id"))
         replace_partitions(end, f"{staging_path}/_runs", ["run_id"])
 
     written = read_staged(spark, staging_path).where(F.col("run_id") == run_id)
     unreadable = files.unreadable(listing, readable)
     bad_names = listing.where(~files.file_name_valid(F.col("file_name"))).select("file_name")
-    counts = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).select(
-        audit_message("%d rows of %s saved to staging", F.col("n"), F.col("symbol")).alias("m")
-    )
+    counts = per_symbol.select(audit_message("%d rows of %s saved to staging", F.col("n"), F.col("symbol")).alias("m"))
     skipped = unreadable.select(audit_message("file %s ignored", F.col("file_name")).alias("m"))
     misnamed = bad_names.select(audit_message("file %s has no valid name", F.col("file_name")).alias("m"))
     said = counts.unionByName(skipped).unionByName(misnamed)
@@ -155,6 +158,9 @@ def refresh_dimensions(
     base_symbols: DataFrame | None = None, base_resolutions: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Add the members that ``staged`` brings to both dimensions; returns each one's text and id."""
+    # Both dimensions take their members from the few distinct pairs, so the staged rows are read once.
+    checkpoint_root(spark)
+    pairs = staged.select("symbol", "resolution").distinct().checkpoint()
     dims = {}
     for key, base in [("symbol", base_symbols), ("resolution", base_resolutions)]:
         path = f"{dims_path.rstrip('/')}/{key}"
@@ -162,7 +168,7 @@ def refresh_dimensions(
         current = _read_or_empty(spark, path, schema).where(F.col("load_id") != load_id)
         if base is not None:
             current = base.select("id", key).unionByName(current.select("id", key))
-        fresh = warehouse.new_members(staged, current, key)
+        fresh = warehouse.new_members(pairs, current, key)
         replace_partitions(
             fresh.withColumns({"create_time": F.lit(now).cast("timestamp"),
                                "load_id": F.lit(load_id).cast("bigint")}),
@@ -236,12 +242,11 @@ def run_warehouse_load(
     log("dimensions")
     todo = rows_to_load(spark, staged, loads_path, load_id)
     write_facts(spark, todo, dims, facts_path, loads_path, load_id, now)
-    replace_partitions(
-        todo.select(F.col("id").alias("staged_id"), F.lit(load_id).cast("bigint").alias("load_id")),
-        loads_path, ["load_id"],
-    )
+    # The facts name the staged rows that they come from, so the record needs no second search for what was pending.
+    loaded = _read_or_empty(spark, facts_path, FACT_SCHEMA).where(F.col("load_id") == load_id)
+    replace_partitions(loaded.select("staged_id", "load_id"), loads_path, ["load_id"])
     log("facts")
-    return _read_or_empty(spark, facts_path, FACT_SCHEMA).where(F.col("load_id") == load_id)
+    return loaded
 
 
 FACT_SCHEMA = (

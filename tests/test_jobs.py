@@ -52,6 +52,22 @@ def test_warehouse_load_twice_adds_nothing(spark, work_dir):
     assert flags.where(F.col("isloaded") == F.lit(False)).count() == 0
 
 
+def test_new_members_are_found_in_one_pass(spark, work_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("A", "1min"), ("A", "5min"), ("B", "1min"), ("B", None), (None, "1min"), ("A", "1min")]
+    staged = spark.createDataFrame(rows, "symbol string, resolution string").repartition(2).mapInArrow(counted, "symbol string, resolution string")
+    dims = runs.refresh_dimensions(spark, staged, os.path.join(work_dir, "dims"), 1, NOW)
+    assert seen.value == len(rows)
+    assert {(r.symbol, r.id) for r in dims["symbol"].collect()} == {("A", 1), ("B", 2)}
+    assert {(r.resolution, r.id) for r in dims["resolution"].collect()} == {("1min", 1), ("5min", 2)}
+
+
 def test_month_layout_prunes_months(spark, work_dir):
     folder = tables_dir("sf0.001")
     facts = read_table(spark, folder, "fact_candles").withColumn(
