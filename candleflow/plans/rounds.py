answers_to_facts: read the text of landed files half as often

Symptom: Listing, checking and archiving landing files each read the whole text of all files again.
Evidence: One run over 4,000 answers read the text of its 3,234 landing files ten times; that was over half of all bytes read.
Fix: The listing, the names of readable files and the paths are each written once to a work folder and used from there. Archiving reads texts only if some files of a batch have to stay behind.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 797 s, shuffle 3.52 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 3.90 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2486 -> 2451 s, shuffle 23.62 -> 21.17 GB, spill 0.00 -> 0.00 GB, read 33.72 -> 23.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 840 -> 782 s, shuffle 3.51 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.90 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.operators import warehouse
-from candleflow.session import new_work_dir, use_utc
+from candleflow.session import computed_once, new_work_dir, use_utc
 from candleflow.sources.tables import read_table
 from candleflow.plans import runs
 from candleflow.sources.archive import move_files
@@ -32,9 +32,10 @@ def archive_consumed(spark: SparkSession, folders: Folders) -> int:
     """Move the files that finished runs have consumed to the archive; unreadable ones stay where they are."""
     finished = runs.finished_runs(spark, folders.staging).select("run_id")
     taken = spark.read.schema("file_name string, run_id bigint").parquet(folders.consumed).join(finished, "run_id", "left_semi").select("file_name")
-    set_apart(spark, folders.landing, taken, f"left-{uuid.uuid4().hex[:12]}")
-    paths = landing_paths(spark, folders.landing).join(taken, "file_name", "left_semi").select("path").distinct()
-    return move_files(paths, folders.landing, folders.archive)
+    # Only the names and paths are needed to tell what to move, and they are few beside the files' texts.
+    found = computed_once(landing_paths(spark, folders.landing), "landing-paths")
+    set_apart(spark, folders.landing, taken, f"left-{uuid.uuid4().hex[:12]}", found)
+    return move_files(found.join(taken, "file_name", "left_semi").select("path").distinct(), folders.landing, folders.archive)
 
 
 def transform_arrived(spark: SparkSession, folders: Folders, run_id: int, now: dt.datetime) -> DataFrame:
@@ -42,11 +43,13 @@ def transform_arrived(spark: SparkSession, folders: Folders, run_id: int, now: d
 
     Each file is read by its own header. One that lacks a needed column is reported and stays where it is.
     """
+    # The transform asks for these more than once, and each time would read the text of all files.
+    listing = computed_once(list_landing_folder(spark, folders.landing), "listing")
+    readable = computed_once(files_with_lines(spark, folders.landing, complete_only=True), "readable")
     staged = runs.run_transform(
-        spark, read_landing_files(spark, folders.landing, complete_only=True), list_landing_folder(spark, folders.landing),
+        spark, read_landing_files(spark, folders.landing, complete_only=True), listing,
         folders.staging, folders.consumed, f"{folders.audit}/transform", run_id, now,
-        incomplete=files_missing_columns(spark, folders.landing),
-        readable=files_with_lines(spark, folders.landing, complete_only=True))["staged"]
+        incomplete=files_missing_columns(spark, folders.landing), readable=readable)["staged"]
     archive_consumed(spark, folders)
     return staged
 

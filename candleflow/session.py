@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -52,6 +52,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read from there, for frames that several jobs use."""
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ship_code() -> None:
     """Let Python workers run this package's functions without installing it.
 

@@ -92,18 +92,18 @@ def landing_paths(spark: SparkSession, path: str) -> DataFrame:
     return single if more is None else single.unionByName(more.select("file_name", "path"))
 
 
-def set_apart(spark: SparkSession, path: str, taken: DataFrame, batch: str) -> None:
+def set_apart(spark: SparkSession, path: str, taken: DataFrame, batch: str, found: DataFrame) -> None:
     """Write files anew that are not ``taken`` (file_name) but were written together with some that are.
 
     What holds the taken ones can then be moved as it is. Files that an earlier, stopped call has set apart are left out.
+    ``found`` is what `landing_paths` returns.
     """
-    files = read_together(spark, path)
-    if files is None:
-        return
-    mixed = files.join(taken, "file_name", "left_semi").select("path").distinct()
-    apart = files.join(mixed, "path", "left_anti").select("file_name")
-    left = files.join(mixed, "path", "left_semi").join(taken, "file_name", "left_anti").join(apart, "file_name", "left_anti")
-    write_together(left, path, batch)
+    together = found.where(F.contains("path", F.lit(f"/{TOGETHER}/batch=")))
+    mixed = together.join(taken, "file_name", "left_semi").select("path").distinct()
+    apart = together.join(mixed, "path", "left_anti").select("file_name")
+    left = together.join(mixed, "path", "left_semi").join(taken, "file_name", "left_anti").join(apart, "file_name", "left_anti")
+    if not left.isEmpty():
+        write_together(read_together(spark, path).join(left, ["path", "file_name"], "left_semi"), path, batch)
 
 
 def _forgiving(spark: SparkSession):

@@ -57,6 +57,18 @@ def test_files_written_together_are_taken_like_single_ones(spark, work_dir):
     assert "DEMO-AAA_1_1.csv" in {r.file_name for r in list_landing_folder(spark, folders.archive).collect()}
 
 
+def test_a_transform_lists_the_landing_folder_once(spark, work_dir, monkeypatch):
+    # Landing files made up for the test; all of them are good.
+    files = {f"DEMO-{name}_1_1.csv": f"c,h,l,o,t,v\n1,2,1,1,{START},5" for name in ["AAA", "BBB"]}
+    folders, given, run = rounds.Folders(os.path.join(work_dir, "store")), {}, runs.run_transform
+    write_together(spark.createDataFrame([*files.items()], "file_name string, value string").coalesce(1), folders.landing, "one")
+    monkeypatch.setattr(runs, "run_transform", lambda spark, lines, listing, *args, **more: given.update(more, listing=listing) or run(spark, lines, listing, *args, **more))
+    rounds.transform_arrived(spark, folders, 1, NOW)
+    assert not [f for name in ["listing", "readable"] for f in given[name].inputFiles() if folders.landing in f]
+    assert os.listdir(os.path.join(folders.landing, "_together")) == ["batch=one"]
+    assert {r.file_name for r in list_landing_folder(spark, folders.archive).collect()} == files.keys()
+
+
 def test_any_dealing_of_files_gives_the_same_facts(spark, work_dir):
     whole = os.path.join(work_dir, "whole")
     for name in MINUTES:
